@@ -183,10 +183,10 @@ def reply_gap_stats_per_board(canon: DataFrame) -> DataFrame:
 
 SUMMARIZE_TOPICS_SQL = f"""
 WITH {CANONICAL_POSTS_CTE}
-SELECT topic_id, arg_min(platform, post_idx) AS platform, arg_min(board, post_idx) AS board,
-       arg_min(title, post_idx) AS title, arg_min(author, post_idx) AS creator,
-       count(*)::BIGINT AS n_posts, arg_min(posted_at, post_idx) AS created_at,
-       arg_min(posted_at, (-post_no, post_idx)) AS last_post_at
+SELECT topic_id, arg_min_null(platform, post_idx) AS platform, arg_min_null(board, post_idx) AS board,
+       arg_min_null(title, post_idx) AS title, arg_min_null(author, post_idx) AS creator,
+       count(*)::BIGINT AS n_posts, arg_min_null(posted_at, post_idx) AS created_at,
+       arg_min_null(posted_at, (-post_no, post_idx)) AS last_post_at
 FROM canon GROUP BY topic_id"""
 
 
@@ -236,7 +236,7 @@ SELECT board, count(*)::BIGINT AS n FROM full_rows WHERE post_idx = 0 GROUP BY b
 
 THREAD_LIFETIME_PER_TOPIC_SQL = f"""
 WITH {CANONICAL_POSTS_CTE}
-SELECT topic_id, arg_min(platform, post_idx) AS platform, arg_min(board, post_idx) AS board,
+SELECT topic_id, arg_min_null(platform, post_idx) AS platform, arg_min_null(board, post_idx) AS board,
        count(*)::BIGINT AS n_posts, count(DISTINCT author)::BIGINT AS n_authors,
        min(posted_at) AS first_at, max(posted_at) AS last_at,
        date_diff('second', min(posted_at), max(posted_at))::BIGINT AS lifetime_seconds,
@@ -245,7 +245,7 @@ FROM canon GROUP BY topic_id"""
 
 POST_NUMBER_GAPS_SQL = f"""
 WITH {CANONICAL_POSTS_CTE}, t AS (
-  SELECT topic_id, arg_min(platform, post_idx) AS platform, arg_min(board, post_idx) AS board,
+  SELECT topic_id, arg_min_null(platform, post_idx) AS platform, arg_min_null(board, post_idx) AS board,
          max(post_no) AS max_post_no,
          count(DISTINCT post_no) FILTER (WHERE post_no >= 1)::BIGINT AS n_present
   FROM canon GROUP BY topic_id

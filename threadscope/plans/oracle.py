@@ -5,7 +5,7 @@ The SQL lives beside each operator; this module only gathers it for the tests.
 
 from __future__ import annotations
 
-from threadscope.operators import canonical, lexicon, message_stats
+from threadscope.operators import authors, canonical, lexicon, message_stats, threads
 
 ORACLE_SQL: dict[str, str] = {
     "posts_per_board": message_stats.POSTS_PER_BOARD_SQL,
@@ -25,4 +25,19 @@ ORACLE_SQL: dict[str, str] = {
     "lexicon_author_words": lexicon.LEXICON_AUTHOR_WORDS_SQL,
     "lexicon_rate_per_board": lexicon.LEXICON_RATE_PER_BOARD_SQL,
     "dedupe_posts": canonical.DEDUPE_POSTS_SQL,
+    "summarize_topics": threads.SUMMARIZE_TOPICS_SQL,
+    "full_threads": threads.FULL_THREADS_SQL,
+    "thread_pace_curve": threads.THREAD_PACE_CURVE_SQL,
+    "contributor_rank_curve": threads.CONTRIBUTOR_RANK_CURVE_SQL,
+    "creator_posts_per_thread": threads.CREATOR_POSTS_PER_THREAD_SQL,
+    "full_threads_per_board": threads.FULL_THREADS_PER_BOARD_SQL,
+    "thread_lifetime_per_topic": threads.THREAD_LIFETIME_PER_TOPIC_SQL,
+    "post_number_gaps": threads.POST_NUMBER_GAPS_SQL,
+    "reply_gap_stats_per_board": threads.REPLY_GAP_STATS_PER_BOARD_SQL,
+    "author_activity_summary": authors.AUTHOR_ACTIVITY_SUMMARY_SQL,
+    "author_sessions": authors.AUTHOR_SESSIONS_SQL,
+    "monthly_new_authors": authors.MONTHLY_NEW_AUTHORS_SQL,
+    "author_retention_cohorts": authors.AUTHOR_RETENTION_COHORTS_SQL,
+    "board_activity_ranking": authors.BOARD_ACTIVITY_RANKING_SQL,
+    "top_authors_per_board": authors.TOP_AUTHORS_PER_BOARD_SQL,
 }

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from threadscope.operators import canonical, lexicon, message_stats
+from threadscope.operators import authors, canonical, lexicon, message_stats, threads
 from threadscope.session import prepare_session
 from threadscope.sources.tables import read_table
 
@@ -107,3 +107,67 @@ def lexicon_rate_per_board(spark, base_dir):
 
 def dedupe_posts(spark, base_dir):
     return canonical.dedupe_posts(_posts(spark, base_dir))
+
+
+def summarize_topics(spark, base_dir):
+    return threads.summarize_topics(_canon(spark, base_dir))
+
+
+# ---- full-thread study and topic profiles --------------------------------------------------
+
+def full_threads(spark, base_dir):
+    return threads.full_threads(_canon(spark, base_dir))
+
+
+def thread_pace_curve(spark, base_dir):
+    return threads.thread_pace_curve(threads.full_thread_rows(_canon(spark, base_dir)))
+
+
+def contributor_rank_curve(spark, base_dir):
+    return threads.contributor_rank_curve(threads.full_thread_rows(_canon(spark, base_dir)))
+
+
+def creator_posts_per_thread(spark, base_dir):
+    return threads.creator_posts_per_thread(threads.full_thread_rows(_canon(spark, base_dir)))
+
+
+def full_threads_per_board(spark, base_dir):
+    return threads.full_threads_per_board(threads.full_thread_rows(_canon(spark, base_dir)))
+
+
+def thread_lifetime_per_topic(spark, base_dir):
+    return threads.thread_lifetime_per_topic(_canon(spark, base_dir))
+
+
+def post_number_gaps(spark, base_dir):
+    return threads.post_number_gaps(_canon(spark, base_dir))
+
+
+def reply_gap_stats_per_board(spark, base_dir):
+    return threads.reply_gap_stats_per_board(_canon(spark, base_dir))
+
+
+# ---- user and board profiles ---------------------------------------------------------------
+
+def author_activity_summary(spark, base_dir):
+    return authors.author_activity_summary(_canon(spark, base_dir))
+
+
+def author_sessions(spark, base_dir):
+    return authors.author_sessions(_canon(spark, base_dir))
+
+
+def monthly_new_authors(spark, base_dir):
+    return authors.monthly_new_authors(_canon(spark, base_dir))
+
+
+def author_retention_cohorts(spark, base_dir):
+    return authors.author_retention_cohorts(_canon(spark, base_dir))
+
+
+def board_activity_ranking(spark, base_dir):
+    return authors.board_activity_ranking(_canon(spark, base_dir))
+
+
+def top_authors_per_board(spark, base_dir):
+    return authors.top_authors_per_board(_canon(spark, base_dir))
