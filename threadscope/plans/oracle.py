@@ -5,7 +5,7 @@ The SQL lives beside each operator; this module only gathers it for the tests.
 
 from __future__ import annotations
 
-from threadscope.operators import authors, canonical, lexicon, message_stats, threads
+from threadscope.operators import authors, canonical, frontier, lexicon, message_stats, threads
 
 ORACLE_SQL: dict[str, str] = {
     "posts_per_board": message_stats.POSTS_PER_BOARD_SQL,
@@ -40,4 +40,12 @@ ORACLE_SQL: dict[str, str] = {
     "author_retention_cohorts": authors.AUTHOR_RETENTION_COHORTS_SQL,
     "board_activity_ranking": authors.BOARD_ACTIVITY_RANKING_SQL,
     "top_authors_per_board": authors.TOP_AUTHORS_PER_BOARD_SQL,
+    "build_board_list": frontier.BOARD_LIST_SQL,
+    "plan_board_tasks": frontier.PLAN_BOARD_TASKS_SQL,
+    "resume_pending_tasks": frontier.RESUME_PENDING_TASKS_SQL,
+    "stalled_tasks": frontier.STALLED_TASKS_SQL,
+    "crawl_stats_per_task": frontier.CRAWL_STATS_PER_TASK_SQL,
+    "crawl_progress_by_platform": frontier.CRAWL_PROGRESS_BY_PLATFORM_SQL,
+    "task_duration_stats": frontier.TASK_DURATION_STATS_SQL,
+    "fetch_failure_summary": frontier.FETCH_FAILURE_SUMMARY_SQL,
 }

@@ -9,8 +9,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from threadscope.operators import authors, canonical, lexicon, message_stats, threads
-from threadscope.session import prepare_session
+from threadscope.operators import (authors, canonical, extract, frontier, lexicon, message_stats,
+                                   threads)
+from threadscope.session import output_dir, prepare_session
+from threadscope.sources import text
 from threadscope.sources.tables import read_table
 
 
@@ -171,3 +173,130 @@ def board_activity_ranking(spark, base_dir):
 
 def top_authors_per_board(spark, base_dir):
     return authors.top_authors_per_board(_canon(spark, base_dir))
+
+
+# ---- crawl planning, resumption and audit --------------------------------------------------
+
+def _pages(spark, base_dir):
+    prepare_session(spark)
+    return read_table(spark, base_dir, "fetched_pages")
+
+
+def _tasks(spark, base_dir):
+    prepare_session(spark)
+    return read_table(spark, base_dir, "crawl_tasks")
+
+
+def _events(spark, base_dir):
+    prepare_session(spark)
+    return read_table(spark, base_dir, "task_events")
+
+
+def build_board_list(spark, base_dir, out_path: str | None = None):
+    """Writes each platform's numbered board list as ``board_id link platform`` lines and
+    returns the list as read back from the written files."""
+    out_path = out_path or output_dir(spark, "board_list")
+    boards = frontier.board_list(_pages(spark, base_dir))
+    text.write_work_list(boards, out_path, ["board_id", "link", "platform"])
+    return text.read_work_list(spark, out_path, "boards").select("platform", "board_id", "link")
+
+
+def plan_board_tasks(spark, base_dir, out_path: str | None = None):
+    """Writes one ``task_id url platform`` line per board page and returns the task rows."""
+    out_path = out_path or output_dir(spark, "task_list")
+    pages = _pages(spark, base_dir)
+    tasks = frontier.plan_board_tasks(frontier.board_list(pages), frontier.probe_page_counts(pages))
+    text.write_work_list(tasks, out_path, ["task_id", "url", "platform"])
+    return (text.read_work_list(spark, out_path, "tasks")
+            .select("platform", "task_id", "url", "page"))
+
+
+def shard_crawl_tasks(spark, base_dir, n_shards: int = frontier.DEFAULT_SHARDS,
+                      out_path: str | None = None):
+    """Writes each shard's distinct task lines as its own file set (one unit of work per
+    shard folder) and returns ``task_id, url, platform, shard``."""
+    out_path = out_path or output_dir(spark, "task_shards")
+    sharded = frontier.shard_tasks(_tasks(spark, base_dir), n_shards)
+    text.write_shards(sharded, out_path, ["task_id", "url", "platform"], "shard", n_shards)
+    return text.read_shards(spark, out_path, "shard")
+
+
+def resume_pending_tasks(spark, base_dir, out_path: str | None = None):
+    """Writes the tasks without a finish event as the next task list and returns them."""
+    out_path = out_path or output_dir(spark, "pending_tasks")
+    pending = frontier.pending_tasks(_tasks(spark, base_dir), _events(spark, base_dir))
+    text.write_work_list(pending, out_path, ["task_id", "url", "platform"])
+    return text.read_work_list(spark, out_path, "tasks").select("task_id", "url", "platform")
+
+
+def stalled_tasks(spark, base_dir):
+    return frontier.stalled_tasks(_events(spark, base_dir))
+
+
+def crawl_stats_per_task(spark, base_dir):
+    return frontier.crawl_stats_per_task(_pages(spark, base_dir))
+
+
+def crawl_stats_per_task_literal(spark, base_dir):
+    return frontier.crawl_stats_per_task(_pages(spark, base_dir), literal=True)
+
+
+def crawl_progress_by_platform(spark, base_dir):
+    return frontier.crawl_progress_by_platform(_tasks(spark, base_dir), _events(spark, base_dir))
+
+
+def task_duration_stats(spark, base_dir):
+    return frontier.task_duration_stats(_events(spark, base_dir))
+
+
+def fetch_failure_summary(spark, base_dir):
+    return frontier.fetch_failure_summary(_pages(spark, base_dir))
+
+
+# ---- extraction from stored pages ----------------------------------------------------------
+
+def extract_page_counts(spark, base_dir):
+    return extract.extract_page_counts(_pages(spark, base_dir))
+
+
+def extract_topic_links(spark, base_dir, limit: int = extract.DEFAULT_LINK_LIMIT):
+    return extract.extract_topic_links(_pages(spark, base_dir), limit)
+
+
+def extract_topic_titles(spark, base_dir):
+    return extract.extract_topic_titles(_pages(spark, base_dir))
+
+
+def extract_post_headers(spark, base_dir):
+    return extract.extract_post_headers(_pages(spark, base_dir))
+
+
+def extract_post_headers_literal(spark, base_dir):
+    return extract.extract_post_headers(_pages(spark, base_dir), literal=True)
+
+
+def extract_post_bodies(spark, base_dir):
+    return extract.extract_post_bodies(_pages(spark, base_dir))
+
+
+def expand_topic_pages(spark, base_dir):
+    return extract.expand_topic_pages(_pages(spark, base_dir))
+
+
+def complete_topic_pages(spark, base_dir):
+    return extract.complete_topic_pages(_pages(spark, base_dir))
+
+
+def assemble_messages(spark, base_dir):
+    return extract.assemble_messages(extract.complete_topic_pages(_pages(spark, base_dir)))
+
+
+def crawl_topic_listing(spark, base_dir, out_path: str | None = None):
+    """Writes the short-form topic rows partitioned by task (a rerun of a task replaces its
+    rows) and returns them as read back."""
+    out_path = out_path or output_dir(spark, "topic_listing")
+    listing = extract.crawl_topic_listing(_pages(spark, base_dir))
+    text.write_table_by_partition(listing, out_path, ["platform", "task_id"])
+    return (spark.read.parquet(out_path)
+            .select("platform", "task_id", "url", "pos", "board", "topic_id", "title", "creator",
+                    "n_posts"))

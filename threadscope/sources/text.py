@@ -72,3 +72,44 @@ def write_table_by_partition(df: DataFrame, path: str, partition_cols: Sequence[
             spark.conf.unset("spark.sql.sources.partitionOverwriteMode")
         else:
             spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+
+
+def read_work_list(spark, path: str, kind: str) -> DataFrame:
+    """Reads a board list (``board_id link platform``) or task list (``task_id url platform``).
+
+    For tasks the board link and page number are recovered from the url.
+    """
+    parts = F.split(F.col("value"), " ")
+    lines = spark.read.text(path).where(F.length("value") > 0)
+    if kind == "boards":
+        return lines.select(parts.getItem(2).alias("platform"),
+                            parts.getItem(0).try_cast("int").alias("board_id"),
+                            parts.getItem(1).alias("link"))
+    if kind == "tasks":
+        url = parts.getItem(1)
+        return lines.select(parts.getItem(0).alias("task_id"), url.alias("url"),
+                            parts.getItem(2).alias("platform"),
+                            F.regexp_replace(url, r"\?page=\d+$", "").alias("link"),
+                            F.regexp_extract(url, r"\?page=(\d+)$", 1).try_cast("int").alias("page"))
+    raise ValueError(f"unknown work list kind: {kind}")
+
+
+def write_shards(df: DataFrame, path: str, columns: Sequence[str], shard_col: str,
+                 n_shards: int) -> None:
+    """Writes each shard's lines into its own folder ``<shard_col>=<k>`` as one file.
+
+    The shard number is the partition key of the exchange, so each shard's lines meet in one
+    task and land in one file: a worker takes one folder as its unit of work.
+    """
+    line = F.concat_ws(" ", *[F.col(c).cast("string") for c in columns]).alias("value")
+    (df.repartition(n_shards, shard_col)
+     .select(shard_col, line)
+     .write.mode("overwrite").partitionBy(shard_col).text(path))
+
+
+def read_shards(spark, path: str, shard_col: str) -> DataFrame:
+    """Reads shard folders written by :func:`write_shards` back as task rows and shard."""
+    parts = F.split(F.col("value"), " ")
+    return spark.read.text(path).select(
+        parts.getItem(0).alias("task_id"), parts.getItem(1).alias("url"),
+        parts.getItem(2).alias("platform"), F.col(shard_col).cast("int").alias(shard_col))
