@@ -263,3 +263,7 @@ SELECT platform, board, count(*)::BIGINT AS n_gaps, avg(gap) AS mean_gap,
        quantile_cont(gap, 0.5)::DOUBLE AS median_gap, avg(CASE WHEN gap < 0 THEN 1.0 ELSE 0.0 END) AS share_negative
 FROM g WHERE gap IS NOT NULL GROUP BY ALL"""
 
+
+FULL_THREAD_STUDY_SQL = f"""
+SELECT 'pace' AS curve, * FROM ({THREAD_PACE_CURVE_SQL})
+UNION ALL SELECT 'contributors', * FROM ({CONTRIBUTOR_RANK_CURVE_SQL})"""

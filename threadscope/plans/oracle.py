@@ -5,7 +5,8 @@ The SQL lives beside each operator; this module only gathers it for the tests.
 
 from __future__ import annotations
 
-from threadscope.operators import authors, canonical, frontier, lexicon, message_stats, threads
+from threadscope.operators import (authors, canonical, crawl_output, frontier, lexicon, message_files,
+                                   message_stats, threads, topics)
 
 ORACLE_SQL: dict[str, str] = {
     "posts_per_board": message_stats.POSTS_PER_BOARD_SQL,
@@ -48,4 +49,14 @@ ORACLE_SQL: dict[str, str] = {
     "crawl_progress_by_platform": frontier.CRAWL_PROGRESS_BY_PLATFORM_SQL,
     "task_duration_stats": frontier.TASK_DURATION_STATS_SQL,
     "fetch_failure_summary": frontier.FETCH_FAILURE_SUMMARY_SQL,
+    "import_message_lines": message_files.IMPORT_MESSAGE_LINES_SQL,
+    "segment_threads": message_files.SEGMENT_THREADS_SQL,
+    "lines_before_match": message_files.LINES_BEFORE_MATCH_SQL,
+    "export_message_text": message_files.EXPORT_MESSAGE_TEXT_SQL,
+    "import_topic_rows": topics.IMPORT_TOPIC_ROWS_SQL,
+    "topic_report": topics.TOPIC_REPORT_SQL,
+    "lexicon_report": lexicon.LEXICON_REPORT_SQL,
+    "message_report": message_stats.MESSAGE_REPORT_SQL,
+    "upsert_crawl_output": crawl_output.UPSERT_CRAWL_OUTPUT_SQL,
+    "full_thread_study": threads.FULL_THREAD_STUDY_SQL,
 }

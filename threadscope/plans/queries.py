@@ -9,9 +9,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from threadscope.operators import (authors, canonical, extract, frontier, lexicon, message_stats,
-                                   threads)
-from threadscope.session import output_dir, prepare_session
+from pyspark.sql import functions as F
+
+from threadscope.operators import (authors, canonical, crawl_output, extract, frontier, lexicon,
+                                   message_files, message_stats, threads, topics)
+from threadscope.session import cut_lineage, output_dir, prepare_session
 from threadscope.sources import text
 from threadscope.sources.tables import read_table
 
@@ -300,3 +302,128 @@ def crawl_topic_listing(spark, base_dir, out_path: str | None = None):
     return (spark.read.parquet(out_path)
             .select("platform", "task_id", "url", "pos", "board", "topic_id", "title", "creator",
                     "n_posts"))
+
+
+# ---- message files, topic summaries and reports --------------------------------------------
+
+def _lines(spark, base_dir):
+    prepare_session(spark)
+    return read_table(spark, base_dir, "message_lines")
+
+
+def _topic_rows(spark, base_dir):
+    prepare_session(spark)
+    return read_table(spark, base_dir, "topic_rows")
+
+
+def import_message_lines(spark, base_dir, out_path: str | None = None):
+    """Writes the typed message table and the quarantined lines (``messages/`` and
+    ``rejected/`` below the output folder) and returns the typed messages."""
+    out_path = out_path or output_dir(spark, "imported_messages")
+    messages, rejected = message_files.import_message_lines(_lines(spark, base_dir))
+    messages.write.mode("overwrite").parquet(f"{out_path}/messages")
+    rejected.write.mode("overwrite").parquet(f"{out_path}/rejected")
+    return spark.read.parquet(f"{out_path}/messages")
+
+
+def import_topic_rows(spark, base_dir, out_path: str | None = None):
+    """Writes the typed topic table and returns it as read back."""
+    out_path = out_path or output_dir(spark, "topics")
+    topics_df = topics.import_topic_rows(_topic_rows(spark, base_dir))
+    topics_df.write.mode("overwrite").parquet(out_path)
+    return spark.read.parquet(out_path)
+
+
+def compact_message_files(spark, base_dir, n_files: int = 8, out_path: str | None = None):
+    """Writes the lines as ``n_files`` text files (file ``k`` holds ``file_no = k``), sorted by
+    line within each, and returns ``file_no, line``."""
+    out_path = out_path or output_dir(spark, "compacted")
+    compacted = cut_lineage(message_files.compact_lines(_lines(spark, base_dir), n_files))
+    compacted.select(F.col("line").alias("value")).write.mode("overwrite").text(out_path)
+    return compacted
+
+
+def export_message_text(spark, base_dir, out_path: str | None = None):
+    """Writes one text file set per (platform, task_id) folder; a rerun replaces only the
+    folders of the tasks it exports. Returns ``platform, task_id, line``."""
+    out_path = out_path or output_dir(spark, "message_text")
+    lines = cut_lineage(message_files.message_text_lines(_posts(spark, base_dir)))
+    text.write_lines_by_partition(lines, out_path, ["platform", "task_id"])
+    return lines
+
+
+def upsert_crawl_output(spark, base_dir, out_path: str | None = None):
+    """Applies the crawl output to a message table kept by task and returns the table."""
+    out_path = out_path or output_dir(spark, "crawl_output")
+    crawl_output.upsert_task_outputs(spark, _posts(spark, base_dir), out_path)
+    return crawl_output.read_messages(spark, out_path)
+
+
+def lexicon_report(spark, base_dir, out_path: str | None = None):
+    """Writes ``SINGLE word n`` lines and returns ``word, n``."""
+    out_path = out_path or output_dir(spark, "lexicon_report")
+    counts = cut_lineage(lexicon.lexicon_word_counts(_posts(spark, base_dir)))
+    text.write_tagged_report(counts.select(F.lit("SINGLE").alias("tag"), "word", "n"), out_path,
+                             ["tag", "word", "n"])
+    return counts
+
+
+def topic_report(spark, base_dir, out_path: str | None = None):
+    """Writes ``TAG key n`` lines and returns ``tag, key, n``."""
+    out_path = out_path or output_dir(spark, "topic_report")
+    report = cut_lineage(topics.topic_report(topics.import_topic_rows(_topic_rows(spark, base_dir))))
+    text.write_tagged_report(report, out_path, ["tag", "key", "n"])
+    return report
+
+
+def message_report(spark, base_dir, out_path: str | None = None):
+    """Writes ``TAG key1 [key2] n`` lines sorted by key within each file; returns the rows."""
+    out_path = out_path or output_dir(spark, "message_report")
+    report = cut_lineage(message_stats.message_report(_posts(spark, base_dir)))
+    text.write_tagged_report(report, out_path, ["tag", "key1", "key2", "n"])
+    return report
+
+
+def message_report_literal(spark, base_dir):
+    return message_stats.message_report(_posts(spark, base_dir), literal=True)
+
+
+def lines_before_match(spark, base_dir, value: str = "500", before: int = 499):
+    return message_files.lines_before_match(_lines(spark, base_dir), value, before)
+
+
+def segment_threads(spark, base_dir, size: int = message_files.FULL_SIZE):
+    return message_files.segment_threads(_lines(spark, base_dir), size)
+
+
+def read_manifest_files(spark, base_dir):
+    """Lines of the files that hold a post numbered 500, in manifest (file-name) order, then
+    line order: the input a full-thread study over message files reads."""
+    lines = _lines(spark, base_dir)
+    return message_files.read_manifest(lines, message_files.full_thread_manifest(lines))
+
+
+def full_thread_study(spark, base_dir, size: int = threads.FULL_SIZE, out_path: str | None = None):
+    """The full-thread study in one job: full threads are selected first, then the pace and
+    contributor-rank curves are written as ``idx value`` lines (``pace/``,
+    ``contributors/``) beside the creator-posts figure and full threads per board.
+    Returns ``curve, idx, value``."""
+    out_path = out_path or output_dir(spark, "full_thread_study")
+    full = cut_lineage(threads.full_thread_rows(_canon(spark, base_dir), size))
+    pace = threads.thread_pace_curve(full, size)
+    ranks = threads.contributor_rank_curve(full, size)
+    curves = cut_lineage(pace.select(F.lit("pace").alias("curve"), "idx", "value")
+                         .unionByName(ranks.select(F.lit("contributors").alias("curve"), "idx", "value")))
+    for name in ("pace", "contributors"):
+        text.write_tagged_report(curves.where(F.col("curve") == name).select("idx", "value"),
+                                 f"{out_path}/{name}", ["idx", "value"], n_files=1)
+    threads.creator_posts_per_thread(full).write.mode("overwrite").parquet(f"{out_path}/creator_posts")
+    threads.full_threads_per_board(full).write.mode("overwrite").parquet(f"{out_path}/threads_per_board")
+    return curves
+
+
+def crawl_forum_snapshot(spark, base_dir, out_path: str | None = None):
+    """The whole crawl over stored pages: messages and topics written per task; returns the
+    messages."""
+    out_path = out_path or output_dir(spark, "crawl_snapshot")
+    return crawl_output.crawl_forum_snapshot(spark, _pages(spark, base_dir), out_path)
