@@ -5,7 +5,7 @@ The SQL lives beside each operator; this module only gathers it for the tests.
 
 from __future__ import annotations
 
-from threadscope.operators import (authors, canonical, crawl_output, frontier, lexicon, message_files,
+from threadscope.operators import (authors, canonical, crawl_output, frontier, graph, lexicon, message_files,
                                    message_stats, threads, topics)
 
 ORACLE_SQL: dict[str, str] = {
@@ -59,4 +59,5 @@ ORACLE_SQL: dict[str, str] = {
     "message_report": message_stats.MESSAGE_REPORT_SQL,
     "upsert_crawl_output": crawl_output.UPSERT_CRAWL_OUTPUT_SQL,
     "full_thread_study": threads.FULL_THREAD_STUDY_SQL,
+    "co_posting_author_pairs": graph.CO_POSTING_AUTHOR_PAIRS_SQL,
 }

@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pyspark.sql import functions as F
 
-from threadscope.operators import (authors, canonical, crawl_output, extract, frontier, lexicon,
-                                   message_files, message_stats, threads, topics)
+from threadscope.operators import (approx, authors, canonical, crawl_output, extract, frontier,
+                                   graph, lexicon, message_files, message_stats, models, similarity,
+                                   threads, topics)
 from threadscope.session import cut_lineage, output_dir, prepare_session
 from threadscope.sources import text
 from threadscope.sources.tables import read_table
@@ -427,3 +428,45 @@ def crawl_forum_snapshot(spark, base_dir, out_path: str | None = None):
     messages."""
     out_path = out_path or output_dir(spark, "crawl_snapshot")
     return crawl_output.crawl_forum_snapshot(spark, _pages(spark, base_dir), out_path)
+
+
+# ---- graphs, sketches, similarity and models -----------------------------------------------
+
+def author_rank(spark, base_dir):
+    return graph.author_rank(_canon(spark, base_dir))
+
+
+def author_communities(spark, base_dir):
+    return graph.author_communities(_canon(spark, base_dir))
+
+
+def co_posting_author_pairs(spark, base_dir, min_topics: int = 2):
+    return graph.co_posting_author_pairs(_canon(spark, base_dir), min_topics)
+
+
+def approx_distinct_authors_per_board(spark, base_dir):
+    return approx.approx_distinct_authors_per_board(_posts(spark, base_dir))
+
+
+def approx_top_words(spark, base_dir, k: int = 100):
+    return approx.approx_top_words(_posts(spark, base_dir), k)
+
+
+def approx_post_length_quantiles(spark, base_dir):
+    return approx.approx_post_length_quantiles(_posts(spark, base_dir))
+
+
+def near_duplicate_posts(spark, base_dir):
+    return similarity.near_duplicate_posts(_canon(spark, base_dir))
+
+
+def board_topic_model(spark, base_dir):
+    return models.board_topic_model(_posts(spark, base_dir))
+
+
+def thread_growth_forecast(spark, base_dir):
+    return models.thread_growth_forecast(_canon(spark, base_dir))
+
+
+def author_posting_clusters(spark, base_dir):
+    return models.author_posting_clusters(_canon(spark, base_dir))
