@@ -44,8 +44,8 @@ def pagerank(edges: DataFrame, damping: float = DAMPING, max_iter: int = 100,
     if n == 0:
         return spark.createDataFrame([], "author string, rank double")
     ranks = cut_lineage(nodes.select("node", "has_out", F.lit(1.0 / n).alias("rank")))
+    dangling = ranks.where(~F.col("has_out")).agg(F.sum("rank")).first()[0] or 0.0
     for _ in range(max_iter):
-        dangling = ranks.where(~F.col("has_out")).agg(F.sum("rank")).first()[0] or 0.0
         base = (1.0 - damping) / n + damping * dangling / n
         contrib = (ranks.select(F.col("node").alias("src"), "rank").join(norm, "src")
                    .groupBy(F.col("dst").alias("node")).agg(F.sum(F.col("rank") * F.col("p")).alias("c")))
@@ -54,7 +54,9 @@ def pagerank(edges: DataFrame, damping: float = DAMPING, max_iter: int = 100,
                .select("node", "has_out", "old",
                        (F.lit(base) + F.lit(damping) * F.coalesce(F.col("c"), F.lit(0.0))).alias("rank")))
         new = cut_lineage(new)
-        delta = new.agg(F.sum(F.abs(F.col("rank") - F.col("old")))).first()[0]
+        delta, dangling = new.agg(F.sum(F.abs(F.col("rank") - F.col("old"))),
+                                  F.sum(F.when(~F.col("has_out"), F.col("rank")))).first()
+        dangling = dangling or 0.0
         ranks = new.drop("old")
         if delta < tol:
             break

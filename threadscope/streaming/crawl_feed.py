@@ -10,6 +10,8 @@ from threadscope.functions.timeparse import parse_post_time
 from threadscope.streaming.sinks import upsert_sink
 from threadscope.streaming.task_log import _start
 
+BOARD_HOUR_SCHEMA = "platform string, board string, window_start timestamp_ntz, n bigint"
+FULL_THREAD_SCHEMA = "topic_id string, platform string, board string, full_at timestamp_ntz"
 POST_IDENTITY = ["topic_id", "post_no", "author", "post_date", "post_time", "body"]
 
 
@@ -26,7 +28,7 @@ def posts_per_board_hour(posts: DataFrame) -> DataFrame:
                           F.xxhash64(ident).alias("_h1"), F.hash(ident, F.lit(7)).alias("_h2"))
              .where(F.col("posted_at").isNotNull())
              .dropDuplicates(["_h1", "_h2"]))
-    return (timed.groupBy("platform", "board", F.date_trunc("hour", "posted_at").alias("window_start"))
+    return (timed.groupBy("platform", "board", F.date_trunc("hour", "posted_at").cast("timestamp_ntz").alias("window_start"))
             .agg(F.count(F.lit(1)).alias("n")))
 
 

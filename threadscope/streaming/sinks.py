@@ -61,5 +61,11 @@ def upsert_sink(path: str, keys: Sequence[str],
     return sink
 
 
-def read_upserted(spark, path: str) -> DataFrame:
-    return spark.read.parquet(path).drop(BUCKET_COL)
+def read_upserted(spark, path: str, schema: str | None = None) -> DataFrame:
+    """The upserted table; an empty one of ``schema`` when no batch has written rows yet."""
+    try:
+        return spark.read.parquet(path).drop(BUCKET_COL)
+    except AnalysisException:
+        if schema is None:
+            raise
+        return spark.createDataFrame([], schema)

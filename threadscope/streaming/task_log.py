@@ -23,6 +23,10 @@ from threadscope.streaming.sinks import upsert_sink
 ARRIVAL_DEDUPE_DELAY = "1 hour"
 LATENESS = "48 hours"
 TASK_KEYS = ["platform", "task_id"]
+STATUS_SCHEMA = ("platform string, task_id string, status string, attempt int, host string, url string, "
+                 "updated_at timestamp_ntz, n_events bigint")
+COMPLETIONS_SCHEMA = ("platform string, window_start timestamp_ntz, window_end timestamp_ntz, "
+                      "n_finished bigint")
 
 
 def _start(df: DataFrame, sink, checkpoint: str, output_mode: str, trigger: dict | None) -> StreamingQuery:
