@@ -123,7 +123,7 @@ def _sql():
 
 
 CO_POSTING_AUTHOR_PAIRS_SQL = f"""
-WITH {_sql()}, at AS (SELECT DISTINCT author, topic_id FROM canon WHERE author IS NOT NULL)
+WITH {_sql()}, ta AS (SELECT DISTINCT author, topic_id FROM canon WHERE author IS NOT NULL)
 SELECT a.author AS author_a, b.author AS author_b, count(*)::BIGINT AS n_topics
-FROM at a JOIN at b ON a.topic_id = b.topic_id AND a.author < b.author
+FROM ta a JOIN ta b ON a.topic_id = b.topic_id AND a.author < b.author
 GROUP BY ALL HAVING count(*) >= 2"""
