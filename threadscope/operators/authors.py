@@ -1,10 +1,11 @@
 """User and board profiles over the canonical message table.
 
 Plan notes: counts per user or board aggregate with a map-side partial step, so the few
-authors who write a tenth of all posts do not overload a task. Sessions use Spark's
-``session_window`` aggregation, which merges each partition's rows into local sessions
-before the exchange, so a hot author ships sessions, not posts. Rankings window over the
-aggregated (board, author) counts, never over raw posts.
+authors who write a tenth of all posts do not overload a task. Sessions are found per
+(author, day) and stitched across days through a table of one row per active day, so a
+prolific author spreads over as many tasks as they have posting days. Rankings window over
+the aggregated (board, author) counts, never over raw posts, and keep only the top rows of
+each board before the exchange.
 """
 
 from __future__ import annotations
@@ -26,23 +27,41 @@ def author_activity_summary(canon: DataFrame) -> DataFrame:
     ))
 
 
-def author_sessions(canon: DataFrame, gap_minutes: int = 30) -> DataFrame:
-    """Posting sessions per user: a silence longer than the gap starts a new session.
+def author_sessions(canon: DataFrame, gap_minutes: int = 30, bucket_seconds: int = 86_400) -> DataFrame:
+    """Posting sessions per user: a post more than ``gap`` after the user's previous post
+    starts a new session (exactly ``gap`` continues it).
 
-    A session window of exactly ``gap`` merges with the next post when it starts at or
-    before the window's end, so a post exactly ``gap`` after the previous one continues the
-    session, as intended.
+    A prolific user is not one task: posts are cut by day, sessions are found inside each
+    (user, day) by comparing each post with the one before it, and a small per-day table
+    (first and last post, local session count) decides which day's first session continues
+    the previous active day's last one. Session numbers are running sums over that table,
+    one row per active day of a user.
     """
-    timed = canon.where(F.col("author").isNotNull() & F.col("posted_at").isNotNull())
-    sessions = timed.groupBy("author", F.session_window("posted_at", f"{gap_minutes} minutes")
-                             .alias("w")).agg(
+    gap = gap_minutes * 60
+    secs = F.unix_micros(F.col("posted_at").cast("timestamp"))
+    timed = (canon.where(F.col("author").isNotNull() & F.col("posted_at").isNotNull())
+             .select("author", "topic_id", "posted_at", secs.alias("_us"))
+             .withColumn("_day", F.floor(F.col("_us") / F.lit(bucket_seconds * 1_000_000))))
+    in_day = Window.partitionBy("author", "_day").orderBy("_us")
+    new_session = (F.lag("_us").over(in_day).isNull()
+                   | (F.col("_us") - F.lag("_us").over(in_day) > F.lit(gap * 1_000_000)))
+    local = timed.withColumn("_local", F.sum(new_session.cast("int")).over(
+        in_day.rowsBetween(Window.unboundedPreceding, 0)))
+    days = local.groupBy("author", "_day").agg(F.min("_us").alias("_first"), F.max("_us").alias("_last"),
+                                               F.max("_local").alias("_n"))
+    by_day = Window.partitionBy("author").orderBy("_day")
+    continues = (F.col("_first") - F.lag("_last").over(by_day) <= F.lit(gap * 1_000_000))
+    days = days.withColumn("_cont", F.coalesce(continues, F.lit(False)).cast("int"))
+    days = days.withColumn("_before", F.coalesce(
+        F.sum(F.col("_n") - F.col("_cont")).over(by_day.rowsBetween(Window.unboundedPreceding, -1)),
+        F.lit(0)))
+    numbered = (local.join(days.select("author", "_day", "_cont", "_before"), ["author", "_day"])
+                .withColumn("session_no", (F.col("_before") + F.col("_local") - F.col("_cont")).cast("int")))
+    return (numbered.groupBy("author", "session_no").agg(
         F.min("posted_at").alias("session_start"),
         F.max("posted_at").alias("session_end"),
         F.count(F.lit(1)).alias("n_posts"),
-        F.countDistinct("topic_id").alias("n_topics"))
-    number = F.row_number().over(Window.partitionBy("author").orderBy("session_start"))
-    return sessions.select("author", number.cast("int").alias("session_no"), "session_start",
-                           "session_end", "n_posts", "n_topics")
+        F.countDistinct("topic_id").alias("n_topics")))
 
 
 def _author_months(canon: DataFrame) -> DataFrame:
