@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from threadscope.functions.timeparse import parse_post_time
+from threadscope.operators.ordering import running_total
 from threadscope.sources.text import one_line
 
 FIELD_NAMES = ["platform", "board", "title", "author", "post_no", "post_date", "post_time", "body"]
@@ -106,16 +107,15 @@ def global_line_index(rows: DataFrame, chunk_lines: int = CHUNK_LINES) -> DataFr
     """Adds ``i``, the 0-based position of each row in (file_name, line_no) order, and
     ``n_total``, the number of rows.
 
-    Rows are counted per chunk of consecutive lines; a running sum over the chunk counts (one
-    row per chunk, far fewer than lines) gives each chunk's first index, and a row number
-    inside each chunk the rest.
+    Rows are counted per chunk of consecutive lines; a distributed running total over the
+    chunk counts (one row per chunk) gives each chunk's first index, and a row number inside
+    each chunk the rest.
     """
     rows = _chunked(rows, chunk_lines)
     counts = rows.groupBy("file_name", "_chunk").agg(F.count(F.lit(1)).alias("_n"))
-    ordered = Window.orderBy("file_name", "_chunk").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("file_name", "_chunk",
-                            F.coalesce(F.sum("_n").over(ordered), F.lit(0)).alias("_offset"),
-                            F.sum("_n").over(Window.partitionBy()).alias("n_total"))
+    offsets = (running_total(counts, ["file_name", "_chunk"], "_n")
+               .select("file_name", "_chunk", F.col("before").alias("_offset"),
+                       F.col("total").alias("n_total")))
     in_chunk = Window.partitionBy("file_name", "_chunk").orderBy("line_no")
     return (rows.join(offsets, ["file_name", "_chunk"])
             .withColumn("i", F.col("_offset") + F.row_number().over(in_chunk) - 1)
@@ -194,9 +194,9 @@ def full_thread_manifest(lines: DataFrame, size: int = FULL_SIZE) -> DataFrame:
     study reads, numbered in file-name order."""
     f = fields("line")
     names = (lines.where((F.size(f) >= 8) & (F.trim(f.getItem(4)) == str(size)))
-             .select("file_name").distinct())
-    return names.select(F.row_number().over(Window.orderBy("file_name")).cast("int").alias("file_no"),
-                        "file_name")
+             .select("file_name").distinct().withColumn("_one", F.lit(1).cast("long")))
+    return (running_total(names, ["file_name"], "_one")
+            .select((F.col("before") + 1).cast("int").alias("file_no"), "file_name"))
 
 
 # ---- reference SQL (DuckDB, over views named after the tables) ------------------------------
