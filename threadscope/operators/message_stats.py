@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from threadscope.functions.text import (
+    cut_signature,
     WHITESPACE_CLASS, duck_cut, duck_message_length, duck_message_words, message_length,
     message_words, signature_text, whitespace_tokens,
 )
@@ -43,6 +44,11 @@ def _words(literal: bool):
     return literal_words(F.col("body")) if literal else message_words(F.col("body"))
 
 
+def _deleted_periods(body) -> F.Column:
+    cut = cut_signature(body)
+    return (F.length(cut) - F.length(F.replace(cut, F.lit("."), F.lit("")))).cast("long")
+
+
 def _length(literal: bool):
     return literal_length(F.col("body")) if literal else message_length(F.col("body"))
 
@@ -94,10 +100,17 @@ def message_report(posts: DataFrame, literal: bool = False) -> DataFrame:
     aggregation, so there is one scan, one partial aggregate and one exchange.
     """
     null = F.lit(None).cast("string")
-    ts = parse_post_time("post_date", "post_time")
+    # tokens and the post time are computed once per row, then every statistic reads them
+    prepared = posts.select(
+        "board", "author", parse_post_time("post_date", "post_time").alias("_ts"),
+        _words(literal).alias("_w"),
+        (F.lit(0).cast("long") if literal else _deleted_periods(F.col("body"))).alias("_p"),
+        (F.col("body") != "").alias("_has_body"))
+    ts = F.col("_ts")
     day = F.date_format(F.to_date(ts), "yyyy-MM-dd")
     how = hour_of_week(ts).cast("string")
-    weight_time = F.when(F.col("body") != "", 2).otherwise(1) if literal else F.lit(1)
+    weight_time = F.when(F.col("_has_body"), 2).otherwise(1) if literal else F.lit(1)
+    length = F.aggregate(F.col("_w"), F.col("_p"), lambda acc, w: acc + F.length(w).cast("long") + 1)
 
     def key(tag, k1, k2=null, w=F.lit(1)):
         return F.struct(F.lit(tag).alias("tag"), k1.alias("key1"), k2.alias("key2"),
@@ -109,10 +122,10 @@ def message_report(posts: DataFrame, literal: bool = False) -> DataFrame:
         key("ALLDATE", day),
         key("TIME", how, null, weight_time),
         key("POSTCOUNT", F.col("author")),
-        key("LENGTH", _length(literal).cast("string")),
+        key("LENGTH", length.cast("string")),
     )
-    words = F.transform(_words(literal), lambda w: key("TOTAL", w))
-    return (posts.select(F.inline(F.concat(fixed, words)))
+    words = F.transform(F.col("_w"), lambda w: key("TOTAL", w))
+    return (prepared.select(F.inline(F.concat(fixed, words)))
             .groupBy("tag", "key1", "key2").agg(F.sum("w").alias("n")))
 
 
