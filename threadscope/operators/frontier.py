@@ -260,3 +260,26 @@ WITH f AS (
 SELECT platform, kind, sum(n)::BIGINT AS n_fetches, sum(nf)::BIGINT AS n_failed, count(*)::BIGINT AS n_urls,
        count(*) FILTER (WHERE lost)::BIGINT AS n_urls_lost, sum(nf) / sum(n) AS failure_rate
 FROM u GROUP BY ALL"""
+
+
+def catalog_pages(seeds: DataFrame) -> DataFrame:
+    """One url per catalog page ``0..n_pages-1`` of each seed ``platform, catalog, n_pages``.
+
+    Page 0 is the bare catalog link; the others end in ``?page=N``. Seeds without pages give
+    no rows.
+    """
+    pages = (seeds.where(F.col("n_pages") > 0)
+             .select("platform", "catalog",
+                     F.explode(F.sequence(F.lit(0), F.col("n_pages") - 1)).alias("page")))
+    return pages.select("platform", F.col("page").cast("int").alias("page"),
+                        F.when(F.col("page") == 0, F.col("catalog"))
+                        .otherwise(H.page_url("catalog", "page")).alias("url"))
+
+
+def catalog_seeds(pages: DataFrame) -> DataFrame:
+    """Seeds from stored catalog fetches: per platform its catalog link and the number of
+    catalog pages it has been seen to have (highest page number fetched, plus one)."""
+    catalog = pages.where(F.col("kind") == "catalog")
+    return catalog.groupBy("platform").agg(
+        F.min(H.topic_of_url("url")).alias("catalog"),
+        (F.max("page_no") + 1).alias("n_pages"))

@@ -37,6 +37,23 @@ def import_topic_rows(topics: DataFrame) -> DataFrame:
     return typed.dropDuplicates()
 
 
+def topics_per_board(topics: DataFrame) -> DataFrame:
+    return topics.groupBy("board").agg(F.count(F.lit(1)).alias("n"))
+
+
+def topic_size_histogram(topics: DataFrame) -> DataFrame:
+    return topics.groupBy("n_posts").agg(F.count(F.lit(1)).alias("n"))
+
+
+def topics_per_creator(topics: DataFrame) -> DataFrame:
+    return topics.groupBy("creator").agg(F.count(F.lit(1)).alias("n"))
+
+
+def title_word_frequency(topics: DataFrame) -> DataFrame:
+    return (topics.select(F.explode(title_words(F.col("title"))).alias("word"))
+            .groupBy("word").agg(F.count(F.lit(1)).alias("n")))
+
+
 def topic_report(topics: DataFrame) -> DataFrame:
     """GAME, POSTS, TOPICSBY and FREQ counts from one scan, as ``tag, key, n``."""
     def key(tag, k):
@@ -75,3 +92,9 @@ UNION ALL SELECT 'TOPICSBY', creator, count(*)::BIGINT FROM t GROUP BY ALL
 UNION ALL SELECT 'FREQ', w, count(*)::BIGINT
   FROM (SELECT unnest(regexp_extract_all(lower(replace(title, 'İ', 'i' || chr(775))),
                                          '[^{WHITESPACE_CLASS[1:]}+')) AS w FROM t) GROUP BY ALL"""
+
+TOPICS_PER_BOARD_SQL = f"SELECT board, count(*)::BIGINT AS n FROM ({IMPORT_TOPIC_ROWS_SQL}) GROUP BY board"
+TOPIC_SIZE_HISTOGRAM_SQL = f"SELECT n_posts, count(*)::BIGINT AS n FROM ({IMPORT_TOPIC_ROWS_SQL}) GROUP BY n_posts"
+TOPICS_PER_CREATOR_SQL = f"SELECT creator, count(*)::BIGINT AS n FROM ({IMPORT_TOPIC_ROWS_SQL}) GROUP BY creator"
+TITLE_WORD_FREQUENCY_SQL = f"""
+SELECT key AS word, n FROM ({TOPIC_REPORT_SQL}) WHERE tag = 'FREQ'"""

@@ -60,4 +60,8 @@ ORACLE_SQL: dict[str, str] = {
     "upsert_crawl_output": crawl_output.UPSERT_CRAWL_OUTPUT_SQL,
     "full_thread_study": threads.FULL_THREAD_STUDY_SQL,
     "co_posting_author_pairs": graph.CO_POSTING_AUTHOR_PAIRS_SQL,
+    "topics_per_board": topics.TOPICS_PER_BOARD_SQL,
+    "topic_size_histogram": topics.TOPIC_SIZE_HISTOGRAM_SQL,
+    "topics_per_creator": topics.TOPICS_PER_CREATOR_SQL,
+    "title_word_frequency": topics.TITLE_WORD_FREQUENCY_SQL,
 }

@@ -470,3 +470,30 @@ def thread_growth_forecast(spark, base_dir):
 
 def author_posting_clusters(spark, base_dir):
     return models.author_posting_clusters(_canon(spark, base_dir))
+
+
+# ---- single topic statistics, catalog planning and the literal thread count --------------
+
+def topics_per_board(spark, base_dir):
+    return topics.topics_per_board(topics.import_topic_rows(_topic_rows(spark, base_dir)))
+
+
+def topic_size_histogram(spark, base_dir):
+    return topics.topic_size_histogram(topics.import_topic_rows(_topic_rows(spark, base_dir)))
+
+
+def topics_per_creator(spark, base_dir):
+    return topics.topics_per_creator(topics.import_topic_rows(_topic_rows(spark, base_dir)))
+
+
+def title_word_frequency(spark, base_dir):
+    return topics.title_word_frequency(topics.import_topic_rows(_topic_rows(spark, base_dir)))
+
+
+def plan_catalog_pages(spark, base_dir):
+    """The catalog pages to fetch for each platform, seeded from the stored catalog fetches."""
+    return frontier.catalog_pages(frontier.catalog_seeds(_pages(spark, base_dir)))
+
+
+def full_threads_per_board_literal(spark, base_dir):
+    return threads.full_threads_per_board(threads.full_thread_rows(_canon(spark, base_dir)), literal=True)
