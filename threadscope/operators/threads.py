@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from threadscope.operators.canonical import CANONICAL_POSTS_CTE
+from threadscope.operators.ordering import running_total
 
 FULL_SIZE = 500
 
@@ -143,20 +144,23 @@ def post_number_gaps(canon: DataFrame) -> DataFrame:
 def exact_median(df: DataFrame, keys: list[str], value: str) -> DataFrame:
     """Exact median with linear interpolation, per key, from counts of distinct values.
 
-    Only (key, value, count) rows are windowed, never the raw values of a group, so a hot
-    key costs one row per distinct value rather than one per row.
+    Values are counted per (key, value); a distributed running total over those counts in
+    (key, value) order gives each value's rank range within its key, so no task ever holds
+    all values of a key, however large the key.
     """
     counts = df.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_c"))
-    ordered = Window.partitionBy(*keys).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
-    cum = (counts.withColumn("_hi", F.sum("_c").over(ordered))
-           .withColumn("_n", F.sum("_c").over(Window.partitionBy(*keys))))
+    ranked = running_total(counts, [*keys, value], "_c")
+    per_key = ranked.groupBy(*keys).agg(F.min("before").alias("_start"), F.sum("_c").alias("_n"))
+    placed = (ranked.join(per_key, keys)
+              .withColumn("_lo_pos", F.col("before") - F.col("_start"))
+              .withColumn("_hi_pos", F.col("_lo_pos") + F.col("_c")))
     pos = (F.col("_n") - 1) * 0.5
     lo_rank, hi_rank = F.floor(pos), F.ceil(pos)
 
     def holds(rank):
-        return (F.col("_hi") - F.col("_c") <= rank) & (rank < F.col("_hi"))
+        return (F.col("_lo_pos") <= rank) & (rank < F.col("_hi_pos"))
 
-    picked = cum.groupBy(*keys).agg(
+    picked = placed.groupBy(*keys).agg(
         F.max(F.when(holds(lo_rank), F.col(value))).alias("_lo"),
         F.max(F.when(holds(hi_rank), F.col(value))).alias("_hv"),
         F.max(pos - lo_rank).alias("_f"))
