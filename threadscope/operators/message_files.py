@@ -255,3 +255,24 @@ SELECT platform, task_id, concat_ws(chr(9),
   coalesce(translate(post_time, chr(9) || chr(13) || chr(10), '   '), ''),
   coalesce(translate(body, chr(9) || chr(13) || chr(10), '   '), '')) AS line
 FROM post_rows"""
+
+_SEGMENTED_NEAR_MATCH_SQL = SEGMENT_THREADS_SQL.replace(
+    "FROM message_lines", f"FROM ({LINES_BEFORE_MATCH_SQL})")
+
+THREAD_STUDY_FROM_FILES_SQL = f"""
+WITH seg AS ({_SEGMENTED_NEAR_MATCH_SQL}),
+starts AS (SELECT thread, posted_at AS t0 FROM seg WHERE post_idx = 0),
+n AS (SELECT count(*) AS n FROM starts),
+pace AS (
+  SELECT post_idx AS idx, sum(coalesce(date_diff('second', t0, posted_at), 0)) AS total
+  FROM seg JOIN starts USING (thread) GROUP BY post_idx
+), c AS (SELECT thread, author, count(*) AS c FROM seg GROUP BY ALL),
+r AS (SELECT row_number() OVER (PARTITION BY thread ORDER BY c DESC) - 1 AS k, c FROM c),
+ranks AS (SELECT k AS idx, sum(c) AS total FROM r GROUP BY k)
+SELECT 'pace' AS curve, CAST(i.idx AS INTEGER) AS idx,
+       CASE WHEN (SELECT n FROM n) > 0 THEN coalesce(pace.total, 0) / (SELECT n FROM n) END AS value
+FROM range(500) i(idx) LEFT JOIN pace ON pace.idx = i.idx
+UNION ALL
+SELECT 'contributors', CAST(i.idx AS INTEGER),
+       CASE WHEN (SELECT n FROM n) > 0 THEN coalesce(ranks.total, 0) / (SELECT n FROM n) END
+FROM range(500) i(idx) LEFT JOIN ranks ON ranks.idx = i.idx"""

@@ -54,6 +54,24 @@ def full_thread_rows(canon: DataFrame, size: int = FULL_SIZE) -> DataFrame:
                         .over(topic)))
 
 
+def segmented_thread_rows(segmented: DataFrame) -> DataFrame:
+    """Threads cut from message files (``thread, post_idx, board, author, posted_at``) in the
+    shape the curves read: a thread's first post time and creator on every row."""
+    thread = Window.partitionBy("topic_id")
+    first = F.col("post_idx") == 0
+    return (segmented.withColumn("topic_id", F.col("thread").cast("string"))
+            .withColumn("thread_start", F.max(F.when(first, F.col("posted_at"))).over(thread))
+            .withColumn("creator", F.max(F.when(first, F.struct(F.col("author").alias("a"))))
+                        .over(thread)))
+
+
+def thread_study(full: DataFrame, size: int = FULL_SIZE) -> DataFrame:
+    """Pace and contributor-rank curves of full-thread rows as ``curve, idx, value``."""
+    pace = thread_pace_curve(full, size).select(F.lit("pace").alias("curve"), "idx", "value")
+    ranks = contributor_rank_curve(full, size).select(F.lit("contributors").alias("curve"), "idx", "value")
+    return pace.unionByName(ranks)
+
+
 def full_threads(canon: DataFrame, size: int = FULL_SIZE) -> DataFrame:
     return full_thread_rows(canon, size).select(*FULL_THREAD_COLUMNS)
 

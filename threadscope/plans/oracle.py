@@ -64,4 +64,5 @@ ORACLE_SQL: dict[str, str] = {
     "topic_size_histogram": topics.TOPIC_SIZE_HISTOGRAM_SQL,
     "topics_per_creator": topics.TOPICS_PER_CREATOR_SQL,
     "title_word_frequency": topics.TITLE_WORD_FREQUENCY_SQL,
+    "thread_study_from_files": message_files.THREAD_STUDY_FROM_FILES_SQL,
 }

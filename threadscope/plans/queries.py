@@ -497,3 +497,12 @@ def plan_catalog_pages(spark, base_dir):
 
 def full_threads_per_board_literal(spark, base_dir):
     return threads.full_threads_per_board(threads.full_thread_rows(_canon(spark, base_dir)), literal=True)
+
+
+def thread_study_from_files(spark, base_dir, size: int = threads.FULL_SIZE):
+    """The full-thread study over message files: the lines up to each post numbered ``size``
+    are selected, cut into consecutive threads of ``size`` usable lines, and summarized as
+    pace and contributor-rank curves (``curve, idx, value``)."""
+    near = message_files.lines_before_match(_lines(spark, base_dir), str(size), size - 1)
+    segmented = message_files.segment_threads(near, size)
+    return threads.thread_study(threads.segmented_thread_rows(segmented), size)
