@@ -1,4 +1,4 @@
-"""Every job with reference SQL returns exactly the rows DuckDB computes from the same tables."""
+"""Every job with an SQL statement of its result returns exactly the rows DuckDB computes from the same tables."""
 
 from __future__ import annotations
 

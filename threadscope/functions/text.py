@@ -91,7 +91,7 @@ def title_words(title) -> Column:
     return whitespace_tokens(F.lower(_col(title)))
 
 
-# ---- the same definitions as DuckDB SQL text, for the reference queries ---------------------
+# ---- the same definitions as DuckDB SQL text, for the SQL statements of the results ----
 
 def duck_lower(sql: str) -> str:
     """DuckDB's lower maps 'İ' to a bare 'i'; apply Unicode's full mapping first."""

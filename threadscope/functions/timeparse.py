@@ -45,7 +45,7 @@ def hour_of_week(ts) -> Column:
 
 
 def duck_post_time(date_sql: str, time_sql: str) -> str:
-    """The same parse as DuckDB SQL text, for the reference queries that check the jobs."""
+    """The same parse as DuckDB SQL text, for the SQL statements that check the jobs."""
     text = f"concat_ws(' ', {date_sql}, {time_sql})"
     return (
         f"(CASE WHEN regexp_full_match({text}, '{POST_TIME_PATTERN}') "

@@ -109,7 +109,7 @@ def top_authors_per_board(canon: DataFrame, k: int = 10) -> DataFrame:
             .where(F.col("rank") <= k).select("platform", "board", "rank", "author", "n"))
 
 
-# ---- reference SQL (DuckDB, over a view named post_rows) ------------------------------------
+# ---- results stated as DuckDB SQL, over a view named post_rows ----
 
 AUTHOR_ACTIVITY_SUMMARY_SQL = f"""
 WITH {CANONICAL_POSTS_CTE}

@@ -63,7 +63,7 @@ def dedupe_posts(posts: DataFrame) -> DataFrame:
     return canonical_posts(posts).select(*CANONICAL_COLUMNS)
 
 
-# ---- reference SQL (DuckDB, over a view named post_rows) ------------------------------------
+# ---- results stated as DuckDB SQL, over a view named post_rows ----
 
 CANONICAL_POSTS_CTE = f"""
 latest_rows AS (

@@ -95,7 +95,7 @@ def crawl_forum_snapshot(spark: SparkSession, pages: DataFrame, path: str) -> Da
                            "post_no", "post_date", "post_time", "body")
 
 
-# ---- reference SQL (DuckDB, over a view named post_rows) ------------------------------------
+# ---- results stated as DuckDB SQL, over a view named post_rows ----
 
 UPSERT_CRAWL_OUTPUT_SQL = """
 SELECT * FROM post_rows QUALIFY written_at = max(written_at) OVER (PARTITION BY platform, task_id)"""

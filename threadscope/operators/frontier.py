@@ -168,7 +168,7 @@ def fetch_failure_summary(pages: DataFrame) -> DataFrame:
     return out.withColumn("failure_rate", (F.col("n_failed") / F.col("n_fetches")).cast("double"))
 
 
-# ---- reference SQL (DuckDB, over views named after the tables) ------------------------------
+# ---- results stated as DuckDB SQL, over views named after the tables ----
 
 _DISTINCT_EVENTS = "(SELECT * FROM task_events QUALIFY row_number() OVER (PARTITION BY event_id) = 1)"
 

@@ -115,7 +115,7 @@ def co_posting_author_pairs(canon: DataFrame, min_topics: int = 2) -> DataFrame:
             .where(F.col("n_topics") >= min_topics))
 
 
-# ---- reference SQL (DuckDB, over a view named post_rows) ------------------------------------
+# ---- results stated as DuckDB SQL, over a view named post_rows ----
 
 def _sql():
     from threadscope.operators.canonical import CANONICAL_POSTS_CTE

@@ -57,7 +57,7 @@ def lexicon_rate_per_board(posts: DataFrame, lexicon: Sequence[str] = DEFAULT_LE
                         F.when(F.col("n_tokens") > 0, 1000.0 * F.col("n_hits") / F.col("n_tokens"))))
 
 
-# ---- reference SQL (DuckDB, over a view named post_rows) ------------------------------------
+# ---- results stated as DuckDB SQL, over a view named post_rows ----
 
 _LEX = ", ".join(f"'{w}'" for w in DEFAULT_LEXICON)
 _HITS = f"""(SELECT author, platform, board, unnest(list_filter({duck_lexicon_tokens('body')},

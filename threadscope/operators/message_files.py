@@ -199,7 +199,7 @@ def full_thread_manifest(lines: DataFrame, size: int = FULL_SIZE) -> DataFrame:
             .select((F.col("before") + 1).cast("int").alias("file_no"), "file_name"))
 
 
-# ---- reference SQL (DuckDB, over views named after the tables) ------------------------------
+# ---- results stated as DuckDB SQL, over views named after the tables ----
 
 def _duck_parsed() -> str:
     from threadscope.functions.timeparse import duck_post_time

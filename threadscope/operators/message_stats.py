@@ -173,7 +173,7 @@ def signature_usage(posts: DataFrame) -> DataFrame:
                  F.min(F.when(F.col("r") == 1, F.col("signature"))).alias("top_signature")))
 
 
-# ---- reference SQL (DuckDB, over a view named post_rows) ------------------------------------
+# ---- results stated as DuckDB SQL, over a view named post_rows ----
 
 _TS = duck_post_time("post_date", "post_time")
 

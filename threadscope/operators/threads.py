@@ -201,7 +201,7 @@ def reply_gap_stats_per_board(canon: DataFrame) -> DataFrame:
             .select("platform", "board", "n_gaps", "mean_gap", "median_gap", "share_negative"))
 
 
-# ---- reference SQL (DuckDB, over a view named post_rows) ------------------------------------
+# ---- results stated as DuckDB SQL, over a view named post_rows ----
 
 SUMMARIZE_TOPICS_SQL = f"""
 WITH {CANONICAL_POSTS_CTE}

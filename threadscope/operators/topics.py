@@ -67,7 +67,7 @@ def topic_report(topics: DataFrame) -> DataFrame:
             .groupBy("tag", "key").agg(F.count(F.lit(1)).alias("n")))
 
 
-# ---- reference SQL (DuckDB, over a view named topic_rows) -----------------------------------
+# ---- results stated as DuckDB SQL, over a view named topic_rows ----
 
 def _duck_clean(c: str) -> str:
     t = f"regexp_replace({c}, '^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+$', '', 'g')"
