@@ -148,7 +148,8 @@ def _stall_fn(timeout_us: int):
         else:
             latest = max(list(starts) + ends) if (starts or ends) else 0
             state.update((";".join(f"{s}|{h}" for s, h in starts.items()), _encode(ends), seen))
-            state.setTimeoutTimestamp(int((latest + timeout_us) / 1000) + 1)
+            expiry_ms = int((latest + timeout_us) / 1000) + 1
+            state.setTimeoutTimestamp(max(expiry_ms, state.getCurrentWatermarkMs() + 1))
         if rows:
             yield pd.DataFrame(rows, columns=[f.name for f in ALERT_SCHEMA.fields])
     return evaluate
