@@ -82,7 +82,9 @@ def test_author_communities_match_union_find(spark, base, canon_rows):
     assert got == want
 
 
-def test_distinct_authors_estimate_within_bounds(spark, base):
+@pytest.mark.parametrize("dataset", ["odd", "sf0.1"])
+def test_distinct_authors_estimate_within_bounds(spark, dataset):
+    base = f"{data_root()}/{dataset}"
     exact = dict(((p, b), n) for p, b, n in duck_views(base).execute(
         "SELECT platform, board, count(DISTINCT author) FROM post_rows GROUP BY ALL").fetchall())
     got = approx.approx_distinct_authors_per_board(spark.read.parquet(f"{base}/post_rows.parquet")).collect()
@@ -95,7 +97,9 @@ def test_distinct_authors_estimate_within_bounds(spark, base):
             assert abs(r.n_authors_est - n) <= 0.05 * n
 
 
-def test_top_words_are_the_top(spark, base):
+@pytest.mark.parametrize("dataset", ["odd", "sf0.1"])
+def test_top_words_are_the_top(spark, dataset):
+    base = f"{data_root()}/{dataset}"
     exact = dict(duck_views(base).execute(WORD_FREQUENCY_SQL).fetchall())
     kth = sorted(exact.values(), reverse=True)[min(100, len(exact)) - 1]
     got = queries.approx_top_words(spark, base).collect()
@@ -105,7 +109,9 @@ def test_top_words_are_the_top(spark, base):
         assert r.n_est == pytest.approx(exact[r.word], rel=0.01)
 
 
-def test_length_quantiles_within_rank_tolerance(spark, base):
+@pytest.mark.parametrize("dataset", ["odd", "sf0.1"])
+def test_length_quantiles_within_rank_tolerance(spark, dataset):
+    base = f"{data_root()}/{dataset}"
     lengths = defaultdict(list)
     for p, b, n in duck_views(base).execute("SELECT platform, board, length(body) FROM post_rows").fetchall():
         lengths[(p, b)].append(n)

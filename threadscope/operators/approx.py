@@ -14,12 +14,26 @@ from pyspark.sql import functions as F
 from threadscope.functions.text import message_words
 
 DISTINCT_RSD = 0.01
+EXACT_BELOW = 1000
 QUANTILE_ACCURACY = 10_000
 
 
-def approx_distinct_authors_per_board(posts: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
-    return posts.groupBy("platform", "board").agg(
-        F.approx_count_distinct("author", rsd).cast("double").alias("n_authors_est"))
+def approx_distinct_authors_per_board(posts: DataFrame, rsd: float = DISTINCT_RSD,
+                                      exact_below: int = EXACT_BELOW) -> DataFrame:
+    """Distinct authors per board: a HyperLogLog++ estimate, replaced by the exact count for
+    boards whose estimate is under ``exact_below``.
+
+    The sketch is accurate to about ``rsd`` for large boards but can be off by a few authors
+    on small ones; the exact pass reads only the small boards' rows and aggregates distinct
+    (board, author) pairs map-side, so its cost is bounded by what is small.
+    """
+    keys = ["platform", "board"]
+    est = posts.groupBy(*keys).agg(F.approx_count_distinct("author", rsd).alias("_est"))
+    small = est.where(F.col("_est") < exact_below).select(*keys)
+    exact = (posts.join(small, keys, "left_semi").groupBy(*keys)
+             .agg(F.countDistinct("author").alias("_exact")))
+    return (est.join(exact, keys, "left")
+            .select(*keys, F.coalesce(F.col("_exact"), F.col("_est")).cast("double").alias("n_authors_est")))
 
 
 def approx_top_words(posts: DataFrame, k: int = 100) -> DataFrame:
