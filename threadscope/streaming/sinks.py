@@ -45,7 +45,8 @@ def upsert_batch(batch: DataFrame, path: str, keys: Sequence[str],
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode", None)
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
-        staged.write.mode("overwrite").partitionBy(BUCKET_COL).parquet(path)
+        (staged.repartition(BUCKET_COL)
+         .write.mode("overwrite").partitionBy(BUCKET_COL).parquet(path))
     finally:
         if previous is None:
             spark.conf.unset("spark.sql.sources.partitionOverwriteMode")
