@@ -81,3 +81,30 @@ def test_exported_text_reads_back_as_the_messages(spark):
                         F.translate("body", "\t\r\n", "   ").alias("body"))
     got = parsed.select("platform", "board", "title", "author", "post_no", "posted_at", "body")
     assert Counter(tuple(r) for r in got.collect()) == Counter(tuple(r) for r in want.collect())
+
+
+def _unpartitioned_windows(df):
+    """Window specs whose first argument is an ordering or the frame: no partition key."""
+    import re
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return re.findall(r"windowspecdefinition\((?:specifiedwindowframe|[^,()]*(?:ASC|DESC) NULLS)", plan)
+
+
+def test_window_check_sees_an_unpartitioned_window(spark):
+    from threadscope.operators import authors
+    ranking = authors.board_activity_ranking(canonical.canonical_posts(_posts(spark)))
+    assert len(_unpartitioned_windows(ranking)) == 1
+
+
+def test_no_window_over_messages_lacks_a_partition_key(spark):
+    from threadscope.operators import authors, lexicon
+    posts = _posts(spark)
+    canon = canonical.canonical_posts(posts)
+    jobs = [message_stats.message_report(posts), message_stats.signature_usage(posts),
+            message_stats.board_hour_of_week_profile(posts), lexicon.lexicon_rate_per_board(posts),
+            canonical.dedupe_posts(posts), threads.summarize_topics(canon),
+            threads.post_number_gaps(canon),
+            authors.author_sessions(canon), authors.top_authors_per_board(canon),
+            authors.author_retention_cohorts(canon), authors.monthly_new_authors(canon)]
+    for df in jobs:
+        assert _unpartitioned_windows(df) == []
