@@ -91,8 +91,8 @@ def _unpartitioned_windows(df):
 
 
 def test_window_check_sees_an_unpartitioned_window(spark):
-    from threadscope.operators import authors
-    ranking = authors.board_activity_ranking(canonical.canonical_posts(_posts(spark)))
+    from pyspark.sql import Window
+    ranking = _posts(spark).withColumn("r", F.row_number().over(Window.orderBy("post_no")))
     assert len(_unpartitioned_windows(ranking)) == 1
 
 

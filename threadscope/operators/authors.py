@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from threadscope.operators.canonical import CANONICAL_POSTS_CTE
+from threadscope.operators.ordering import running_total
 
 
 def author_activity_summary(canon: DataFrame) -> DataFrame:
@@ -91,14 +92,16 @@ def author_retention_cohorts(canon: DataFrame) -> DataFrame:
 
 
 def board_activity_ranking(canon: DataFrame) -> DataFrame:
-    """Boards ranked by posts (ties by platform, then board). The rank window runs over
-    one row per board, a table far smaller than the posts."""
+    """Boards ranked by posts (ties by platform, then board). The rank is a distributed
+    running count over one row per board in that order."""
     boards = canon.groupBy("platform", "board").agg(
         F.count(F.lit(1)).alias("n_posts"),
         F.countDistinct("topic_id").alias("n_topics"),
         F.countDistinct("author").alias("n_authors"))
-    order = Window.orderBy(F.col("n_posts").desc(), F.col("platform"), F.col("board"))
-    return boards.withColumn("rank", F.row_number().over(order).cast("int"))
+    order = [F.col("n_posts").desc(), F.col("platform").asc_nulls_first(), F.col("board").asc_nulls_first()]
+    ranked = running_total(boards.withColumn("_one", F.lit(1).cast("long")), order, "_one")
+    return ranked.select("platform", "board", "n_posts", "n_topics", "n_authors",
+                         (F.col("before") + 1).cast("int").alias("rank"))
 
 
 def top_authors_per_board(canon: DataFrame, k: int = 10) -> DataFrame:

@@ -13,14 +13,14 @@ from collections.abc import Sequence
 
 import numpy as np
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from threadscope.session import cut_lineage
 
 
-def running_total(df: DataFrame, order_cols: Sequence[str], value_col: str,
+def running_total(df: DataFrame, order_cols: Sequence[str | Column], value_col: str,
                   n_slices: int | None = None) -> DataFrame:
     """Adds ``before`` (sum of ``value_col`` over all rows earlier in the order, which must be
     strict: ties are ordered arbitrarily) and ``total`` (the sum over all rows)."""
