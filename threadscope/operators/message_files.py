@@ -122,15 +122,21 @@ def global_line_index(rows: DataFrame, chunk_lines: int = CHUNK_LINES) -> DataFr
             .drop("_chunk", "_offset"))
 
 
-def segment_threads(lines: DataFrame, size: int = FULL_SIZE) -> DataFrame:
-    """Usable lines in (file_name, line_no) order cut into consecutive threads of ``size``."""
+def segment_threads(lines: DataFrame, size: int = FULL_SIZE, literal: bool = False) -> DataFrame:
+    """Usable lines in (file_name, line_no) order cut into consecutive threads of ``size``.
+
+    The trailing block of fewer than ``size`` lines is dropped; ``literal=True`` keeps it
+    and marks every row with ``is_full``, as the original study read it.
+    """
     usable = parse_message_lines(lines).where(F.col("reject_reason").isNull())
     indexed = global_line_index(usable.select("file_name", "line_no", "board", "author", "posted_at"))
     complete = F.floor(F.col("n_total") / size) * size
-    return (indexed.where(F.col("i") < complete)
-            .select(F.floor(F.col("i") / size).cast("bigint").alias("thread"),
-                    F.pmod(F.col("i"), F.lit(size)).cast("int").alias("post_idx"),
-                    "file_name", "line_no", "board", "author", "posted_at"))
+    columns = [F.floor(F.col("i") / size).cast("bigint").alias("thread"),
+               F.pmod(F.col("i"), F.lit(size)).cast("int").alias("post_idx"),
+               "file_name", "line_no", "board", "author", "posted_at"]
+    if literal:
+        return indexed.select(*columns, (F.col("i") < complete).alias("is_full"))
+    return indexed.where(F.col("i") < complete).select(*columns)
 
 
 def lines_before_match(lines: DataFrame, value: str = "500", before: int = 499) -> DataFrame:

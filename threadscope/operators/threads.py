@@ -88,20 +88,28 @@ def _curve(spark: SparkSession, per_idx: DataFrame, n_threads_col: str, size: in
 
 
 def thread_pace_curve(threads: DataFrame, size: int = FULL_SIZE) -> DataFrame:
-    """Mean seconds since the thread's first post at each position ``post_idx``."""
+    """Mean seconds since the thread's first post at each position ``post_idx``.
+
+    With an ``is_full`` column (threads cut from files, trailing partial block kept), every
+    row adds to the sums but only full threads count in ``N``, as the original study did.
+    """
     spark = threads.sparkSession
     elapsed = F.timestamp_diff("SECOND", F.col("thread_start"), F.col("posted_at"))
+    counted = F.col("is_full") if "is_full" in threads.columns else F.lit(True)
     per_idx = (threads.where(F.col("post_idx") < size)
                .groupBy(F.col("post_idx").alias("idx"))
                .agg(F.sum(F.coalesce(elapsed, F.lit(0))).cast("double").alias("total"),
-                    F.count(F.lit(1)).alias("rows")))
+                    F.count(F.when(counted, 1)).alias("rows")))
     per_idx = per_idx.withColumn("n_threads", F.when(F.col("idx") == 0, F.col("rows")))
     return _curve(spark, per_idx, "n_threads", size)
 
 
 def contributor_rank_curve(threads: DataFrame, size: int = FULL_SIZE) -> DataFrame:
-    """Mean posts by each thread's k-th most active user (null authors are one user)."""
+    """Mean posts by each thread's k-th most active user (null authors are one user).
+    Only full threads count (rows with ``is_full`` false are left out)."""
     spark = threads.sparkSession
+    if "is_full" in threads.columns:
+        threads = threads.where(F.col("is_full"))
     per_author = threads.groupBy("topic_id", "author").agg(F.count(F.lit(1)).alias("c"))
     ranked = per_author.withColumn(
         "k", (F.row_number().over(Window.partitionBy("topic_id").orderBy(F.col("c").desc())) - 1)

@@ -506,3 +506,15 @@ def thread_study_from_files(spark, base_dir, size: int = threads.FULL_SIZE):
     near = message_files.lines_before_match(_lines(spark, base_dir), str(size), size - 1)
     segmented = message_files.segment_threads(near, size)
     return threads.thread_study(threads.segmented_thread_rows(segmented), size)
+
+
+def segment_threads_literal(spark, base_dir, size: int = message_files.FULL_SIZE):
+    return message_files.segment_threads(_lines(spark, base_dir), size, literal=True)
+
+
+def thread_study_from_files_literal(spark, base_dir, size: int = threads.FULL_SIZE):
+    """The file-based study as originally computed: the trailing partial thread adds to the
+    pace sums but not to the number of threads or the rank curve."""
+    near = message_files.lines_before_match(_lines(spark, base_dir), str(size), size - 1)
+    segmented = message_files.segment_threads(near, size, literal=True)
+    return threads.thread_study(threads.segmented_thread_rows(segmented), size)
