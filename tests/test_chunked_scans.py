@@ -67,3 +67,26 @@ def test_sessions_independent_of_buckets(spark):
     cols = ["author", "session_no", "session_start", "session_end", "n_posts", "n_topics"]
     assert (_rows(authors.author_sessions(canon), cols)
             == _rows(authors.author_sessions(canon, bucket_seconds=3_600), cols))
+
+
+def test_literal_threads_count_the_partial_block_in_pace_only(spark):
+    from threadscope.operators import threads
+    # made-up message-file lines for the test: 8 usable lines, threads of 3, a partial block of 2
+    times = ["1:00:00 PM", "1:00:10 PM", "1:00:30 PM", "2:00:00 PM", "2:00:05 PM", "2:00:06 PM",
+             "3:00:00 PM", "3:00:40 PM"]
+    authors = ["a", "b", "a", "c", "c", "d", "e", "f"]
+    rows = [("f1", i + 1, "\t".join(["p", "b", "t", authors[i], str(i + 1), "1/2/2010", times[i], "x"]))
+            for i in range(8)]
+    rows.append(("f1", 9, "--"))
+    lines = spark.createDataFrame(rows, "file_name string, line_no long, line string")
+    seg = message_files.segment_threads(lines, 3, literal=True)
+    assert sorted((r.thread, r.post_idx, r.is_full) for r in seg.collect())[-2:] == [(2, 0, False), (2, 1, False)]
+    study = {(r.curve, r.idx): r.value
+             for r in threads.thread_study(threads.segmented_thread_rows(seg), 3).collect()}
+    assert study[("pace", 0)] == 0
+    assert study[("pace", 1)] == (10 + 5 + 40) / 2
+    assert study[("pace", 2)] == (30 + 6) / 2
+    assert study[("contributors", 0)] == (2 + 2) / 2
+    assert study[("contributors", 1)] == (1 + 1) / 2
+    strict = message_files.segment_threads(lines, 3)
+    assert strict.count() == 6
