@@ -17,9 +17,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from threadscope.functions.text import (
-    cut_signature,
-    WHITESPACE_CLASS, duck_cut, duck_message_length, duck_message_words, message_length,
-    message_words, signature_text, whitespace_tokens,
+    TOKEN_PATTERN, WHITESPACE_CLASS, cut_signature, duck_cut, duck_lower, duck_message_length,
+    duck_message_words, message_length, message_words, signature_text, whitespace_tokens,
 )
 from threadscope.functions.timeparse import duck_post_time, hour_of_week, parse_post_time
 
@@ -252,3 +251,19 @@ SELECT author, sum(n)::BIGINT AS n_signed, count(*)::BIGINT AS n_distinct,
        arg_min(signature, (-n, signature)) AS top_signature
 FROM c GROUP BY author"""
 
+
+_LITERAL_WORDS = (f"regexp_extract_all(regexp_replace({duck_lower('body')}, '[\\x21-\\x3F]', ' ', 'g'), "
+                  f"'{TOKEN_PATTERN}')")
+
+POSTS_PER_HOUR_OF_WEEK_LITERAL_SQL = f"""
+SELECT CAST(dayofweek({_TS}) * 24 + hour({_TS}) AS INTEGER) AS hour_of_week,
+       sum(CASE WHEN body <> '' THEN 2 ELSE 1 END)::BIGINT AS n
+FROM post_rows GROUP BY ALL"""
+
+WORD_FREQUENCY_LITERAL_SQL = f"""
+SELECT word, count(*)::BIGINT AS n FROM (SELECT unnest({_LITERAL_WORDS}) AS word FROM post_rows) GROUP BY word"""
+
+MESSAGE_LENGTH_HISTOGRAM_LITERAL_SQL = f"""
+SELECT CAST(coalesce(list_sum(list_transform({_LITERAL_WORDS}, lambda w: length(w) + 1)), 0) AS BIGINT) AS length,
+       count(*)::BIGINT AS n
+FROM post_rows GROUP BY ALL"""

@@ -65,4 +65,7 @@ ORACLE_SQL: dict[str, str] = {
     "topics_per_creator": topics.TOPICS_PER_CREATOR_SQL,
     "title_word_frequency": topics.TITLE_WORD_FREQUENCY_SQL,
     "thread_study_from_files": message_files.THREAD_STUDY_FROM_FILES_SQL,
+    "posts_per_hour_of_week_literal": message_stats.POSTS_PER_HOUR_OF_WEEK_LITERAL_SQL,
+    "word_frequency_literal": message_stats.WORD_FREQUENCY_LITERAL_SQL,
+    "message_length_histogram_literal": message_stats.MESSAGE_LENGTH_HISTOGRAM_LITERAL_SQL,
 }
