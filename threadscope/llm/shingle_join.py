@@ -126,8 +126,9 @@ def candidate_edges(classes: DataFrame, threshold: float, trees: int, depth: int
                     node_block: int) -> DataFrame:
     """``node, low``: classes joined with the smallest one of their group in some tree node."""
     size = prefix_depth(threshold, trees, depth, recall)
-    held = classes.select("node", F.explode(F.sequence(F.lit(0), F.lit(trees - 1))).alias("tree"), "signature")
-    held = held.withColumn("prefix", F.expr(f"substring(signature, tree * {depth} + 1, {size})"))
+    prefixes = F.explode(F.transform(F.sequence(F.lit(0), F.lit(trees - 1)), lambda t: F.struct(
+        t.alias("tree"), F.substr(F.col("signature"), t * depth + 1, F.lit(size)).alias("prefix"))))
+    held = classes.select("node", prefixes.alias("at")).select("node", "at.tree", "at.prefix")
     # trees often hold the same classes in a node; one node of each such set is enough
     shared = (held.groupBy("tree", "prefix").agg(F.count(F.lit(1)).alias("n"), F.min("node").alias("first"),
                                                  F.bit_xor(F.xxhash64("node")).alias("members")).where("n > 1")
@@ -135,7 +136,8 @@ def candidate_edges(classes: DataFrame, threshold: float, trees: int, depth: int
               .select("at.tree", "at.prefix", F.ceil(F.col("n") / node_block).alias("blocks")))
     block = F.pmod(F.xxhash64("node"), "blocks")
     other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
-    met = (held.join(shared, ["tree", "prefix"]).withColumn("own", block).withColumn("other", other)
+    # signatures only travel to the nodes that are compared
+    met = (held.join(shared, ["tree", "prefix"]).join(classes.select("node", "signature"), "node").withColumn("own", block).withColumn("other", other)
            .groupBy("tree", "prefix", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
            .agg(F.sort_array(F.collect_list(F.struct("node", "signature"))).alias("m"))
            .select(F.col("m.node").alias("nodes"), F.col("m.signature").alias("signatures")))
