@@ -72,7 +72,7 @@ def count_after_first(html, mark: str = FIRST_PAGE_COUNT_MARK) -> Column:
     """Integer right after the first occurrence of ``mark`` (``Page 1 of N``); null if none."""
     html = _col(html)
     pos = F.instr(html, mark)
-    tail = F.substr(html, pos + F.lit(len(mark)), F.lit(24))
+    tail = F.substr(html, pos + F.lit(len(mark)), F.length(html))
     return F.when(pos > 0, F.regexp_extract(tail, r"^(\d+)", 1).try_cast("int"))
 
 

@@ -1,6 +1,6 @@
 """Cheap large-scale statistics: distinct users, top words and length quantiles.
 
-Distinct counts use HyperLogLog++ sketches and quantiles Greenwald-Khanna summaries, both
+Distinct counts use HyperLogLog sketches and quantiles Greenwald-Khanna summaries, both
 merged map-side, so a board holding a tenth of all posts costs one small sketch per
 partition. Top words are counted exactly with a partial aggregation and cut with a
 per-partition top-k, which is no dearer than a sketch and has no error.
@@ -13,27 +13,19 @@ from pyspark.sql import functions as F
 
 from threadscope.functions.text import message_words
 
-DISTINCT_RSD = 0.01
-EXACT_BELOW = 1000
+SKETCH_BITS = 14
 QUANTILE_ACCURACY = 10_000
 
 
-def approx_distinct_authors_per_board(posts: DataFrame, rsd: float = DISTINCT_RSD,
-                                      exact_below: int = EXACT_BELOW) -> DataFrame:
-    """Distinct authors per board: a HyperLogLog++ estimate, replaced by the exact count for
-    boards whose estimate is under ``exact_below``.
+def approx_distinct_authors_per_board(posts: DataFrame, sketch_bits: int = SKETCH_BITS) -> DataFrame:
+    """Distinct authors per board from one HyperLogLog sketch each.
 
-    The sketch is accurate to about ``rsd`` for large boards but can be off by a few authors
-    on small ones; the exact pass reads only the small boards' rows and aggregates distinct
-    (board, author) pairs map-side, so its cost is bounded by what is small.
+    A sketch starts as a plain set of hashes, so small boards come out exact; with
+    ``2 ** sketch_bits`` registers the standard error of large ones is under one percent.
     """
-    keys = ["platform", "board"]
-    est = posts.groupBy(*keys).agg(F.approx_count_distinct("author", rsd).alias("_est"))
-    small = est.where(F.col("_est") < exact_below).select(*keys)
-    exact = (posts.join(small, keys, "left_semi").groupBy(*keys)
-             .agg(F.countDistinct("author").alias("_exact")))
-    return (est.join(exact, keys, "left")
-            .select(*keys, F.coalesce(F.col("_exact"), F.col("_est")).cast("double").alias("n_authors_est")))
+    sketch = F.hll_sketch_agg("author", F.lit(sketch_bits))
+    return posts.groupBy("platform", "board").agg(
+        F.coalesce(F.hll_sketch_estimate(sketch), F.lit(0)).cast("double").alias("n_authors_est"))
 
 
 def approx_top_words(posts: DataFrame, k: int = 100) -> DataFrame:

@@ -32,10 +32,12 @@ CANONICAL_COLUMNS = ["topic_id", "post_idx", "task_id", "platform", "board", "ti
                      "post_no", "posted_at", "body"]
 
 
-def latest_task_outputs(posts: DataFrame) -> DataFrame:
-    """Rows of each task's latest output: a rerun replaces everything the task wrote before."""
+def latest_task_outputs(posts: DataFrame, rows: DataFrame | None = None) -> DataFrame:
+    """Rows of each task's latest output: a rerun replaces everything the task wrote before.
+
+    ``rows`` can be a part of ``posts``; what is latest is always told from all of them."""
     latest = posts.groupBy("platform", "task_id").agg(F.max("written_at").alias("written_at"))
-    return posts.join(latest, ["platform", "task_id", "written_at"], "left_semi")
+    return (posts if rows is None else rows).join(latest, ["platform", "task_id", "written_at"], "left_semi")
 
 
 def post_order():
@@ -46,9 +48,20 @@ def post_order():
             F.col("board").asc_nulls_last(), F.col("platform").asc_nulls_last()]
 
 
-def canonical_posts(posts: DataFrame) -> DataFrame:
-    """All raw columns plus ``posted_at`` and ``post_idx``, one copy of each topic's posts."""
-    kept = latest_task_outputs(posts.select(*POST_COLUMNS)).dropDuplicates()
+def topics_reaching(posts: DataFrame, post_no: int) -> DataFrame:
+    """Rows of the topics in which some row has the number ``post_no``."""
+    reached = posts.where(F.col("post_no") == post_no).select(F.col("topic_id").alias("_reached")).distinct()
+    return posts.join(reached, F.col("topic_id").eqNullSafe(F.col("_reached")), "left_semi")
+
+
+def canonical_posts(posts: DataFrame, reaching: int | None = None) -> DataFrame:
+    """All raw columns plus ``posted_at`` and ``post_idx``, one copy of each topic's posts.
+
+    With ``reaching``, only topics that may hold a post of that number; they are chosen before
+    any row is moved with its body."""
+    posts = posts.select(*POST_COLUMNS)
+    rows = None if reaching is None else topics_reaching(posts, reaching)
+    kept = latest_task_outputs(posts, rows).dropDuplicates()
     by_topic = Window.partitionBy("topic_id")
     owned = (kept.withColumn("_owner", F.min("task_id").over(by_topic))
              .where(F.col("task_id") == F.col("_owner")).drop("_owner"))

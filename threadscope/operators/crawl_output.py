@@ -15,15 +15,18 @@ from pyspark.errors import AnalysisException
 from threadscope.operators import extract
 from threadscope.operators.canonical import POST_COLUMNS, latest_task_outputs
 from threadscope.session import cut_lineage
-from threadscope.sources.text import write_table_by_partition
+from threadscope.sources.tables import is_missing
+from threadscope.sources.text import read_partitioned, write_table_by_partition
 
 TASK_KEYS = ["platform", "task_id"]
 
 
 def _read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
     try:
-        return spark.read.parquet(path)
-    except AnalysisException:
+        return read_partitioned(spark, path)
+    except AnalysisException as error:
+        if not is_missing(error):
+            raise
         return None
 
 
@@ -65,10 +68,14 @@ def upsert_task_outputs(spark: SparkSession, outputs: DataFrame, path: str) -> N
 
 def read_messages(spark: SparkSession, path: str) -> DataFrame:
     """The message table kept by :func:`upsert_task_outputs`, in the crawl's column order."""
-    return spark.read.parquet(f"{path}/messages").select(*POST_COLUMNS)
+    return read_partitioned(spark, f"{path}/messages").select(*POST_COLUMNS)
 
 
-def crawl_snapshot_messages(pages: DataFrame, link_limit: int = extract.DEFAULT_LINK_LIMIT) -> DataFrame:
+#: More topic links than any page can hold.
+ALL_LINKS = (1 << 31) - 1
+
+
+def crawl_snapshot_messages(pages: DataFrame, link_limit: int = ALL_LINKS) -> DataFrame:
     """Message rows of a whole crawl over stored pages.
 
     Board pages give each task its topic links; a task's topics are those linked from its

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from threadscope.operators.components import connected_components
 from threadscope.session import cut_lineage
 
 DAMPING = 0.85
@@ -72,30 +73,18 @@ def author_topics(canon: DataFrame) -> DataFrame:
     return canon.where(F.col("author").isNotNull()).select("author", "topic_id").distinct()
 
 
-def author_communities(canon: DataFrame, max_iter: int = 200) -> DataFrame:
-    """Connected components of the author-topic graph, labelled by their smallest author.
+def author_communities(canon: DataFrame) -> DataFrame:
+    """Connected components of users who post in common topics, labelled by their smallest author.
 
-    Min-label propagation over the bipartite graph: a topic takes the smallest label of its
-    authors, an author the smallest label of its topics, until no label changes. Every round
-    aggregates by key (topic, then author), with map-side partial minimums.
+    Each author is linked to the smallest author of every topic they post in, which joins the
+    same users as linking all pairs would.
     """
     at = cut_lineage(author_topics(canon))
-    labels = cut_lineage(at.select("author").distinct().select("author", F.col("author").alias("label")))
-    for _ in range(max_iter):
-        topic_label = (at.join(labels, "author").groupBy("topic_id")
-                       .agg(F.min("label").alias("tl")))
-        new = (at.join(topic_label, "topic_id").groupBy("author").agg(F.min("tl").alias("nl"))
-               .join(labels, "author")
-               .select("author", F.least("label", "nl").alias("label"),
-                       (F.col("nl") < F.col("label")).alias("changed")))
-        new = cut_lineage(new)
-        changed = new.where("changed").count()
-        labels = new.drop("changed")
-        if changed == 0:
-            break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
-    return (labels.join(sizes, "label")
-            .select("author", F.col("label").alias("component"), "component_size"))
+    first = at.groupBy("topic_id").agg(F.min("author").alias("first_author"))
+    edges = at.join(first, "topic_id").select("author", "first_author")
+    labels = connected_components(edges, "author", "first_author")
+    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
+    return labels.join(sizes, "component").select(F.col("node").alias("author"), "component", "component_size")
 
 
 def co_posting_author_pairs(canon: DataFrame, min_topics: int = 2) -> DataFrame:

@@ -71,7 +71,7 @@ def near_duplicate_posts(canon: DataFrame, threshold: float = THRESHOLD, bands:
     posts = (canon.select("topic_id", "post_idx", shingle_words(F.col("body")).alias("w"))
              .where(F.size("w") >= MIN_WORDS)
              .select("topic_id", "post_idx", shingles(F.col("w")).alias("sh"))
-             .withColumn("text_id", F.xxhash64(F.array_join("sh", "\n"))))
+             .withColumn("text_id", F.sha2(F.array_join("sh", "\n"), 256)))
     posts = cut_lineage(posts)
     members = posts.select("text_id", "topic_id", "post_idx")
     reps = cut_lineage(posts.groupBy("text_id").agg(F.first("sh").alias("sh")))

@@ -81,10 +81,11 @@ def _index_scaffold(spark: SparkSession, size: int) -> DataFrame:
 
 
 def _curve(spark: SparkSession, per_idx: DataFrame, n_threads_col: str, size: int) -> DataFrame:
-    """Joins per-index sums to the 0..size-1 index and divides by N (bounded: size rows)."""
+    """Joins per-index sums to the 0..size-1 index and divides by N (bounded: size rows).
+    Without a full thread every value is null."""
     n = F.max(F.col(n_threads_col)).over(Window.partitionBy())
     curve = _index_scaffold(spark, size).join(per_idx, "idx", "left")
-    return curve.select("idx", (F.coalesce(F.col("total"), F.lit(0.0)) / n).alias("value"))
+    return curve.select("idx", F.try_divide(F.coalesce(F.col("total"), F.lit(0.0)), n).alias("value"))
 
 
 def thread_pace_curve(threads: DataFrame, size: int = FULL_SIZE) -> DataFrame:

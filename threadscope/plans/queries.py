@@ -110,8 +110,16 @@ def lexicon_rate_per_board(spark, base_dir):
 
 # ---- canonical messages ---------------------------------------------------------------------
 
-def dedupe_posts(spark, base_dir):
-    return canonical.dedupe_posts(_posts(spark, base_dir))
+def dedupe_posts(spark, base_dir, out_path: str | None = None):
+    """Writes the canonical message table, replacing an earlier one, and returns it as stored."""
+    out_path = out_path or output_dir(spark, "canonical_messages", base_dir)
+    canonical.dedupe_posts(_posts(spark, base_dir)).write.mode("overwrite").parquet(out_path)
+    return spark.read.parquet(out_path)
+
+
+def _long_topics(spark, base_dir, size: int = threads.FULL_SIZE):
+    """Canonical posts of the topics that may be full threads."""
+    return canonical.canonical_posts(_posts(spark, base_dir), reaching=size)
 
 
 def summarize_topics(spark, base_dir):
@@ -121,23 +129,23 @@ def summarize_topics(spark, base_dir):
 # ---- full-thread study and topic profiles --------------------------------------------------
 
 def full_threads(spark, base_dir):
-    return threads.full_threads(_canon(spark, base_dir))
+    return threads.full_threads(_long_topics(spark, base_dir))
 
 
 def thread_pace_curve(spark, base_dir):
-    return threads.thread_pace_curve(threads.full_thread_rows(_canon(spark, base_dir)))
+    return threads.thread_pace_curve(threads.full_thread_rows(_long_topics(spark, base_dir)))
 
 
 def contributor_rank_curve(spark, base_dir):
-    return threads.contributor_rank_curve(threads.full_thread_rows(_canon(spark, base_dir)))
+    return threads.contributor_rank_curve(threads.full_thread_rows(_long_topics(spark, base_dir)))
 
 
 def creator_posts_per_thread(spark, base_dir):
-    return threads.creator_posts_per_thread(threads.full_thread_rows(_canon(spark, base_dir)))
+    return threads.creator_posts_per_thread(threads.full_thread_rows(_long_topics(spark, base_dir)))
 
 
 def full_threads_per_board(spark, base_dir):
-    return threads.full_threads_per_board(threads.full_thread_rows(_canon(spark, base_dir)))
+    return threads.full_threads_per_board(threads.full_thread_rows(_long_topics(spark, base_dir)))
 
 
 def thread_lifetime_per_topic(spark, base_dir):
@@ -197,39 +205,42 @@ def _events(spark, base_dir):
 
 def build_board_list(spark, base_dir, out_path: str | None = None):
     """Writes each platform's numbered board list as ``board_id link platform`` lines and
-    returns the list as read back from the written files."""
-    out_path = out_path or output_dir(spark, "board_list")
+    returns the list."""
+    out_path = out_path or output_dir(spark, "board_list", base_dir)
     boards = frontier.board_list(_pages(spark, base_dir))
+    boards = cut_lineage(boards)
     text.write_work_list(boards, out_path, ["board_id", "link", "platform"])
-    return text.read_work_list(spark, out_path, "boards").select("platform", "board_id", "link")
+    return boards.select("platform", "board_id", "link")
 
 
 def plan_board_tasks(spark, base_dir, out_path: str | None = None):
     """Writes one ``task_id url platform`` line per board page and returns the task rows."""
-    out_path = out_path or output_dir(spark, "task_list")
+    out_path = out_path or output_dir(spark, "task_list", base_dir)
     pages = _pages(spark, base_dir)
     tasks = frontier.plan_board_tasks(frontier.board_list(pages), frontier.probe_page_counts(pages))
+    tasks = cut_lineage(tasks)
     text.write_work_list(tasks, out_path, ["task_id", "url", "platform"])
-    return (text.read_work_list(spark, out_path, "tasks")
-            .select("platform", "task_id", "url", "page"))
+    return tasks.select("platform", "task_id", "url", "page")
 
 
 def shard_crawl_tasks(spark, base_dir, n_shards: int = frontier.DEFAULT_SHARDS,
                       out_path: str | None = None):
     """Writes each shard's distinct task lines as its own file set (one unit of work per
     shard folder) and returns ``task_id, url, platform, shard``."""
-    out_path = out_path or output_dir(spark, "task_shards")
+    out_path = out_path or output_dir(spark, "task_shards", base_dir)
     sharded = frontier.shard_tasks(_tasks(spark, base_dir), n_shards)
+    sharded = cut_lineage(sharded)
     text.write_shards(sharded, out_path, ["task_id", "url", "platform"], "shard", n_shards)
-    return text.read_shards(spark, out_path, "shard")
+    return sharded.select("task_id", "url", "platform", "shard")
 
 
 def resume_pending_tasks(spark, base_dir, out_path: str | None = None):
     """Writes the tasks without a finish event as the next task list and returns them."""
-    out_path = out_path or output_dir(spark, "pending_tasks")
+    out_path = out_path or output_dir(spark, "pending_tasks", base_dir)
     pending = frontier.pending_tasks(_tasks(spark, base_dir), _events(spark, base_dir))
+    pending = cut_lineage(pending)
     text.write_work_list(pending, out_path, ["task_id", "url", "platform"])
-    return text.read_work_list(spark, out_path, "tasks").select("task_id", "url", "platform")
+    return pending.select("task_id", "url", "platform")
 
 
 def stalled_tasks(spark, base_dir):
@@ -297,10 +308,10 @@ def assemble_messages(spark, base_dir):
 def crawl_topic_listing(spark, base_dir, out_path: str | None = None):
     """Writes the short-form topic rows partitioned by task (a rerun of a task replaces its
     rows) and returns them as read back."""
-    out_path = out_path or output_dir(spark, "topic_listing")
+    out_path = out_path or output_dir(spark, "topic_listing", base_dir)
     listing = extract.crawl_topic_listing(_pages(spark, base_dir))
     text.write_table_by_partition(listing, out_path, ["platform", "task_id"])
-    return (spark.read.parquet(out_path)
+    return (text.read_partitioned(spark, out_path)
             .select("platform", "task_id", "url", "pos", "board", "topic_id", "title", "creator",
                     "n_posts"))
 
@@ -320,7 +331,7 @@ def _topic_rows(spark, base_dir):
 def import_message_lines(spark, base_dir, out_path: str | None = None):
     """Writes the typed message table and the quarantined lines (``messages/`` and
     ``rejected/`` below the output folder) and returns the typed messages."""
-    out_path = out_path or output_dir(spark, "imported_messages")
+    out_path = out_path or output_dir(spark, "imported_messages", base_dir)
     messages, rejected = message_files.import_message_lines(_lines(spark, base_dir))
     messages.write.mode("overwrite").parquet(f"{out_path}/messages")
     rejected.write.mode("overwrite").parquet(f"{out_path}/rejected")
@@ -329,7 +340,7 @@ def import_message_lines(spark, base_dir, out_path: str | None = None):
 
 def import_topic_rows(spark, base_dir, out_path: str | None = None):
     """Writes the typed topic table and returns it as read back."""
-    out_path = out_path or output_dir(spark, "topics")
+    out_path = out_path or output_dir(spark, "topics", base_dir)
     topics_df = topics.import_topic_rows(_topic_rows(spark, base_dir))
     topics_df.write.mode("overwrite").parquet(out_path)
     return spark.read.parquet(out_path)
@@ -338,7 +349,7 @@ def import_topic_rows(spark, base_dir, out_path: str | None = None):
 def compact_message_files(spark, base_dir, n_files: int = 8, out_path: str | None = None):
     """Writes the lines as ``n_files`` text files (file ``k`` holds ``file_no = k``), sorted by
     line within each, and returns ``file_no, line``."""
-    out_path = out_path or output_dir(spark, "compacted")
+    out_path = out_path or output_dir(spark, "compacted", base_dir)
     compacted = cut_lineage(message_files.compact_lines(_lines(spark, base_dir), n_files))
     compacted.select(F.col("line").alias("value")).write.mode("overwrite").text(out_path)
     return compacted
@@ -347,7 +358,7 @@ def compact_message_files(spark, base_dir, n_files: int = 8, out_path: str | Non
 def export_message_text(spark, base_dir, out_path: str | None = None):
     """Writes one text file set per (platform, task_id) folder; a rerun replaces only the
     folders of the tasks it exports. Returns ``platform, task_id, line``."""
-    out_path = out_path or output_dir(spark, "message_text")
+    out_path = out_path or output_dir(spark, "message_text", base_dir)
     lines = cut_lineage(message_files.message_text_lines(_posts(spark, base_dir)))
     text.write_lines_by_partition(lines, out_path, ["platform", "task_id"])
     return lines
@@ -355,14 +366,14 @@ def export_message_text(spark, base_dir, out_path: str | None = None):
 
 def upsert_crawl_output(spark, base_dir, out_path: str | None = None):
     """Applies the crawl output to a message table kept by task and returns the table."""
-    out_path = out_path or output_dir(spark, "crawl_output")
+    out_path = out_path or output_dir(spark, "crawl_output", base_dir)
     crawl_output.upsert_task_outputs(spark, _posts(spark, base_dir), out_path)
     return crawl_output.read_messages(spark, out_path)
 
 
 def lexicon_report(spark, base_dir, out_path: str | None = None):
     """Writes ``SINGLE word n`` lines and returns ``word, n``."""
-    out_path = out_path or output_dir(spark, "lexicon_report")
+    out_path = out_path or output_dir(spark, "lexicon_report", base_dir)
     counts = cut_lineage(lexicon.lexicon_word_counts(_posts(spark, base_dir)))
     text.write_tagged_report(counts.select(F.lit("SINGLE").alias("tag"), "word", "n"), out_path,
                              ["tag", "word", "n"])
@@ -371,7 +382,7 @@ def lexicon_report(spark, base_dir, out_path: str | None = None):
 
 def topic_report(spark, base_dir, out_path: str | None = None):
     """Writes ``TAG key n`` lines and returns ``tag, key, n``."""
-    out_path = out_path or output_dir(spark, "topic_report")
+    out_path = out_path or output_dir(spark, "topic_report", base_dir)
     report = cut_lineage(topics.topic_report(topics.import_topic_rows(_topic_rows(spark, base_dir))))
     text.write_tagged_report(report, out_path, ["tag", "key", "n"])
     return report
@@ -379,9 +390,9 @@ def topic_report(spark, base_dir, out_path: str | None = None):
 
 def message_report(spark, base_dir, out_path: str | None = None):
     """Writes ``TAG key1 [key2] n`` lines sorted by key within each file; returns the rows."""
-    out_path = out_path or output_dir(spark, "message_report")
+    out_path = out_path or output_dir(spark, "message_report", base_dir)
     report = cut_lineage(message_stats.message_report(_posts(spark, base_dir)))
-    text.write_tagged_report(report, out_path, ["tag", "key1", "key2", "n"])
+    text.write_tagged_report(report, out_path, ["tag", "key1", "key2", "n"], used_by={"key2": ["DATE"]})
     return report
 
 
@@ -409,8 +420,8 @@ def full_thread_study(spark, base_dir, size: int = threads.FULL_SIZE, out_path:
     contributor-rank curves are written as ``idx value`` lines (``pace/``,
     ``contributors/``) beside the creator-posts figure and full threads per board.
     Returns ``curve, idx, value``."""
-    out_path = out_path or output_dir(spark, "full_thread_study")
-    full = cut_lineage(threads.full_thread_rows(_canon(spark, base_dir), size))
+    out_path = out_path or output_dir(spark, "full_thread_study", base_dir)
+    full = cut_lineage(threads.full_thread_rows(_long_topics(spark, base_dir, size), size).drop("body"))
     pace = threads.thread_pace_curve(full, size)
     ranks = threads.contributor_rank_curve(full, size)
     curves = cut_lineage(pace.select(F.lit("pace").alias("curve"), "idx", "value")
@@ -426,7 +437,7 @@ def full_thread_study(spark, base_dir, size: int = threads.FULL_SIZE, out_path:
 def crawl_forum_snapshot(spark, base_dir, out_path: str | None = None):
     """The whole crawl over stored pages: messages and topics written per task; returns the
     messages."""
-    out_path = out_path or output_dir(spark, "crawl_snapshot")
+    out_path = out_path or output_dir(spark, "crawl_snapshot", base_dir)
     return crawl_output.crawl_forum_snapshot(spark, _pages(spark, base_dir), out_path)
 
 
@@ -496,7 +507,7 @@ def plan_catalog_pages(spark, base_dir):
 
 
 def full_threads_per_board_literal(spark, base_dir):
-    return threads.full_threads_per_board(threads.full_thread_rows(_canon(spark, base_dir)), literal=True)
+    return threads.full_threads_per_board(threads.full_thread_rows(_long_topics(spark, base_dir)), literal=True)
 
 
 def thread_study_from_files(spark, base_dir, size: int = threads.FULL_SIZE):

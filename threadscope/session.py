@@ -8,8 +8,8 @@ Only a local-mode session without a checkpoint folder gets a fresh private one.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -63,10 +63,11 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
-def output_dir(spark: SparkSession, job: str) -> str:
-    """A new folder for one run of ``job``, below the configured output root."""
+def output_dir(spark: SparkSession, job: str, source: str = "") -> str:
+    """The folder of ``job``'s results over the tables in ``source``, below the configured
+    output root. It stays the same from run to run, so a rerun replaces what it should."""
     root = spark.conf.get(OUTPUT_DIR_CONF, None) or f"{checkpoint_dir(spark)}/outputs"
-    return f"{root.rstrip('/')}/{job}/run-{uuid.uuid4().hex[:12]}"
+    return f"{root.rstrip('/')}/{job}/{hashlib.sha256(source.encode()).hexdigest()[:12]}"
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 CRAWL_TABLES = ("post_rows", "topic_rows", "message_lines", "crawl_tasks", "task_events",
@@ -15,3 +16,8 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 
 def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
+
+
+def is_missing(error: AnalysisException) -> bool:
+    """Whether reading failed because no table has been written yet."""
+    return error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")

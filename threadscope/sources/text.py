@@ -28,17 +28,22 @@ def write_work_list(df: DataFrame, path: str, columns: Sequence[str], mode: str
 
 
 def write_tagged_report(df: DataFrame, path: str, columns: Sequence[str],
-                        sort_keys: Sequence[str] | None = None, n_files: int | None = None) -> None:
+                        sort_keys: Sequence[str] | None = None, n_files: int | None = None,
+                        used_by: dict[str, Sequence[str]] | None = None) -> None:
     """Writes tab-separated report lines, hash-partitioned and sorted by key within each file.
 
-    Null fields are skipped by ``concat_ws``, so an unused second key leaves no empty field.
+    A null field is written as an empty one. ``used_by`` names, for a column that only some
+    tags use, those tags; lines of other tags leave the field out.
     """
     keys = list(sort_keys or columns[:-1])
     out = df
     if n_files:
         out = out.repartition(n_files, *keys)
     out = out.sortWithinPartitions(*keys)
-    line = F.concat_ws("\t", *[F.col(c).cast("string") for c in columns]).alias("value")
+    fields = {c: F.coalesce(F.col(c).cast("string"), F.lit("")) for c in columns}
+    for column, tags in (used_by or {}).items():
+        fields[column] = F.when(F.col("tag").isin(*tags), fields[column])  # concat_ws skips nulls
+    line = F.concat_ws("\t", *fields.values()).alias("value")
     out.select(line).write.mode("overwrite").text(path)
 
 
@@ -74,6 +79,17 @@ def write_table_by_partition(df: DataFrame, path: str, partition_cols: Sequence[
             spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
 
 
+def read_partitioned(spark, path: str) -> DataFrame:
+    """A table kept in folders per partition value, with those values read as the text they are."""
+    setting = "spark.sql.sources.partitionColumnTypeInference.enabled"
+    previous = spark.conf.get(setting)
+    spark.conf.set(setting, "false")
+    try:
+        return spark.read.parquet(path)
+    finally:
+        spark.conf.set(setting, previous)
+
+
 def read_work_list(spark, path: str, kind: str) -> DataFrame:
     """Reads a board list (``board_id link platform``) or task list (``task_id url platform``).
 

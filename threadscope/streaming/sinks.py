@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadscope.session import cut_lineage
+from threadscope.sources.tables import is_missing
 
 BUCKET_COL = "_bucket"
 DEFAULT_BUCKETS = 64
@@ -39,7 +40,9 @@ def upsert_batch(batch: DataFrame, path: str, keys: Sequence[str],
                 .join(incoming.select(*keys), list(keys), "left_anti")
                 .select(*incoming.columns))
         merged = kept.unionByName(incoming)
-    except AnalysisException:
+    except AnalysisException as error:
+        if not is_missing(error):
+            raise
         merged = incoming
     staged = cut_lineage(merged)
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode", None)
@@ -66,7 +69,7 @@ def read_upserted(spark, path: str, schema: str | None = None) -> DataFrame:
     """The upserted table; an empty one of ``schema`` when no batch has written rows yet."""
     try:
         return spark.read.parquet(path).drop(BUCKET_COL)
-    except AnalysisException:
-        if schema is None:
+    except AnalysisException as error:
+        if schema is None or not is_missing(error):
             raise
         return spark.createDataFrame([], schema)

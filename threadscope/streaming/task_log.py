@@ -11,12 +11,9 @@ from __future__ import annotations
 
 import datetime
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from threadscope.streaming.sinks import upsert_sink
 
@@ -100,88 +97,32 @@ def run_task_completions(events: DataFrame, table_path: str, checkpoint: str,
                   checkpoint, "update", trigger)
 
 
-ALERT_SCHEMA = T.StructType([
-    T.StructField("platform", T.StringType()), T.StructField("task_id", T.StringType()),
-    T.StructField("attempt", T.IntegerType()), T.StructField("host", T.StringType()),
-    T.StructField("started_at", T.TimestampNTZType()), T.StructField("state", T.StringType()),
-    T.StructField("seen", T.LongType()),
-])
-_STATE_SCHEMA = "starts string, ends string, seen long"
-
-
-def _encode(times: list) -> str:
-    return ",".join(str(int(t)) for t in times)
-
-
-def _decode(text: str) -> list[int]:
-    return [int(t) for t in text.split(",") if t]
-
-
-def _stall_fn(timeout_us: int):
-    def evaluate(key, batches, state: GroupState):
-        platform, task_id, attempt = key
-        if state.exists:
-            starts_s, ends_s, seen = state.get
-            starts = dict((int(s.split("|")[0]), s.split("|", 1)[1]) for s in starts_s.split(";") if s)
-            ends = _decode(ends_s)
-        else:
-            starts, ends, seen = {}, [], 0
-        if not state.hasTimedOut:
-            for pdf in batches:
-                for event, logged, host in zip(pdf["event"], pdf["logged_us"], pdf["host"]):
-                    seen += 1
-                    if event == "start":
-                        starts.setdefault(int(logged), host)
-                    elif event in ("finish", "fail"):
-                        ends.append(int(logged))
-        watermark = state.getCurrentWatermarkMs() * 1000
-        rows = []
-        for start, host in starts.items():
-            resolved = any(start <= e <= start + timeout_us for e in ends)
-            status = ("resolved" if resolved else
-                      "alert" if watermark > start + timeout_us else "pending")
-            rows.append((platform, task_id, attempt, host,
-                         datetime.datetime(1970, 1, 1) + datetime.timedelta(microseconds=start),
-                         status, seen))
-        if state.hasTimedOut:
-            state.remove()
-        else:
-            latest = max(list(starts) + ends) if (starts or ends) else 0
-            state.update((";".join(f"{s}|{h}" for s, h in starts.items()), _encode(ends), seen))
-            expiry_ms = int((latest + timeout_us) / 1000) + 1
-            state.setTimeoutTimestamp(max(expiry_ms, state.getCurrentWatermarkMs() + 1))
-        if rows:
-            yield pd.DataFrame(rows, columns=[f.name for f in ALERT_SCHEMA.fields])
-    return evaluate
-
-
-def stalled_attempts(events: DataFrame, timeout: datetime.timedelta = datetime.timedelta(hours=2),
-                     lateness: str = LATENESS) -> DataFrame:
-    """Per start of an attempt: ``resolved`` when a finish or fail of the same attempt is
-    logged within ``timeout`` after it, ``alert`` once event time has passed the timeout
-    without one, else ``pending``.
-
-    State is kept per attempt (a handful of events) and dropped when the watermark passes
-    the attempt's last event plus the timeout; an end arriving late still resolves a start
-    while its state is held.
+ALERT_SCHEMA = ("platform string, task_id string, attempt int, "
+                "starts array<struct<started_at: timestamp_ntz, host: string>>, ends array<timestamp_ntz>")
+
+
+def attempt_logs(events: DataFrame) -> DataFrame:
+    """Per attempt of a task, when it was started and when it finished or failed.
+
+    An attempt has a handful of events, and repeated deliveries collapse in the sets. No
+    watermark drops anything: an end counts whenever it arrives.
     """
-    timeout_us = int(timeout.total_seconds() * 1_000_000)
-    slim = (event_time(events, "logged_at", lateness)
-            .dropDuplicatesWithinWatermark(["event_id"])
-            .select("platform", "task_id", "attempt", "event", "host", "_logged_at_ts",
-                    F.unix_micros("_logged_at_ts").alias("logged_us")))
-    return slim.groupBy("platform", "task_id", "attempt").applyInPandasWithState(
-        _stall_fn(timeout_us), ALERT_SCHEMA, _STATE_SCHEMA, "update", GroupStateTimeout.EventTimeTimeout)
+    start = F.when(F.col("event") == "start", F.struct(F.col("logged_at").cast("timestamp_ntz").alias("started_at"), "host"))
+    end = F.when(F.col("event").isin("finish", "fail"), F.col("logged_at").cast("timestamp_ntz"))
+    return events.groupBy("platform", "task_id", "attempt").agg(
+        F.collect_set(start).alias("starts"), F.collect_set(end).alias("ends"))
 
 
 def run_stalled_task_alerts(events: DataFrame, table_path: str, checkpoint: str,
                             trigger: dict | None = None) -> StreamingQuery:
-    keys = ["platform", "task_id", "attempt", "started_at"]
-    return _start(stalled_attempts(events), upsert_sink(table_path, keys),
+    return _start(attempt_logs(events), upsert_sink(table_path, ["platform", "task_id", "attempt"]),
                   checkpoint, "update", trigger)
 
 
-def alerts_of(table: DataFrame) -> DataFrame:
-    """Starts that alert over the stream so far: no end within the timeout was seen."""
-    return (table.where(F.col("state") != "resolved")
-            .select("platform", "task_id", "attempt", "host", "started_at"))
+def alerts_of(table: DataFrame, timeout: datetime.timedelta = datetime.timedelta(hours=2)) -> DataFrame:
+    """Starts that alert over the stream so far: no end of the attempt was logged within
+    ``timeout`` after them."""
+    limit = F.make_dt_interval(secs=F.lit(timeout.total_seconds()))
+    starts = table.select("platform", "task_id", "attempt", "ends", F.inline("starts"))
+    ended = F.exists("ends", lambda e: (e >= F.col("started_at")) & (e <= F.col("started_at") + limit))
+    return starts.where(~ended).select("platform", "task_id", "attempt", "host", "started_at")
