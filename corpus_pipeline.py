@@ -54,10 +54,10 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Applies all stages to the documents below ``sf_dir``."""
-    root = output_dir(spark, "corpus_pipeline")
+    root = output_dir(spark, "corpus_pipeline", sf_dir)
     docs = read_table(spark, sf_dir, "documents")
     for number, (name, stage) in enumerate(STAGES, 1):
         path = f"{root}/{number}-{name.replace(' ', '-')}"
-        stage(spark, docs, sf_dir).write.parquet(path)
+        stage(spark, docs, sf_dir).write.mode("overwrite").parquet(path)
         docs = spark.read.parquet(path)
     return docs

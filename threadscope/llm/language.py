@@ -99,7 +99,7 @@ class LanguageModel:
         return best, 1 / (1 + np.exp(-3 * votes[best][2]))
 
     def predict(self, texts) -> list[tuple[str, float]]:
-        weights = np.array([m[3] for m in self.machines]).reshape(len(self.machines), -1)
+        weights = np.array([m[3] for m in self.machines]).reshape(len(self.machines), DIMENSIONS)
         offsets = np.array([m[4] for m in self.machines])
         out = []
         for text in texts:
@@ -107,7 +107,7 @@ class LanguageModel:
             if not vector.any() or not self.languages:
                 out.append((UNKNOWN, 0.0))
                 continue
-            values = weights @ vector + offsets if len(self.machines) else offsets
+            values = weights @ vector + offsets
             margins = {m[:3]: v for m, v in zip(self.machines, values)}
             family, sure = self._settle(sorted(self.families), margins, "family")
             language, surer = self._settle(self.families[family], margins, "language")
