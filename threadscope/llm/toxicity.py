@@ -25,7 +25,7 @@ from threadscope.session import cut_lineage
 
 MAX_LABELLED = 60_000
 MAX_STEMS = 2_000
-STEM_CHARS = (4, 5)
+STEM_CHARS = (4, 6, 8)  # compounds share short stems with harmless words, so longer ones count too
 SECOND_PERSON = frozenset("you your yours yourself du dich dir dein deine ihr euch tu te toi ton ta tes vous votre "
                           "vos tú ti tus usted ustedes vosotros".split())
 WORD = re.compile(r"[^\W\d_]+")
@@ -62,9 +62,8 @@ def measures(text: str | None, lexicon: dict[str, float]) -> list[float]:
     text = text or ""
     words = WORD.findall(text.lower())
     n = max(len(words), 1)
-    short, long = STEM_CHARS
-    get = lexicon.get
-    hits = [(i, max(get(w[:short], 0.0), get(w[:long], 0.0))) for i, w in enumerate(words) if w[:short] in lexicon or w[:long] in lexicon]
+    weights = {w: max(lexicon.get(w[:size], 0.0) for size in STEM_CHARS) for w in set(words)}
+    hits = [(i, weights[w]) for i, w in enumerate(words) if weights[w]]
     near = sum(any(w in SECOND_PERSON for w in words[max(0, i - 5):i + 6]) for i, _ in hits)
     chars = max(len(text), 1)
     upper = sum(map(len, re.findall(r"[A-ZÀ-ÖØ-Þ]+", text)))

@@ -19,6 +19,7 @@ import re
 from functools import lru_cache
 
 import pandas as pd
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -100,8 +101,8 @@ def read_page(source: str) -> tuple[list, list[str]]:
 
 def generalise(nodes: list, texts: list[str]) -> list:
     """A page's tree as a wrapper: items ``[label, how often, inside]`` where a text's inside
-    is the text itself, or null for a slot."""
-    return fold([[n[0], "1", texts[n[1]][:200] if n[0] == "#" else generalise(n[1], texts)] for n in nodes])
+    is a digest of the whole text, or null for a slot."""
+    return fold([[n[0], "1", xxhash.xxh3_64_hexdigest(texts[n[1]]) if n[0] == "#" else generalise(n[1], texts)] for n in nodes])
 
 
 def fold(items: list) -> list:
