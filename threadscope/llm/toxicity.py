@@ -10,6 +10,8 @@ number of labelled rows; every text is then scored whole.
 from __future__ import annotations
 
 import re
+from collections import Counter
+from collections.abc import Iterator
 from functools import reduce
 from math import log
 
@@ -34,36 +36,60 @@ FEATURES = ("hits", "hit_share", "hit_weight", "peak_weight", "second_person_nea
             "log_words")
 
 
-def stems(word: str) -> tuple[str, ...]:
-    return tuple({word[:n] for n in STEM_CHARS})
+class WordWeights(dict):
+    """The weight of each word, that of its surest stem; remembered up to a bound."""
 
+    def __init__(self, lexicon: dict[str, float]):
+        super().__init__()
+        self.lexicon = lexicon
 
-def learn_lexicon(labelled: DataFrame, max_stems: int = MAX_STEMS) -> dict[str, float]:
-    """Stems with the log-odds of standing in a toxic text, the surest ``max_stems`` of them."""
-    def words(frames):
+    def __missing__(self, word: str) -> float:
+        if len(self) > 500_000:
+            self.clear()
+        self[word] = value = max(self.lexicon.get(word[:size], 0.0) for size in STEM_CHARS)
+        return value
+
+
+def count_stems(labelled: DataFrame) -> DataFrame:
+    """``half, stem, bad, good``: how many toxic and other texts of each half hold a stem.
+
+    Texts are counted per batch first, so that few rows travel.
+    """
+    def counted(frames):
         for frame in frames:
-            found = [sorted({s for w in WORD.findall((t or "").lower()) for s in stems(w)}) for t in frame["text"]]
-            yield pd.DataFrame({"toxic": frame["toxic"], "stem": found}).explode("stem").dropna()
+            held: dict = {}
+            for text, toxic, half in zip(frame["text"], frame["toxic"], frame["half"]):
+                words = set(WORD.findall((text or "").lower()))
+                held.setdefault((half, toxic), Counter()).update({w[:size] for size in STEM_CHARS for w in words})
+            for (half, toxic), stems in held.items():
+                n = np.fromiter(stems.values(), "int64", len(stems))
+                yield pd.DataFrame({"half": half, "stem": list(stems), "bad": n * toxic, "good": n * (1 - toxic)})
 
-    sizes = {r["toxic"]: r["n"] for r in labelled.groupBy("toxic").agg(F.count(F.lit(1)).alias("n")).collect()}
+    return (labelled.select("text", "toxic", "half").mapInPandas(counted, "half long, stem string, bad long, good long")
+            .groupBy("half", "stem").agg(F.sum("bad").alias("bad"), F.sum("good").alias("good")))
+
+
+def choose_stems(counts: DataFrame, sizes: dict[int, int], max_stems: int = MAX_STEMS) -> dict[str, float]:
+    """Stems with the log-odds of standing in a toxic text, the surest ``max_stems`` of them.
+
+    ``sizes`` tells how many texts of each label were counted.
+    """
     bad, good = sizes.get(1, 0), sizes.get(0, 0)
     if not bad or not good:
         return {}
-    counts = labelled.select("toxic", "text").mapInPandas(words, "toxic int, stem string").groupBy("stem").agg(
-        F.sum("toxic").alias("bad"), F.sum(1 - F.col("toxic")).alias("good"))
     odds = F.log((F.col("bad") + 0.5) / (bad + 1)) - F.log((F.col("good") + 0.5) / (good + 1))
-    sure = (F.col("bad") >= 3) & (odds > log(8))
-    top = counts.where(sure).withColumn("odds", odds).orderBy(F.desc(F.col("odds") * F.log1p("bad")), "stem").limit(max_stems)
+    whole = counts.groupBy("stem").agg(F.sum("bad").alias("bad"), F.sum("good").alias("good"))
+    top = (whole.where((F.col("bad") >= 3) & (odds > log(8))).withColumn("odds", odds)
+           .orderBy(F.desc(F.col("odds") * F.log1p("bad")), "stem").limit(max_stems))
     return {r["stem"]: r["odds"] for r in top.collect()}
 
 
-def measures(text: str | None, lexicon: dict[str, float]) -> list[float]:
+def measures(text: str | None, weights: WordWeights) -> list[float]:
     """The dense features of one whole text."""
     text = text or ""
     words = WORD.findall(text.lower())
     n = max(len(words), 1)
-    weights = {w: max(lexicon.get(w[:size], 0.0) for size in STEM_CHARS) for w in set(words)}
-    hits = [(i, weights[w]) for i, w in enumerate(words) if weights[w]]
+    hits = [(i, weight) for i, weight in enumerate(map(weights.__getitem__, words)) if weight]
     near = sum(any(w in SECOND_PERSON for w in words[max(0, i - 5):i + 6]) for i, _ in hits)
     chars = max(len(text), 1)
     upper = sum(map(len, re.findall(r"[A-ZÀ-ÖØ-Þ]+", text)))
@@ -75,8 +101,10 @@ def measures(text: str | None, lexicon: dict[str, float]) -> list[float]:
 
 def with_measures(docs: DataFrame, lexicon: dict[str, float]) -> DataFrame:
     @F.pandas_udf("array<double>")
-    def measured(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda t: measures(t, lexicon))
+    def measured(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        weights = WordWeights(lexicon)
+        for texts in batches:
+            yield texts.map(lambda t: measures(t, weights))
     return docs.withColumn("features", array_to_vector(measured("text")))
 
 
@@ -118,9 +146,12 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, usable: Column | None = N
             .withColumn("half", F.pmod(F.xxhash64("doc_id", F.lit(seed + 1)), F.lit(2)))
             .withColumn("held", F.pmod(F.xxhash64("doc_id", F.lit(seed + 2)), F.lit(4)) == 0))
     rows = cut_lineage(rows.select("text", "toxic", "half", "held"))
-    lexicon = learn_lexicon(rows)
+    sizes = {(r["half"], r["toxic"]): r["n"] for r in rows.groupBy("half", "toxic").agg(F.count(F.lit(1)).alias("n")).collect()}
+    counts = cut_lineage(count_stems(rows))
+    lexicon = choose_stems(counts, {t: sizes.get((0, t), 0) + sizes.get((1, t), 0) for t in (0, 1)})
     known = cut_lineage(reduce(DataFrame.union, [
-        with_measures(rows.where(F.col("half") == half), learn_lexicon(rows.where(F.col("half") != half)))
+        with_measures(rows.where(F.col("half") == half), choose_stems(
+            counts.where(F.col("half") != half), {t: sizes.get((1 - half, t), 0) for t in (0, 1)}))
         .select("features", F.col("toxic").cast("double").alias("label"), "held") for half in (0, 1)]))
     fit, held = known.where("NOT held"), known.where("held")
     sides = {r["label"]: r["n"] for r in fit.groupBy("label").agg(F.count(F.lit(1)).alias("n")).collect()}
