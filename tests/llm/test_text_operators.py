@@ -175,3 +175,23 @@ def test_toxicity_of_held_out_texts(spark, docs):
     odd = model.score(docs).toPandas()
     assert len(odd) == docs.count() and odd.toxicity.between(0, 1).all()
     assert toxicity.learn_toxicity(texts, labels.limit(0)).score(docs).where("toxicity = 0").count() == docs.count()
+
+
+def test_stem_counts_match_a_plain_count(spark):
+    texts = [("Rudeword, rudewords again", 1, 0), ("rudewording", 1, 1), ("kindly kindly", 0, 0), (None, 0, 1), ("", 1, 0), ("kind", 0, 0)]
+    rows = spark.createDataFrame(texts, "text string, toxic int, half long").repartition(3)
+    found = {(r["half"], r["stem"]): (r["bad"], r["good"]) for r in toxicity.count_stems(rows).collect()}
+    expected = {}
+    for text, toxic, half in texts:
+        for stem in {w[:n] for w in toxicity.WORD.findall((text or "").lower()) for n in toxicity.STEM_CHARS}:
+            bad, good = expected.get((half, stem), (0, 0))
+            expected[half, stem] = (bad + toxic, good + 1 - toxic)
+    assert found == expected
+
+
+def test_long_texts_that_differ_late_are_not_fixed(spark):
+    start = "Same opening words of every page on this host. " * 8
+    pages = spark.createDataFrame([(i, f"http://h.example/{i}", f"<div><h2>Site name</h2><p>{start}{end}</p></div>")
+                                   for i, end in enumerate(["one", "two", "three"])], "page_id long, url string, html string")
+    found = {r["page_id"]: r["text"] for r in wrappers.extract_main_text(pages).collect()}
+    assert found == {i: f"{start}{end}" for i, end in enumerate(["one", "two", "three"])}

@@ -62,6 +62,8 @@ def count_stems(labelled: DataFrame) -> DataFrame:
                 words = set(WORD.findall((text or "").lower()))
                 held.setdefault((half, toxic), Counter()).update({w[:size] for size in STEM_CHARS for w in words})
             for (half, toxic), stems in held.items():
+                if not stems:
+                    continue
                 n = np.fromiter(stems.values(), "int64", len(stems))
                 yield pd.DataFrame({"half": half, "stem": list(stems), "bad": n * toxic, "good": n * (1 - toxic)})
 
