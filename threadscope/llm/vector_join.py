@@ -23,7 +23,8 @@ from threadscope.session import cut_lineage
 
 THRESHOLD = 0.9
 MAX_PIVOTS = 512
-BLOCK = 2048
+BLOCK = 8192  # a vector is copied once for each block it meets, so large blocks travel less
+SLICE = 1024  # residents compared at a time within a block, which bounds memory
 SLACK = 1e-6
 
 
@@ -75,7 +76,10 @@ def join_blocks(placed: DataFrame, threshold: float, block: int = BLOCK) -> Data
         if a.empty or b.empty:
             return pd.DataFrame({"node": [], "links": [], "low": []})
         na, nb = a["node"].to_numpy(), b["node"].to_numpy()
-        linked = unit_rows(a["embedding"]) @ unit_rows(b["embedding"]).T >= threshold
+        linked = np.empty((len(a), len(b)), bool)
+        ua, ub = unit_rows(a["embedding"]), unit_rows(b["embedding"]).T
+        for at in range(0, len(a), SLICE):
+            linked[at:at + SLICE] = ua[at:at + SLICE] @ ub >= threshold
         linked &= na[:, None] != nb[None, :]
         rows, cols = linked_groups(linked)
         low = smallest_of_group(np.concatenate([rows, cols]), np.concatenate([na, nb]))
@@ -103,7 +107,7 @@ def link_vectors(vectors: DataFrame, threshold: float = THRESHOLD, max_pivots: i
               .agg(F.count(F.lit(1)).alias("n")).collect()}
     pivots = {}
     for size, n in counts.items():
-        wanted = min(max_pivots, math.ceil(math.sqrt(n) / 8))
+        wanted = min(max_pivots, math.ceil(n / BLOCK))  # cells of about one block
         chosen = (classes.where(F.size("embedding") == size).select("embedding", F.xxhash64("embedding").alias("h"))
                   .orderBy("h").limit(wanted).collect())
         pivots[size] = unit_rows([r["embedding"] for r in chosen])
