@@ -161,7 +161,10 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, usable: Column | None = N
         return ToxicityModel(lexicon, prior=float(max(sides, default=0.0)))
     trees = GBTClassifier(maxIter=12, maxDepth=3, stepSize=0.3, seed=seed, minInstancesPerNode=3).fit(fit)
     judged = trees.transform(held).select(vector_to_array("probability")[1].alias("raw_score"), "label")
-    if judged.select("label").distinct().count() < 2:
+    # most harmless texts share one score, which would meet in one task if not counted first
+    steps = cut_lineage(judged.groupBy("raw_score").agg(F.avg("label").alias("label"), F.count(F.lit(1)).cast("double").alias("n")))
+    span = steps.agg(F.min("label"), F.max("label")).first()
+    if span[0] is None or span[0] == span[1] and span[0] in (0.0, 1.0):
         return ToxicityModel(lexicon, trees)
-    curve = IsotonicRegression(featuresCol="raw_score", labelCol="label").fit(judged)
+    curve = IsotonicRegression(featuresCol="raw_score", labelCol="label", weightCol="n").fit(steps)
     return ToxicityModel(lexicon, trees, curve)
