@@ -183,6 +183,41 @@ def message_text_lines(posts: DataFrame) -> DataFrame:
     return posts.select("platform", "task_id", line.alias("line"))
 
 
+def read_message_text(lines: DataFrame) -> DataFrame:
+    """Messages from exported text lines (``platform, task_id, value``). Empty fields become
+    null, but an empty body stays."""
+    f = fields("value")
+    names = {"board": 1, "title": 2, "author": 3, "post_no": 4, "post_date": 5, "post_time": 6}
+    columns = [_null_if_empty(f.getItem(at)).alias(name) for name, at in names.items()]
+    return (lines.select("platform", "task_id", *columns, f.getItem(7).alias("body"))
+            .withColumn("post_no", F.col("post_no").try_cast("int")))
+
+
+def file_thread_creators(lines: DataFrame, manifests: DataFrame, size: int = FULL_SIZE,
+                         chunk_lines: int = CHUNK_LINES) -> DataFrame:
+    """Per manifest and board, the threads of ``size`` usable lines and their creators' lines.
+
+    A manifest's files follow each other in its own order. Lines are numbered through a running
+    total over chunks, so neither a manifest nor a file has to fit in one task.
+    """
+    usable = parse_message_lines(lines).where(F.col("reject_reason").isNull()).select("file_name", "line_no", "board", "author")
+    listed = manifests.select("manifest", F.col("line_no").alias("place"), "file_name")
+    rows = _chunked(usable.join(listed, "file_name"), chunk_lines)
+    chunk = ["manifest", "place", "_chunk"]
+    totals = running_total(rows.groupBy(*chunk).agg(F.count(F.lit(1)).alias("_n")), chunk, "_n")
+    starts = totals.groupBy("manifest").agg(F.min("before").alias("_start"))
+    offsets = totals.join(starts, "manifest").select(*chunk, (F.col("before") - F.col("_start")).alias("_offset"))
+    number = F.col("_offset") + F.row_number().over(Window.partitionBy(*chunk).orderBy("line_no")) - 1
+    numbered = rows.join(offsets, chunk).withColumn("i", number)
+    per_thread = numbered.groupBy("manifest", F.floor(F.col("i") / size).alias("thread")).agg(
+        F.min_by(F.struct("board", "author"), "i").alias("f"), F.count(F.lit(1)).alias("n"),
+        F.collect_list(F.struct("author")).alias("authors")).where(F.col("n") == size)
+    own = F.size(F.filter("authors", lambda a: a["author"].eqNullSafe(F.col("f.author"))))
+    return (per_thread.select("manifest", "f.board", own.cast("long").alias("own"))
+            .groupBy("manifest", "board").agg(F.count(F.lit(1)).alias("n_threads"), F.sum("own").alias("creator_posts"))
+            .withColumn("mean_creator_posts", F.col("creator_posts") / F.col("n_threads")))
+
+
 def read_manifest(lines: DataFrame, manifest: DataFrame) -> DataFrame:
     """Lines of only the files a manifest names, in manifest order then line order.
 

@@ -138,6 +138,14 @@ def full_threads_per_board(threads: DataFrame, literal: bool = False) -> DataFra
     return counts.withColumn("n", F.col("n") - 1) if literal else counts
 
 
+def thread_documents(canon: DataFrame) -> DataFrame:
+    """One row per topic with its posts as an ordered array (a topic has at most 500)."""
+    post = F.struct("post_idx", "post_no", "author", "posted_at", "body")
+    first = F.min_by(F.struct("platform", "board", "title"), F.col("post_idx"))
+    return (canon.groupBy("topic_id").agg(first.alias("f"), F.count(F.lit(1)).alias("n_posts"), F.array_sort(F.collect_list(post)).alias("posts"))
+            .select("topic_id", "f.platform", "f.board", "f.title", "n_posts", "posts"))
+
+
 def thread_lifetime_per_topic(canon: DataFrame, size: int = FULL_SIZE) -> DataFrame:
     first_key = F.struct(F.col("post_idx"))
     agg = canon.groupBy("topic_id").agg(

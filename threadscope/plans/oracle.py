@@ -5,10 +5,16 @@ The SQL lives beside each operator; this module only gathers it for the tests.
 
 from __future__ import annotations
 
-from threadscope.operators import (authors, canonical, crawl_output, frontier, graph, lexicon, message_files,
+from threadscope.operators import (authors, canonical, contrasts, coverage, crawl_output, frontier, graph, lexicon, message_files,
                                    message_stats, threads, topics)
 
 ORACLE_SQL: dict[str, str] = {
+    "audit_task_output": coverage.AUDIT_TASK_OUTPUT_SQL,
+    "rerun_effect_per_task": coverage.RERUN_EFFECT_PER_TASK_SQL,
+    "board_keywords": contrasts.BOARD_KEYWORDS_SQL,
+    "trending_words_per_month": contrasts.TRENDING_WORDS_PER_MONTH_SQL,
+    "related_boards": contrasts.RELATED_BOARDS_SQL,
+    "signature_adoption_over_time": contrasts.SIGNATURE_ADOPTION_OVER_TIME_SQL,
     "posts_per_board": message_stats.POSTS_PER_BOARD_SQL,
     "posts_per_board_date": message_stats.POSTS_PER_BOARD_DATE_SQL,
     "posts_per_date": message_stats.POSTS_PER_DATE_SQL,

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pyspark.sql import functions as F
 
-from threadscope.operators import (approx, authors, canonical, crawl_output, extract, frontier,
+from threadscope.operators import (approx, authors, canonical, contrasts, coverage, crawl_output, extract, frontier,
                                    graph, lexicon, message_files, message_stats, models, similarity,
                                    threads, topics)
 from threadscope.session import cut_lineage, output_dir, prepare_session
@@ -529,3 +529,65 @@ def thread_study_from_files_literal(spark, base_dir, size: int = threads.FULL_SI
     near = message_files.lines_before_match(_lines(spark, base_dir), str(size), size - 1)
     segmented = message_files.segment_threads(near, size, literal=True)
     return threads.thread_study(threads.segmented_thread_rows(segmented), size)
+
+
+# ---- coverage of the crawl, contrasts between boards and months, archives ------------------
+
+def audit_task_output(spark, base_dir):
+    return coverage.audit_task_output(_events(spark, base_dir), _posts(spark, base_dir))
+
+
+def rerun_effect_per_task(spark, base_dir):
+    return coverage.rerun_effect_per_task(_posts(spark, base_dir))
+
+
+def board_page_coverage(spark, base_dir):
+    return coverage.board_page_coverage(_tasks(spark, base_dir), _pages(spark, base_dir), _posts(spark, base_dir))
+
+
+def topic_listing_vs_crawl(spark, base_dir):
+    return coverage.topic_listing_vs_crawl(_pages(spark, base_dir))
+
+
+def fetch_planned_pages(spark, base_dir):
+    return coverage.fetch_planned_pages(_tasks(spark, base_dir), _pages(spark, base_dir))
+
+
+def board_keywords(spark, base_dir, k: int = 20):
+    return contrasts.board_keywords(_canon(spark, base_dir), k)
+
+
+def trending_words_per_month(spark, base_dir, k: int = 20):
+    return contrasts.trending_words_per_month(_canon(spark, base_dir), k)
+
+
+def related_boards(spark, base_dir, k: int = 10):
+    return contrasts.related_boards(_canon(spark, base_dir), k)
+
+
+def signature_adoption_over_time(spark, base_dir):
+    return contrasts.signature_adoption_over_time(_canon(spark, base_dir))
+
+
+def export_thread_documents(spark, base_dir, out_path: str | None = None):
+    """Writes each topic as one JSON document with its posts in order, and returns them."""
+    out_path = out_path or output_dir(spark, "thread_documents", base_dir)
+    documents = cut_lineage(threads.thread_documents(_canon(spark, base_dir)))
+    documents.write.mode("overwrite").option("ignoreNullFields", "false").json(out_path)
+    return documents
+
+
+def restore_messages_from_text(spark, base_dir, out_path: str | None = None):
+    """Writes the message text files per platform and task, then rebuilds the messages from
+    these files alone."""
+    out_path = out_path or output_dir(spark, "restored_text", base_dir)
+    text.write_lines_by_partition(message_files.message_text_lines(_posts(spark, base_dir)), out_path,
+                                  ["platform", "task_id"], keep_others=False)
+    return message_files.read_message_text(text.read_lines_by_partition(spark, out_path))
+
+
+def file_thread_creators_per_board(spark, base_dir, size: int = threads.FULL_SIZE):
+    """Full threads per board and their creators' posts, from the files that each manifest names."""
+    prepare_session(spark)
+    return message_files.file_thread_creators(read_table(spark, base_dir, "thread_files"),
+                                              read_table(spark, base_dir, "manifests"), size)

@@ -48,11 +48,12 @@ def write_tagged_report(df: DataFrame, path: str, columns: Sequence[str],
 
 
 def write_lines_by_partition(df: DataFrame, path: str, partition_cols: Sequence[str],
-                             line_col: str = "line") -> None:
-    """Writes one text file set per partition value; a rerun replaces only its partitions."""
+                             line_col: str = "line", keep_others: bool = True) -> None:
+    """Writes one text file set per partition value; a rerun replaces only its partitions, or
+    everything without ``keep_others``."""
     spark = df.sparkSession
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode", None)
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic" if keep_others else "static")
     try:
         (df.select(*partition_cols, F.col(line_col).alias("value"))
          .repartition(*partition_cols)
@@ -79,13 +80,20 @@ def write_table_by_partition(df: DataFrame, path: str, partition_cols: Sequence[
             spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
 
 
-def read_partitioned(spark, path: str) -> DataFrame:
-    """A table kept in folders per partition value, with those values read as the text they are."""
+def read_lines_by_partition(spark, path: str) -> DataFrame:
+    """The lines of text files kept per partition value, as ``value`` beside those values."""
+    return read_partitioned(spark, path, lambda: spark.read.option("lineSep", "\n").text(path))
+
+
+def read_partitioned(spark, path: str, read=None) -> DataFrame:
+    """A table kept in folders per partition value, with those values read as the text they are.
+
+    ``read`` opens it; by default it is a Parquet table."""
     setting = "spark.sql.sources.partitionColumnTypeInference.enabled"
     previous = spark.conf.get(setting)
     spark.conf.set(setting, "false")
     try:
-        return spark.read.parquet(path)
+        return read() if read else spark.read.parquet(path)
     finally:
         spark.conf.set(setting, previous)
 
