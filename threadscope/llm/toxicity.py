@@ -144,7 +144,8 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, usable: Column | None = N
         marks = marks.where(usable)
     share = min(1.0, max_labelled / max(1, marks.count()))
     draw = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1_000_000)) / 1_000_000.0
-    rows = (docs.select("doc_id", "text").join(marks.where(draw < share), "doc_id")
+    chosen = F.broadcast(marks.where(draw < share))  # about ``max_labelled`` ids at most, so texts stay where they are
+    rows = (docs.select("doc_id", "text").join(chosen, "doc_id")
             .withColumn("half", F.pmod(F.xxhash64("doc_id", F.lit(seed + 1)), F.lit(2)))
             .withColumn("held", F.pmod(F.xxhash64("doc_id", F.lit(seed + 2)), F.lit(4)) == 0))
     rows = cut_lineage(rows.select("text", "toxic", "half", "held"))
