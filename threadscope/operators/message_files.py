@@ -218,26 +218,17 @@ def file_thread_creators(lines: DataFrame, manifests: DataFrame, size: int = FUL
             .withColumn("mean_creator_posts", F.col("creator_posts") / F.col("n_threads")))
 
 
-def read_manifest(lines: DataFrame, manifest: DataFrame) -> DataFrame:
-    """Lines of only the files a manifest names, in manifest order then line order.
+def read_manifest(manifests: DataFrame, lines: DataFrame, thread_lines: DataFrame) -> DataFrame:
+    """The lines of every file that a manifest names, in the manifest's order, then line order.
 
-    ``manifest`` has ``file_no`` (its order) and ``file_name``; the files are selected by a
-    join on the name, so unnamed files are never carried further, and the final order is a
-    distributed sort on ``(file_no, line_no)``.
+    Files lie in two tables; where both hold a name, ``thread_lines`` counts. Files on no
+    manifest are left out before anything is sorted.
     """
-    return (lines.join(manifest.select("file_no", "file_name"), "file_name")
-            .select("file_no", "file_name", "line_no", "line")
-            .orderBy("file_no", "line_no"))
-
-
-def full_thread_manifest(lines: DataFrame, size: int = FULL_SIZE) -> DataFrame:
-    """Files holding a line whose post number field is ``size``: the files a full-thread
-    study reads, numbered in file-name order."""
-    f = fields("line")
-    names = (lines.where((F.size(f) >= 8) & (F.trim(f.getItem(4)) == str(size)))
-             .select("file_name").distinct().withColumn("_one", F.lit(1).cast("long")))
-    return (running_total(names, ["file_name"], "_one")
-            .select((F.col("before") + 1).cast("int").alias("file_no"), "file_name"))
+    columns = ["file_name", "line_no", "line"]
+    named = manifests.select("manifest", F.col("line_no").alias("file_no"), "file_name")
+    others = lines.select(*columns).join(thread_lines.select("file_name").distinct(), "file_name", "left_anti")
+    return (thread_lines.select(*columns).unionByName(others).join(named, "file_name")
+            .select("manifest", "file_no", *columns).orderBy("manifest", "file_no", "line_no"))
 
 
 # ---- results stated as DuckDB SQL, over views named after the tables ----
@@ -285,6 +276,11 @@ hits AS (SELECT file_name, line_no AS h FROM f
 SELECT file_name, line_no, line FROM message_lines l
 WHERE EXISTS (SELECT 1 FROM hits WHERE hits.file_name = l.file_name AND l.line_no BETWEEN h - 499 AND h)"""
 
+READ_MANIFEST_FILES_SQL = """
+WITH files AS (SELECT * FROM thread_files UNION ALL
+               SELECT * FROM message_lines WHERE file_name NOT IN (SELECT file_name FROM thread_files WHERE file_name IS NOT NULL))
+SELECT manifest, m.line_no AS file_no, file_name, f.line_no, line FROM manifests m JOIN files f USING (file_name)"""
+
 EXPORT_MESSAGE_TEXT_SQL = """
 SELECT platform, task_id, concat_ws(chr(9),
   coalesce(translate(platform, chr(9) || chr(13) || chr(10), '   '), ''),

@@ -409,10 +409,9 @@ def segment_threads(spark, base_dir, size: int = message_files.FULL_SIZE):
 
 
 def read_manifest_files(spark, base_dir):
-    """Lines of the files that hold a post numbered 500, in manifest (file-name) order, then
-    line order: the input a full-thread study over message files reads."""
-    lines = _lines(spark, base_dir)
-    return message_files.read_manifest(lines, message_files.full_thread_manifest(lines))
+    """Lines of only the message files that manifests name, in manifest order, then line order."""
+    return message_files.read_manifest(read_table(spark, base_dir, "manifests"), _lines(spark, base_dir),
+                                       read_table(spark, base_dir, "thread_files"))
 
 
 def full_thread_study(spark, base_dir, size: int = threads.FULL_SIZE, out_path: str | None = None):

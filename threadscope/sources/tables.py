@@ -6,7 +6,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 CRAWL_TABLES = ("post_rows", "topic_rows", "message_lines", "crawl_tasks", "task_events",
-                "fetched_pages")
+                "fetched_pages", "thread_files", "manifests")
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
