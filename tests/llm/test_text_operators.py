@@ -76,6 +76,16 @@ def test_surrogates_never_meet(spark):
     assert surrogates.replace_personal_data(numbers, "key").select("text").distinct().count() == 5000
 
 
+def test_secrets_of_any_length_and_digits_are_replaced(spark):
+    # secrets made up for this test: without three digits in a row, and longer than 64 characters
+    secrets = ["a1b2c3d4e5f6a7b8c9d0e1f2a3b4c5d6", "0f1e2d3c4b5a6978" * 8, "ab12" * 2500]
+    frame = spark.createDataFrame([(i, f"the key is {s} today") for i, s in enumerate(secrets)], "doc_id long, text string")
+    for row in surrogates.replace_personal_data(frame, "key").collect():
+        secret = secrets[row.doc_id]
+        assert row.n_entities == 1 and secret not in row.text
+        assert re.fullmatch(rf"the key is [0-9a-f]{{{len(secret)}}} today", row.text)
+
+
 def test_word_ids_equal_the_tokenizer():
     encoder = word_encoder(WORD_VOCABULARY)
     for text in TEXTS:

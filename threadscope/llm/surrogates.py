@@ -30,7 +30,7 @@ FEMALE_NAMES = ("Alice", "Ana", "Anna", "Carla", "Clara", "Elena", "Emma", "Eva"
 #: with a cheap test of the place, as most places of a text start no entity.
 PATTERNS = {
     "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,64}+@[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63}){1,6}",
-    "secret": r"(?<!\w)(?=[0-9A-Fa-f]{32})(?=[0-9]{0,31}[A-Fa-f])(?=[A-Fa-f]{0,31}[0-9])[0-9A-Fa-f]{32,64}(?!\w)",
+    "secret": r"(?<!\w)(?=[0-9A-Fa-f]{32})(?=[0-9]{0,31}[A-Fa-f])(?=[A-Fa-f]{0,31}[0-9])[0-9A-Fa-f]{32,}+(?!\w)",
     "address": r"(?=\d)(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\d)",
     "card": r"(?=\d)(?<![\w-])\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7}(?![\w-])",
     "phone": r"(?=[\d(+])(?<![\w(])(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\)|\d{3})[ .-]\d{3}[ .-]?\d{4}(?!\w)",
@@ -99,6 +99,11 @@ def surrogate(entity: Column, key: str) -> Column:
         """The digits changed as one number and put back between the separators."""
         return let(let(digits, changed), lambda d: _fill(F.struct(entity.alias("e"), d.alias("d"))))
 
+    def secret(alphabets) -> Column:
+        """Changed in parts of 64 characters, so that the work grows only with the length."""
+        parts = F.regexp_extract_all(entity, F.lit("(.{1,64})"), F.lit(1))
+        return F.array_join(F.transform(parts, lambda part: permuted(part, key, alphabets)), "")
+
     octets = F.split(entity, r"\.")
     address = F.array_join(F.transform(octets, lambda o, i: F.pmod(
         o.cast("int") + F.conv(F.substr(F.sha2(F.concat_ws("|", F.lit(key), i.cast("string"), F.array_join(
@@ -118,8 +123,7 @@ def surrogate(entity: Column, key: str) -> Column:
     return (F.when(entity.contains("@"), mail)
             .when(entity.rlike(r"^\d{1,3}(\.\d{1,3}){3}$"), address)
             .when(entity.rlike(r"^\p{L}+\.? "), person)
-            .when(entity.rlike(r"^[0-9a-fA-F]{32,}$"), F.when(entity.rlike("[a-f]"), permuted(entity, key, HEX[:1]))
-                  .otherwise(permuted(entity, key, HEX[1:])))
+            .when(entity.rlike(r"^[0-9a-fA-F]{32,}$"), F.when(entity.rlike("[a-f]"), secret(HEX[:1])).otherwise(secret(HEX[1:])))
             .when(F.length(digits) >= 13, refilled(lambda d: permuted(d, key)))
             .otherwise(refilled(lambda d: _phone(d, key))))
 
@@ -159,7 +163,7 @@ def replace_personal_data(docs: DataFrame, key: str, column: str = "text") -> Da
     anything = "|".join(f"(?:{p})" for p in PATTERNS.values())
     text = F.col(column)
     titles = "|".join(MALE_TITLES + FEMALE_TITLES)
-    likely = text.rlike(rf"@|\d{{3}}|\d\.\d+\.\d|(?:{titles})\.? ")
+    likely = text.rlike(rf"@|\d{{3}}|\d\.\d+\.\d|[0-9A-Fa-f]{{32}}|(?:{titles})\.? ")
     pieces = F.split(F.regexp_replace(text, f"({anything})", f"{MARK}$1{MARK}"), MARK)  # every second one is an entity
     rebuilt = let(pieces, lambda parts: F.when(F.size(parts) > 1, F.struct(
         F.array_join(F.transform(parts, lambda p, i: F.when(i % 2 == 1, surrogate(p, key)).otherwise(p)), "").alias("text"),
