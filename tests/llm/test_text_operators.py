@@ -86,6 +86,36 @@ def test_secrets_of_any_length_and_digits_are_replaced(spark):
         assert re.fullmatch(rf"the key is [0-9a-f]{{{len(secret)}}} today", row.text)
 
 
+def test_phone_forms_of_four_languages_are_replaced(spark):
+    # telephone numbers made up for this test
+    numbers = ["+33 1 23 45 67 89", "01 23 45 67 89", "01.23.45.67.89", "030 12345678", "+49 30 12345678", "+49 (0)30 12345678", "(030) 12345678",
+               "0171/1234567", "612 345 678", "+34 612 345 678", "91 234 56 78", "020 7946 0958", "+44 20 7946 0958", "(437-555-0742)"]
+    frame = spark.createDataFrame([(i, f"Tel. {n}, 2011-02-03") for i, n in enumerate(numbers)], "doc_id long, text string")
+    out = {numbers[r.doc_id]: (r.text[5:-12], r.n_entities, r.text[-12:]) for r in surrogates.replace_personal_data(frame, "key").collect()}
+    for number, (changed, n, rest) in out.items():
+        assert n == 1 and changed != number and rest == ", 2011-02-03", number
+        assert re.sub(r"\d", "0", changed) == re.sub(r"\d", "0", number)
+    own = {n: re.sub(r"\D", "", out[n][0]) for n in numbers}
+    assert own["+33 1 23 45 67 89"][2:] == own["01 23 45 67 89"][1:] == own["01.23.45.67.89"][1:]
+    assert own["+49 30 12345678"][2:] == own["030 12345678"][1:] == own["(030) 12345678"][1:] == own["+49 (0)30 12345678"][3:]
+    assert own["+34 612 345 678"][2:] == own["612 345 678"]
+
+
+def test_names_keep_their_surrogate_without_a_title(spark):
+    # people made up for this test
+    texts = ["Mr John Smith came. Later John Smith left, and Smith's dog too; Smithson stayed.", "Dr. Weber, Prof. Dr. Anna Weber and Mr J. Weber",
+             "Le docteur Jean-Luc Éluard ; Éluard dort.", "Frau von der Leyen sprach. Leyen ging.", "John Smith is not known here"]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    out = {r.doc_id: r.text for r in surrogates.replace_personal_data(frame, "key").collect()}
+    given, family = re.fullmatch(r"Mr (\w+) (\w+) came\. Later \1 \2 left, and \2's dog too; Smithson stayed\.", out[0]).groups()
+    assert given in surrogates.MALE_NAMES and given != "John" and family != "Smith"
+    weber, anna = re.fullmatch(r"Dr\. (\w+), Prof\. Dr\. (\w+) \1 and Mr [A-Z]\. \1", out[1]).groups()
+    assert weber != "Weber" and anna in surrogates.FEMALE_NAMES
+    assert re.fullmatch(r"Le docteur \w+-\w+ (\w+) ; \1 dort\.", out[2]) and "luard" not in out[2] and "Jean" not in out[2]
+    assert re.fullmatch(r"Frau von der (\w+) sprach\. \1 ging\.", out[3]) and "Leyen" not in out[3]
+    assert out[4] == texts[4]
+
+
 def test_word_ids_equal_the_tokenizer():
     encoder = word_encoder(WORD_VOCABULARY)
     for text in TEXTS:

@@ -1,13 +1,14 @@
 """Replacement of personal data by keyed surrogates of the same kind and form.
 
 Electronic addresses, telephone and card numbers, network addresses, secrets and titled
-personal names are found by patterns. Each entity is replaced by a keyed permutation of its
+personal names are found by patterns; the names that a text gives with a title are then found
+in all of that text, also where they stand alone. Each entity is replaced by a keyed permutation of its
 own characters' alphabets: digits become digits and letters become letters of the same case,
 script and sound (vowel or consonant), everything else stays. Because each alphabet is
 permuted, two different entities of one form can never meet in one surrogate, and the same
 entity gets the same surrogate wherever it occurs, so no table of entities has to be
-gathered and no document has to be shuffled. Given names are exchanged within a list of the
-gender that the title before them states.
+gathered and no document has to be shuffled. Listed given names are exchanged within the list
+of their gender.
 """
 
 from __future__ import annotations
@@ -19,13 +20,26 @@ from pyspark.sql import functions as F
 
 from threadscope.llm.quality import let
 
-MALE_TITLES = ("Mr", "Herr", "Monsieur", "Señor", "Sr", "Don")
-FEMALE_TITLES = ("Mrs", "Ms", "Miss", "Frau", "Madame", "Mme", "Señora", "Sra", "Doña")
+#: Words before a personal name in English, French, German and Spanish; a lone M needs its full stop.
+TITLES = ("Mr|Mrs|Ms|Miss|Mx|Sir|Lord|Lady|Dame|Dr|Prof|Doctor|Professor|Herrn?|Frau|Fräulein|Doktor|Professorin|Monsieur|Madame|"
+          "Mademoiselle|Mme|Mlle|M(?=\\.)|Docteur|Professeur|Maître|Señora|Señorita|Señor|Sra|Srta|Sr|Doña|Don|Dra|Doctora|Profesora?|"
+          "monsieur|madame|mademoiselle|docteur|señora|señorita|señor|doña|don|doctora")
+PARTICLES = "von|van|vom|zu|zum|zur|der|den|de|du|des|del|della|di|da|la|las|los|le|y"
+#: A capitalised word with its further parts, as in Jean-Luc or O'Brien.
+NAME_WORD = r"\p{Lu}(?:[\p{L}\p{M}]++|(?=['’]\p{Lu}))(?:['’-]\p{Lu}[\p{L}\p{M}]++)*+"
+TITLED = (rf"(?<![\p{{L}}\d])(?:(?:{TITLES})\.? ){{1,3}}(?:\p{{Lu}}\.[ -]?){{0,4}}(?:(?:{PARTICLES}) ){{0,3}}{NAME_WORD}"
+          rf"(?: (?:\p{{Lu}}\. ){{0,3}}(?:(?:{PARTICLES}) ){{0,3}}{NAME_WORD}){{0,2}}")
 MALE_NAMES = ("Adam", "Anton", "Carlos", "Daniel", "David", "Erik", "Felix", "Hugo", "Jakob", "James", "John",
               "Juan", "Karl", "Louis", "Martin", "Michael", "Oscar", "Paul", "Peter", "Robert", "Simon", "Thomas")
 FEMALE_NAMES = ("Alice", "Ana", "Anna", "Carla", "Clara", "Elena", "Emma", "Eva", "Helena", "Ines", "Jane",
                 "Julia", "Laura", "Lena", "Lucia", "Maria", "Marie", "Mary", "Nina", "Rosa", "Sara", "Sofia")
 
+NORTH_AMERICAN = r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\)|\d{3})[ .-]\d{3}[ .-]?\d{4}"
+#: The same without the numbers of other countries that happen to be grouped alike.
+NORTH_AMERICAN_ONLY = r"^(?:\+1[ .-]?)?\(?(?:[1-9]\d\d|\d{3}(?=\D{1,2}555))\)?[ .-]\d{3}[ .-]?\d{4}$"
+#: What stays of other telephone numbers: country code, leading zero and the digit that tells the kind of line.
+DIALLED_FIRST = (r"^(?:(?:\+|00)(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3}))?0?\d")
+
 #: kind and pattern, in the order in which they are tried at each place of a text. Each starts
 #: with a cheap test of the place, as most places of a text start no entity.
 PATTERNS = {
@@ -33,9 +47,16 @@ PATTERNS = {
     "secret": r"(?<!\w)(?=[0-9A-Fa-f]{32})(?=[0-9]{0,31}[A-Fa-f])(?=[A-Fa-f]{0,31}[0-9])[0-9A-Fa-f]{32,}+(?!\w)",
     "address": r"(?=\d)(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\d)",
     "card": r"(?=\d)(?<![\w-])\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7}(?![\w-])",
-    "phone": r"(?=[\d(+])(?<![\w(])(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\)|\d{3})[ .-]\d{3}[ .-]?\d{4}(?!\w)",
-    "name": r"(?=[" + "".join(sorted({t[0] for t in MALE_TITLES + FEMALE_TITLES})) + r"])(?<!\w)(?:"
-            + "|".join(MALE_TITLES + FEMALE_TITLES) + r")\.? \p{Lu}\p{L}{1,30}(?: \p{Lu}\p{L}{1,30})?",
+    "phone": r"(?=[\d(+])(?<!\w)(?:" + "|".join((
+        NORTH_AMERICAN,
+        # with a country code: as many digits as the country's numbers have, or any number of them
+        r"(?:\+|00)(?:3[34](?:[ .-]?\(0\))?(?:[ ./()-]{0,2}\d){9}|(?:1|44)(?:[ .-]?\(0\))?(?:[ ./()-]{0,2}\d){10})",
+        r"(?:\+[1-9]|00[1-9]\d{0,2}[ ./-]\d)(?:[ ./()-]{0,3}\d){7,13}",
+        # with the leading zero of French, German and British numbers
+        r"0[1-9](?:[ .-]?\d{2}){4}", r"\(?0[1-9]\d(?:[ /)-]{0,3}\d){5,9}",
+        # Spanish numbers, in groups
+        r"[6-9]\d{2}[ -]\d{3}[ -]\d{3}", r"[6-9]\d{2}(?:[ -]\d{2}){3}", r"[89]\d[ -]\d{3}[ -]\d{2}[ -]\d{2}")) + r")(?!\w)",
+    "name": TITLED,
 }
 
 #: Set around entities while a text is taken apart; Unicode reserves it for use inside programs.
@@ -83,12 +104,15 @@ def permuted(text: Column, key: str, alphabets=ALPHABETS) -> Column:
     return let(whole, lambda s: F.concat(s["l"], s["r"]))
 
 
-def _within(names: tuple[str, ...], name: Column, key: str) -> Column:
-    """Listed names change places by a keyed rotation; other names are permuted letter by letter."""
-    listed = F.array(*map(F.lit, names))
-    turn = F.pmod(F.xxhash64(F.lit(key)), F.lit(len(names) - 1)).cast("int") + 1
-    at = F.array_position(listed, name).cast("int")
-    return F.when(at > 0, F.get(listed, (at - 1 + turn) % len(names))).otherwise(permuted(name, key))
+def _renamed(word: Column, key: str) -> Column:
+    """Listed given names change places by a keyed rotation; other names are permuted letter by letter."""
+    def turned(names: tuple[str, ...]) -> Column:
+        turn = F.pmod(F.xxhash64(F.lit(key)), F.lit(len(names) - 1)).cast("int") + 1
+        listed = F.array(*map(F.lit, names))
+        return F.get(listed, (F.array_position(listed, word).cast("int") - 1 + turn) % len(names))
+
+    return (F.when(word.isin(*MALE_NAMES), turned(MALE_NAMES)).when(word.isin(*FEMALE_NAMES), turned(FEMALE_NAMES))
+            .otherwise(permuted(word, key)))
 
 
 def surrogate(entity: Column, key: str) -> Column:
@@ -104,32 +128,29 @@ def surrogate(entity: Column, key: str) -> Column:
         parts = F.regexp_extract_all(entity, F.lit("(.{1,64})"), F.lit(1))
         return F.array_join(F.transform(parts, lambda part: permuted(part, key, alphabets)), "")
 
+    kept = F.length(F.regexp_replace(F.regexp_extract(F.regexp_replace(entity, r"[^\d+]", ""), DIALLED_FIRST, 0), r"\+", ""))
     octets = F.split(entity, r"\.")
     address = F.array_join(F.transform(octets, lambda o, i: F.pmod(
         o.cast("int") + F.conv(F.substr(F.sha2(F.concat_ws("|", F.lit(key), i.cast("string"), F.array_join(
             F.slice(octets, 1, i), ".")), 256), F.lit(1), F.lit(4)), 16, 10).cast("int") % 255 + 1,
         F.lit(256)).cast("string")), ".")
-    words = F.split(entity, " ")
-    title = F.regexp_replace(F.get(words, F.lit(0)), r"\.", "")
-    given = F.when(title.isin(*MALE_TITLES), _within(MALE_NAMES, F.get(words, F.lit(1)), key)).otherwise(
-        _within(FEMALE_NAMES, F.get(words, F.lit(1)), key))
-    person = F.concat_ws(" ", F.get(words, F.lit(0)),
-                         F.when(F.size(words) > 2, given).otherwise(permuted(F.get(words, F.lit(1)), key)),
-                         F.when(F.size(words) > 2, permuted(F.get(words, F.lit(2)), key)))
+    person = F.array_join(F.transform(F.split(entity, " "), lambda word: F.when(
+        word.rlike(rf"^(?:(?:{TITLES})\.?|{PARTICLES})$"), word).otherwise(_renamed(word, key))), " ")
     user, host = F.substring_index(entity, "@", 1), F.substring_index(entity, "@", -1)
     top = F.substring_index(host, ".", -1)
     mail = F.concat(permuted(F.lower(user), key), F.lit("@"),
                     permuted(F.lower(F.substr(host, F.lit(1), F.length(host) - F.length(top) - 1)), key), F.lit("."), top)
     return (F.when(entity.contains("@"), mail)
             .when(entity.rlike(r"^\d{1,3}(\.\d{1,3}){3}$"), address)
-            .when(entity.rlike(r"^\p{L}+\.? "), person)
             .when(entity.rlike(r"^[0-9a-fA-F]{32,}$"), F.when(entity.rlike("[a-f]"), secret(HEX[:1])).otherwise(secret(HEX[1:])))
-            .when(F.length(digits) >= 13, refilled(lambda d: permuted(d, key)))
-            .otherwise(refilled(lambda d: _phone(d, key))))
+            .when(entity.rlike(r"^\p{L}"), person)
+            .when(entity.rlike(NORTH_AMERICAN_ONLY), refilled(lambda d: _phone(d, key)))
+            .when(entity.rlike(f"^{PATTERNS['card']}$"), refilled(lambda d: permuted(d, key)))
+            .otherwise(refilled(lambda d: F.concat(F.substr(d, F.lit(1), kept), permuted(F.substr(d, kept + 1, F.length(d)), key)))))
 
 
 def _phone(digits: Column, key: str) -> Column:
-    """The last ten digits of a telephone number changed; a country code stays.
+    """The last ten digits of a North American number changed; a country code stays.
 
     The exchange 555, which belongs to no subscriber, stays too, and what the permutation
     would send there goes where it sends 555, so that different numbers stay different.
@@ -162,9 +183,13 @@ def replace_personal_data(docs: DataFrame, key: str, column: str = "text") -> Da
     """
     anything = "|".join(f"(?:{p})" for p in PATTERNS.values())
     text = F.col(column)
-    titles = "|".join(MALE_TITLES + FEMALE_TITLES)
-    likely = text.rlike(rf"@|\d{{3}}|\d\.\d+\.\d|[0-9A-Fa-f]{{32}}|(?:{titles})\.? ")
-    pieces = F.split(F.regexp_replace(text, f"({anything})", f"{MARK}$1{MARK}"), MARK)  # every second one is an entity
+    likely = text.rlike(rf"@|\d{{3}}|\d\.\d+\.\d|\+\d|\d\d[ /-]\d\d|[0-9A-Fa-f]{{32}}|{TITLED}")
+    # the words of titled names are looked for in the whole text; they hold letters, hyphens and apostrophes only
+    names = F.array_distinct(F.flatten(F.transform(F.regexp_extract_all(text, F.lit(f"({TITLED})"), F.lit(1)), lambda name: F.regexp_extract_all(
+        F.regexp_replace(name, rf"^(?:(?:{TITLES})\.? )+", ""), F.lit(f"({NAME_WORD})"), F.lit(1)))))
+    wanted = let(names, lambda n: F.when(F.size(n) == 0, F.lit(f"({anything})")).otherwise(F.concat(
+        F.lit(rf"({anything}|(?=\p{{Lu}})(?<![\p{{L}}\d])(?:"), F.array_join(n, "|"), F.lit(r")(?![\p{L}\p{M}\d]))"))))
+    pieces = F.split(F.regexp_replace(text, wanted, F.lit(f"{MARK}$1{MARK}")), MARK)  # every second one is an entity
     rebuilt = let(pieces, lambda parts: F.when(F.size(parts) > 1, F.struct(
         F.array_join(F.transform(parts, lambda p, i: F.when(i % 2 == 1, surrogate(p, key)).otherwise(p)), "").alias("text"),
         F.floor(F.size(parts) / 2).cast("int").alias("n"))))
