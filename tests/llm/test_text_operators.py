@@ -194,6 +194,15 @@ def test_main_text_of_pages(spark):
     assert wrappers.extract_main_text(pages.limit(0)).count() == 0
 
 
+def test_text_of_one_page_only_is_not_fixed(spark):
+    short, long = "<h1>Title {0}</h1><p>One {0}</p><p>Two {0}</p>", "<h1>Title {0}</h1><p>One {0}</p><p>Two {0}</p><h3>More</h3><p>Last</p>"
+    rows = [(i, f"http://a.example/{i}", (long if i == 1 else short).format(i)) for i in range(4)]
+    rows += [(9, "http://b.example/", "<h1>Alone</h1><p>One</p><p>Two</p>")] * 2
+    found = {r.page_id: r.text for r in wrappers.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert found[1] == "Title 1\n\nOne 1\n\nTwo 1\n\nMore\n\nLast" and found[2] == "Title 2\n\nOne 2\n\nTwo 2"
+    assert found[9] == "Alone\n\nOne\n\nTwo"
+
+
 def test_languages_of_held_out_texts(spark):
     docs = spark.read.parquet(f"{data_root()}/sf0.01/documents.parquet")
     odd = F.col("doc_id") % 2 == 1

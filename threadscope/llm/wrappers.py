@@ -6,9 +6,10 @@ there is a slot, where one has elements that the other lacks they become optiona
 neighbours fold into a repeated group. Wrappers of parts of a host align in the same way, so
 every page takes part while only small wrappers are shuffled.
 
-A page is then read along its host's wrapper. Text in page furniture (by element or by the
-names it is given) is left out, and so is text that the wrapper holds as fixed because every
-page repeats it. What an ``article`` or ``main`` element holds is never taken for fixed.
+A page is then read along its host's wrapper. What differs between pages is content, and text
+that different pages repeat in the same place is not. Elements and names are hints: page
+furniture is left out, an ``article`` or ``main`` element in which anything differs is kept
+whole, and text around such an element is left out.
 """
 
 from __future__ import annotations
@@ -35,6 +36,8 @@ FURNITURE_NAMES = frozenset("ad ads advert adverts advertisement advertising ban
                             "promo promotion promoted related share sharing sidebar signup skip social sponsor sponsored subscribe "
                             "toolbar widget reply replies complementary contentinfo search".split())
 MAIN = frozenset(("article", "main"))
+#: The first item of a wrapper, a slot once two different pages are aligned.
+PAGE = "#page"
 #: An opening tag of the first kind ends an open element of the second.
 ENDS = {"li": ("li", "ul ol menu"), "dt": ("dt dd", "dl"), "dd": ("dt dd", "dl"), "tr": ("tr td th", "table"),
         "td": ("td th", "tr table"), "th": ("td th", "tr table"), "option": ("option", "select")}
@@ -99,10 +102,12 @@ def read_page(source: str) -> tuple[list, list[str]]:
     return root[1], texts
 
 
-def generalise(nodes: list, texts: list[str]) -> list:
+def generalise(nodes: list, texts: list[str], page: str) -> list:
     """A page's tree as a wrapper: items ``[label, how often, inside]`` where a text's inside
-    is a digest of the whole text, or null for a slot."""
-    return fold([[n[0], "1", xxhash.xxh3_64_hexdigest(texts[n[1]]) if n[0] == "#" else generalise(n[1], texts)] for n in nodes])
+    is null for a slot, or else a digest of the whole text and the one page that has it (empty
+    for several)."""
+    return fold([[n[0], "1", [xxhash.xxh3_64_hexdigest(texts[n[1]]), page] if n[0] == "#" else generalise(n[1], texts, page)]
+                 for n in nodes])
 
 
 def fold(items: list) -> list:
@@ -122,8 +127,9 @@ def merge(a: list, b: list, often: str | None = None) -> list:
         marks = {a[1], b[1]}
         many, less = bool(marks & {"+", "*"}), bool(marks & {"?", "*"})
         often = {(False, False): "1", (True, False): "+", (False, True): "?", (True, True): "*"}[many, less]
-    if a[0] == "#":
-        return ["#", often, a[2] if a[2] == b[2] else None]
+    if a[0] in ("#", PAGE):
+        same = a[2] and b[2] and a[2][0] == b[2][0]
+        return ["#", often, [a[2][0], a[2][1] if a[2][1] == b[2][1] else ""] if same else None]
     return [a[0], often, align(a[2], b[2])]
 
 
@@ -165,7 +171,7 @@ def main_texts(nodes: list, texts: list[str], wrapper: list | None) -> list[str]
     def has_main(ns) -> bool:
         return any(n[0] != "#" and (n[0].split(".")[0] in MAIN or has_main(n[1])) for n in ns)
 
-    only_main, fixed = has_main(nodes), []
+    only_main, fixed = has_main(nodes), set()
 
     def walk(ns: list, items: list | None, in_main: bool) -> list[int]:
         found, at = [], 0
@@ -178,15 +184,19 @@ def main_texts(nodes: list, texts: list[str], wrapper: list | None) -> list[str]
             if n[0] == "#":
                 if only_main and not in_main:
                     continue
-                if item and item[2] is not None and not in_main:
-                    fixed.append(n[1])
+                if item and item[2] and not item[2][1] and item[2][0] == xxhash.xxh3_64_hexdigest(texts[n[1]]):
+                    fixed.add(n[1])
                 found.append(n[1])
             elif not _is_furniture(n[0], in_main):
-                found += walk(n[1], item and item[2], in_main or n[0].split(".")[0] in MAIN)
+                starts_main = not in_main and n[0].split(".")[0] in MAIN
+                inside = walk(n[1], item and item[2], in_main or starts_main)
+                if starts_main and not fixed.issuperset(inside):
+                    fixed.difference_update(inside)
+                found += inside
         return found
 
     content = walk(nodes, wrapper, False)
-    rest = set(content) - set(fixed)
+    rest = set(content) - fixed
     return [texts[k] for k in content if k in rest or not rest]
 
 
@@ -201,7 +211,8 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
         held: dict = {}
         for frame in frames:
             for host, source in zip(frame["host"], frame["html"]):
-                new = generalise(*read_page(source or ""))
+                page = xxhash.xxh3_64_hexdigest(source or "")
+                new = [[PAGE, "1", [page, page]], *generalise(*read_page(source or ""), page)]
                 held[host] = align(held[host], new) if host in held else new
                 if len(held) > 2000:
                     yield rows(held)
