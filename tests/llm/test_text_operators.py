@@ -194,6 +194,14 @@ def test_main_text_of_pages(spark):
     assert wrappers.extract_main_text(pages.limit(0)).count() == 0
 
 
+def test_text_around_an_article_is_content_where_it_differs(spark):
+    html = "<body><div>Site name</div><div><p>Summary {0}</p></div><article><h1>Title {0}</h1><p>Same words</p></article><article>Join us</article></body>"
+    rows = [(i, f"http://a.example/{i}", html.format(i)) for i in range(3)] + [(9, "http://b.example/", html.format(9))]
+    found = {r.page_id: r.text for r in wrappers.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert found[1] == "Summary 1\n\nTitle 1\n\nSame words"
+    assert found[9] == "Title 9\n\nSame words\n\nJoin us"  # no second page to compare with
+
+
 def test_text_of_one_page_only_is_not_fixed(spark):
     short, long = "<h1>Title {0}</h1><p>One {0}</p><p>Two {0}</p>", "<h1>Title {0}</h1><p>One {0}</p><p>Two {0}</p><h3>More</h3><p>Last</p>"
     rows = [(i, f"http://a.example/{i}", (long if i == 1 else short).format(i)) for i in range(4)]

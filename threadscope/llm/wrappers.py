@@ -9,7 +9,8 @@ every page takes part while only small wrappers are shuffled.
 A page is then read along its host's wrapper. What differs between pages is content, and text
 that different pages repeat in the same place is not. Elements and names are hints: page
 furniture is left out, an ``article`` or ``main`` element in which anything differs is kept
-whole, and text around such an element is left out.
+whole, and only where a host has no second page to compare with does such an element decide
+about the text around it.
 """
 
 from __future__ import annotations
@@ -171,6 +172,7 @@ def main_texts(nodes: list, texts: list[str], wrapper: list | None) -> list[str]
     def has_main(ns) -> bool:
         return any(n[0] != "#" and (n[0].split(".")[0] in MAIN or has_main(n[1])) for n in ns)
 
+    alone = not wrapper or wrapper[0][2] is not None  # no other page to compare with
     only_main, fixed = has_main(nodes), set()
 
     def walk(ns: list, items: list | None, in_main: bool) -> list[int]:
@@ -182,7 +184,7 @@ def main_texts(nodes: list, texts: list[str], wrapper: list | None) -> list[str]
                 if place is not None:
                     item, at = items[place], place
             if n[0] == "#":
-                if only_main and not in_main:
+                if alone and only_main and not in_main:
                     continue
                 if item and item[2] and not item[2][1] and item[2][0] == xxhash.xxh3_64_hexdigest(texts[n[1]]):
                     fixed.add(n[1])
