@@ -77,6 +77,10 @@ def test_mixing_reaches_its_weights(spark):
         assert got[source] == pytest.approx(6000 * weight, rel=0.05)
     assert mixed.select("doc_id", "source").distinct().count() == len(rows)
     assert mixed.where("position < 0 OR position >= 1").count() == 0
+    tenths = {(r.source, r.tenth): r["count"] for r in mixed.groupBy("source", F.floor(F.col("position") * 10).alias("tenth")).count().collect()}
+    for source in sizes:  # every tenth of the order holds the same mix
+        for tenth in range(10):
+            assert tenths.get((source, tenth), 0) == pytest.approx(got[source] / 10, rel=0.25)
     even = {r.source: r["count"] for r in mixing.mix_sources(docs, tokens, entropy=1.38).groupBy("source").count().collect()}
     weights = np.array(list(even.values())) / sum(even.values())
     assert -(weights * np.log(weights)).sum() == pytest.approx(1.38, abs=0.01)

@@ -23,6 +23,9 @@ from threadscope.llm.word_ids import word_encoder
 from threadscope.session import cut_lineage
 
 BLOCKS = 64
+#: Tokens from which a source gets more blocks, and the most it can have.
+BLOCK_TOKENS = 1 << 20
+FINE_BLOCKS = 1 << 16
 MAX_PASSES = 2.0
 GRID = 16
 
@@ -70,32 +73,46 @@ def bisect_exponent(sources: DataFrame, max_passes: float | None, entropy: float
     return high if entropy is None else low
 
 
-
-
 def mix_plan(docs: DataFrame, tokens: Column, max_passes: float = MAX_PASSES, entropy: float | None = None,
-             blocks: int = BLOCKS) -> DataFrame:
-    """``source_key, block, passes, part``: how many whole passes take a block, and which part
-    of it a last pass takes."""
-    sizes = cut_lineage(docs.select(_source().alias("source_key"), block_of(blocks).alias("block"), tokens.alias("tokens"))
-                        .groupBy("source_key", "block").agg(F.sum("tokens").cast("double").alias("tokens")))
-    sources = sizes.groupBy("source_key").agg(F.sum("tokens").alias("tokens")).where("tokens > 0")
-    if sources.isEmpty():
-        return sizes.select("source_key", "block", F.lit(1).alias("passes"), F.lit(0.0).alias("part"))
-    exponent = bisect_exponent(sources, max_passes, entropy)
-    top = sources.agg(F.max("tokens")).first()[0]
-    wanted = sources.select("source_key", F.col("tokens").alias("all_tokens"),
-                            F.pow(F.col("tokens") / top, F.lit(exponent - 1)).alias("wanted"))
-    order = Window.partitionBy("source_key").orderBy(_draw("last", "source_key", "block"), "block")  # at most ``blocks`` rows
+             blocks: int = BLOCKS) -> tuple[DataFrame, DataFrame]:
+    """Sources and blocks.
+
+    Sources: ``source_key, blocks, passes, wanted``: into how many blocks a source is cut, how
+    often it is read whole, and how often in all. Blocks: ``source_key, block, part, start,
+    width``: which part of a block a last pass takes, and where in that pass the block starts
+    and how much of it the whole block would fill.
+    """
+    fine = cut_lineage(docs.select(_source().alias("source_key"), _fine_block().alias("fine"), tokens.alias("tokens"))
+                       .groupBy("source_key", "fine").agg(F.sum("tokens").cast("double").alias("tokens")))
+    counted = fine.groupBy("source_key").agg(F.coalesce(F.sum("tokens"), F.lit(0.0)).alias("tokens"))
+    filled = counted.where("tokens > 0")
+    top = filled.agg(F.max("tokens")).first()[0]
+    exponent = bisect_exponent(filled, max_passes, entropy) if top else 1.0
+    wanted = F.when(F.col("tokens") > 0, F.pow(F.col("tokens") / float(top or 1), F.lit(exponent - 1))).otherwise(1.0)
+    least = F.greatest(F.lit(float(blocks)), F.col("tokens") / BLOCK_TOKENS)
+    passes = F.floor(F.col("wanted") + 1e-9).cast("int")
+    sources = cut_lineage(counted.select(
+        "source_key", F.col("tokens").alias("all_tokens"), wanted.alias("wanted"),
+        F.least(F.pow(F.lit(2.0), F.ceil(F.log2(least))), F.lit(float(FINE_BLOCKS))).cast("int").alias("blocks"))
+        .withColumn("passes", passes).withColumn("wanted", F.greatest("wanted", "passes")))
+    sizes = (fine.join(F.broadcast(sources), "source_key").withColumn("block", _block())
+             .groupBy("source_key", "block").agg(F.coalesce(F.sum("tokens"), F.lit(0.0)).alias("tokens"),
+                                                 F.first((F.col("wanted") - F.col("passes")) * F.col("all_tokens")).alias("last")))
+    order = Window.partitionBy("source_key").orderBy(_draw("last", "source_key", "block"), "block")  # one row per block
     before = F.sum("tokens").over(order) - F.col("tokens")
-    passes = F.floor(F.col("wanted") + 1e-9)
-    left = (F.col("wanted") - passes) * F.col("all_tokens") - before
-    return sizes.join(wanted, "source_key", "left").select(
-        "source_key", "block", F.coalesce(passes, F.lit(1)).cast("int").alias("passes"),
-        F.coalesce(F.least(F.greatest(left / F.greatest("tokens", F.lit(1.0)), F.lit(0.0)), F.lit(1.0)), F.lit(0.0)).alias("part"))
+    part = F.least(F.greatest((F.col("last") - F.col("before")) / F.greatest("tokens", F.lit(1.0)), F.lit(0.0)), F.lit(1.0))
+    last = F.greatest("last", F.lit(1e-9))
+    return sources.drop("all_tokens"), sizes.withColumn("before", before).select(
+        "source_key", "block", part.alias("part"), (F.col("before") / last).alias("start"), (F.col("tokens") / last).alias("width"))
+
+
+def _fine_block() -> Column:
+    return F.floor(_draw("block", "doc_id", "text") * FINE_BLOCKS).cast("int")
 
 
-def block_of(blocks: int) -> Column:
-    return F.floor(_draw("block", "doc_id", "text") * blocks).cast("int")
+def _block() -> Column:
+    """The block that holds a fine block; both numbers of blocks are powers of two."""
+    return F.floor(F.col("fine") * F.col("blocks").cast("long") / FINE_BLOCKS).cast("int")
 
 
 def mix_sources(docs: DataFrame, tokens: Column, max_passes: float = MAX_PASSES, entropy: float | None = None,
@@ -104,16 +121,23 @@ def mix_sources(docs: DataFrame, tokens: Column, max_passes: float = MAX_PASSES,
     ``position``.
 
     Sorting by ``position`` (0 to 1) gives the training order: every source is spread evenly,
-    its passes follow each other, and blocks change places from pass to pass. Sources without
-    tokens are taken once; null sources count as one source. Input columns of the two names
-    are replaced.
+    so each stretch of it holds the target mix. A source's passes follow each other, and blocks
+    change places from pass to pass. A source has at least ``blocks`` blocks, and more as its
+    tokens grow. Sources without tokens are taken once; null sources count as one source. Input
+    columns of the two names are replaced.
     """
-    plan = mix_plan(docs, tokens, max_passes, entropy, blocks)
-    kept = [c for c in docs.columns if c.lower() not in ("pass_no", "position", "source_key", "block", "passes", "part")]
-    rows = docs.select(*kept, _source().alias("source_key"), block_of(blocks).alias("block"),
-                       _draw("row", "doc_id", "text").alias("_row"))
+    sources, parts = mix_plan(docs, tokens, max_passes, entropy, blocks)
+    kept = [c for c in docs.columns if c.lower() not in (
+        "pass_no", "position", "source_key", "fine", "block", "blocks", "passes", "wanted", "part", "start", "width")]
+    rows = docs.select(*kept, _source().alias("source_key"), _fine_block().alias("fine"), _draw("row", "doc_id", "text").alias("_row"))
     taken = F.col("passes") + (F.col("_row") < F.col("part")).cast("int")
-    place = (F.col("pass_no") + _draw("order", "source_key", "block", "pass_no")) / (F.col("passes") + F.col("part").cast("int") + 1)
-    return (rows.join(plan, ["source_key", "block"])
+    # an odd factor and a shift make a permutation of the blocks for each pass
+    turn = F.pmod(F.xxhash64(F.lit("turn"), "source_key", "pass_no"), F.lit(1 << 20))
+    place = F.pmod(F.col("block") * (2 * turn + 1) + F.shiftright(turn, 3), F.col("blocks"))
+    whole = (place + _draw("order", "_row", "pass_no")) / F.col("blocks")
+    last = F.least(F.col("start") + F.col("_row") * F.col("width"), F.lit(1.0)) * (F.col("wanted") - F.col("passes"))
+    position = F.when(F.col("pass_no") < F.col("passes"), F.col("pass_no") + whole).otherwise(F.col("passes") + last) / F.col("wanted")
+    return (rows.join(F.broadcast(sources), "source_key").withColumn("block", _block())
+            .join(F.broadcast(parts), ["source_key", "block"])
             .withColumn("pass_no", F.explode(F.sequence(F.lit(0), taken - 1)))
-            .withColumn("position", place).select(*kept, "pass_no", "position"))
+            .withColumn("position", F.least(position, F.lit(1 - 2.0 ** -40))).select(*kept, "pass_no", "position"))
