@@ -218,6 +218,8 @@ def test_languages_of_held_out_texts(spark):
     found = language.identify_languages(docs.where(~odd), model)
     assert found.where("lang = lang_pred").count() >= 0.97 * found.count()
     assert model.predict([None, "", "12 !"]) == [("und", 0.0)] * 3
+    assert model.predict(["\U0001F642 123", "\U0001F642"]) == [("und", 0.0)] * 2
+    assert language.letter_vector("\U00020000").any()  # a letter beyond the first 65,536 code points
     assert language.learn_languages(docs.limit(0)).predict(["text"]) == [("und", 0.0)]
     long = "the thing and " * 30_000
     assert np.allclose(language.letter_vector(long), language.letter_vector(long[:len(long) // 2]), atol=1e-2)

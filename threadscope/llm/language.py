@@ -72,7 +72,12 @@ _TABLE: list[np.ndarray] = []
 def _letters(codes: np.ndarray) -> np.ndarray:
     if not _TABLE:
         _TABLE.append(_letter_table())
-    return np.where(codes < 0x10000, _TABLE[0][np.minimum(codes, 0xFFFF)], codes < 0x323B0)
+    letter = _TABLE[0][np.minimum(codes, 0xFFFF)]
+    high = codes > 0xFFFF
+    if high.any():
+        distinct, at = np.unique(codes[high], return_inverse=True)
+        letter[high] = np.array([chr(c).isalpha() for c in distinct])[at]
+    return letter
 
 
 class LanguageModel:
