@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import data_root, duck_views
-from threadscope.operators import approx, similarity
+from threadscope.operators import approx, models, similarity
 from threadscope.operators.canonical import DEDUPE_POSTS_SQL
 from threadscope.operators.message_stats import WORD_FREQUENCY_SQL
 from threadscope.plans import queries
@@ -177,3 +177,10 @@ def test_models_cover_their_inputs(spark, base):
     forecast = queries.thread_growth_forecast(spark, base)
     assert set(r.split for r in forecast.select("split").distinct().collect()) <= {"train", "test"}
     assert forecast.where((F.col("probability") < 0) | (F.col("probability") > 1)).count() == 0
+
+
+def test_topic_model_keeps_every_board(spark):
+    rows = [("p", "common", f"apples and pears {i % 3}") for i in range(40)] + [("p", "rare", "unseen words"), ("p", "silent", None)]
+    mix = models.board_topic_model(spark.createDataFrame(rows, "platform string, board string, body string"), k=2, n_features=1 << 10, max_iter=3)
+    got = mix.groupBy("board").agg(F.sum("weight").alias("s"), F.count("theme_words").alias("n")).collect()
+    assert {r.board: (round(r.s, 6), r.n) for r in got} == {"common": (1.0, 2), "rare": (1.0, 2), "silent": (1.0, 2)}
