@@ -12,8 +12,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threadscope.llm import (language, mixing, packing, quality, shingle_join, surrogates, token_counts as counting, toxicity,
-                             vector_join, wrappers)
+from threadscope.llm import (fill_in_middle, filter_audit, language, mixing, packing, quality, shingle_join, surrogates, token_counts as counting, toxicity,
+                             vector_join, web_archives, wrappers)
+from threadscope.session import output_dir
 from threadscope.sources.tables import read_table
 
 TOXIC_FROM = 0.3
@@ -116,3 +117,29 @@ def judged_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                          failed.alias("base_failed"), (~failed & F.col("passed")).alias("kept"))
+
+
+def fill_in_middle_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document rearranged for fill-in-the-middle training: where it was cut, and digests
+    of the result and of the text rebuilt from it."""
+    moved = fill_in_middle.fill_in_middle(read_table(spark, base_dir, "documents").select("doc_id", "text"))
+    rebuilt = fill_in_middle.restored(F.col("output"), F.col("form"))
+    return moved.select("doc_id", F.col("n_units").alias("n"), "form", "prefix_chars", "middle_chars",
+                        F.sha2("output", 256).alias("output_sha256"), F.sha2(rebuilt, 256).alias("restored_sha256"))
+
+
+def archived_pages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Writes all pages as web archives and lists the records read back from them."""
+    archives = web_archives.write_archives(web_archives.plan_records(read_table(spark, base_dir, "pages")),
+                                           output_dir(spark, "page_archives", base_dir))
+    found = web_archives.read_archives(archives, payloads=False)
+    return found.where(F.col("record_type").isin("response", "revisit")).select(
+        F.col("record_id").cast("long").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+        F.col("refers_to").cast("long").alias("refers_to"))
+
+
+def audited_filters(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What five text filters remove from each source, in every order of application."""
+    judged = filter_audit.judge_documents(read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "labels"))
+    by_source = judged.withColumn("source", F.coalesce("source", F.lit("")))
+    return filter_audit.audit_filters(by_source, list("ABCDE"), "source", ["good", "toxic"])
