@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from threadscope.functions.timeparse import parse_post_time
 from threadscope.operators.ordering import running_total
+from threadscope.sources.plain_files import write_plain_files
 from threadscope.sources.text import one_line
 
 FIELD_NAMES = ["platform", "board", "title", "author", "post_no", "post_date", "post_time", "body"]
@@ -163,16 +164,33 @@ def lines_before_match(lines: DataFrame, value: str = "500", before: int = 499)
     return candidates.join(hit_buckets, cond, "left_semi").select("file_name", "line_no", "line")
 
 
-def compact_lines(lines: DataFrame, n_files: int = 8) -> DataFrame:
-    """Every line with ``file_no`` from a hash of its text, one partition per file number.
+def counted_lines(lines: DataFrame, n_files: int = 8) -> DataFrame:
+    """Each different line with its file and how often it occurs: ``file_no, line, times``.
 
-    ``file_no`` is the exact partition the hash exchange sends the line to, so writing the
-    partitions gives file ``k`` for ``file_no = k``; lines are sorted within each file.
+    ``file_no`` depends on the line's text alone. Equal lines are counted where they are read, so one
+    that occurs everywhere moves as one row of each task.
     """
-    file_no = F.pmod(F.hash("line"), F.lit(n_files)).cast("int")
-    return (lines.select("line").repartition(n_files, "line")
-            .sortWithinPartitions("line")
-            .select(file_no.alias("file_no"), "line"))
+    counted = lines.groupBy("line").agg(F.count(F.lit(1)).alias("times"))
+    return counted.select(F.pmod(F.hash("line"), F.lit(n_files)).cast("int").alias("file_no"), "line", "times")
+
+
+def repeated_lines(counted: DataFrame, at_once: int = 1 << 16) -> DataFrame:
+    """Every line as often as it occurs, in the order of files and lines (two steps of repeating
+    keep each short)."""
+    blocks = counted.orderBy("file_no", "line").select("file_no", "line", "times", F.explode(
+        F.sequence(F.lit(0), F.col("times") - 1, F.lit(at_once))).alias("_from"))
+    return blocks.select("file_no", "line", F.explode(F.sequence(
+        F.lit(1), F.least(F.col("times") - F.col("_from"), F.lit(at_once)))).alias("_")).drop("_")
+
+
+def compact_files(counted: DataFrame, folder: str, n_files: int = 8) -> None:
+    """Writes the lines of :func:`counted_lines` as the files ``part-00000`` and so on, each sorted.
+
+    All ``n_files`` are written, those without lines too."""
+    every_file = counted.sparkSession.range(n_files).select(
+        F.col("id").cast("int").alias("file_no"), F.lit(None).cast("string").alias("line"), F.lit(0).cast("long").alias("times"))
+    named = counted.unionByName(every_file).withColumn("file_name", F.format_string("part-%05d", "file_no"))
+    write_plain_files(named, folder, order="line")
 
 
 def message_text_lines(posts: DataFrame) -> DataFrame:
@@ -218,17 +236,22 @@ def file_thread_creators(lines: DataFrame, manifests: DataFrame, size: int = FUL
             .withColumn("mean_creator_posts", F.col("creator_posts") / F.col("n_threads")))
 
 
-def read_manifest(manifests: DataFrame, lines: DataFrame, thread_lines: DataFrame) -> DataFrame:
+def manifest_files(lines: DataFrame, thread_lines: DataFrame) -> DataFrame:
+    """The lines of all message files. They lie in two tables; where both hold a file name,
+    ``thread_lines`` counts."""
+    columns = ["file_name", "line_no", "line"]
+    others = lines.select(*columns).join(thread_lines.select("file_name").distinct(), "file_name", "left_anti")
+    return thread_lines.select(*columns).unionByName(others)
+
+
+def read_manifest(manifests: DataFrame, files: DataFrame) -> DataFrame:
     """The lines of every file that a manifest names, in the manifest's order, then line order.
 
-    Files lie in two tables; where both hold a name, ``thread_lines`` counts. Files on no
-    manifest are left out before anything is sorted.
+    Files on no manifest are left out before anything is sorted.
     """
-    columns = ["file_name", "line_no", "line"]
     named = manifests.select("manifest", F.col("line_no").alias("file_no"), "file_name")
-    others = lines.select(*columns).join(thread_lines.select("file_name").distinct(), "file_name", "left_anti")
-    return (thread_lines.select(*columns).unionByName(others).join(named, "file_name")
-            .select("manifest", "file_no", *columns).orderBy("manifest", "file_no", "line_no"))
+    return (files.join(named, "file_name").select("manifest", "file_no", "file_name", "line_no", "line")
+            .orderBy("manifest", "file_no", "line_no"))
 
 
 # ---- results stated as DuckDB SQL, over views named after the tables ----

@@ -10,6 +10,7 @@ from threadscope.operators import (authors, canonical, contrasts, coverage, craw
 
 ORACLE_SQL: dict[str, str] = {
     "read_manifest_files": message_files.READ_MANIFEST_FILES_SQL,
+    "read_manifest_folder": message_files.READ_MANIFEST_FILES_SQL,
     "audit_task_output": coverage.AUDIT_TASK_OUTPUT_SQL,
     "rerun_effect_per_task": coverage.RERUN_EFFECT_PER_TASK_SQL,
     "board_keywords": contrasts.BOARD_KEYWORDS_SQL,

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from threadscope.operators import (approx, authors, canonical, contrasts, coverage, crawl_output, extract, frontier,
                                    graph, lexicon, message_files, message_stats, models, similarity,
                                    threads, topics)
-from threadscope.session import cut_lineage, output_dir, prepare_session
-from threadscope.sources import text
+from threadscope.session import cut_lineage, new_output_dir, output_dir, prepare_session
+from threadscope.sources import plain_files, text
 from threadscope.sources.tables import read_table
 
 
@@ -349,10 +349,18 @@ def import_topic_rows(spark, base_dir, out_path: str | None = None):
 def compact_message_files(spark, base_dir, n_files: int = 8, out_path: str | None = None):
     """Writes the lines as ``n_files`` text files (file ``k`` holds ``file_no = k``), sorted by
     line within each, and returns ``file_no, line``."""
-    out_path = out_path or output_dir(spark, "compacted", base_dir)
-    compacted = cut_lineage(message_files.compact_lines(_lines(spark, base_dir), n_files))
-    compacted.select(F.col("line").alias("value")).write.mode("overwrite").text(out_path)
-    return compacted
+    out_path = out_path or new_output_dir(spark, "compacted", base_dir)
+    counted = cut_lineage(message_files.counted_lines(_lines(spark, base_dir), n_files))
+    message_files.compact_files(counted, out_path, n_files)
+    return message_files.repeated_lines(counted)
+
+
+def read_message_files(spark, base_dir, out_path: str | None = None):
+    """Writes the message files as plain text, one file per name, and reads them back as lines
+    with file name and line number."""
+    out_path = out_path or new_output_dir(spark, "message_files", base_dir)
+    plain_files.write_plain_files(_lines(spark, base_dir), out_path)
+    return plain_files.read_plain_files(spark, out_path)
 
 
 def export_message_text(spark, base_dir, out_path: str | None = None):
@@ -408,10 +416,24 @@ def segment_threads(spark, base_dir, size: int = message_files.FULL_SIZE):
     return message_files.segment_threads(_lines(spark, base_dir), size)
 
 
+def _manifest_files(spark, base_dir):
+    return message_files.manifest_files(_lines(spark, base_dir), read_table(spark, base_dir, "thread_files"))
+
+
 def read_manifest_files(spark, base_dir):
     """Lines of only the message files that manifests name, in manifest order, then line order."""
-    return message_files.read_manifest(read_table(spark, base_dir, "manifests"), _lines(spark, base_dir),
-                                       read_table(spark, base_dir, "thread_files"))
+    return message_files.read_manifest(read_table(spark, base_dir, "manifests"), _manifest_files(spark, base_dir))
+
+
+def read_manifest_folder(spark, base_dir, folder: str | None = None):
+    """The same from a folder of plain files, of which only those that a manifest names are opened.
+
+    Without ``folder``, the files are first written to a new one."""
+    manifests = read_table(spark, base_dir, "manifests")
+    if folder is None:
+        folder = new_output_dir(spark, "manifest_files", base_dir)
+        plain_files.write_plain_files(_manifest_files(spark, base_dir), folder)
+    return message_files.read_manifest(manifests, plain_files.read_plain_files(spark, folder, manifests))
 
 
 def full_thread_study(spark, base_dir, size: int = threads.FULL_SIZE, out_path: str | None = None):

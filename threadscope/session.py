@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import hashlib
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -70,6 +71,11 @@ def output_dir(spark: SparkSession, job: str, source: str = "") -> str:
     return f"{root.rstrip('/')}/{job}/{hashlib.sha256(source.encode()).hexdigest()[:12]}"
 
 
+def new_output_dir(spark: SparkSession, job: str, source: str = "") -> str:
+    """A folder that no other run of ``job`` uses, for results that must not meet older files."""
+    return f"{output_dir(spark, job, source)}/{uuid.uuid4().hex}"
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Reliable checkpoint (never a local one) so iterative jobs survive executor loss."""
     checkpoint_dir(df.sparkSession)
