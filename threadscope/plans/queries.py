@@ -7,13 +7,15 @@ root (see :mod:`threadscope.session`) and return the published rows.
 
 from __future__ import annotations
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from pyspark.sql import functions as F
 
-from threadscope.operators import (approx, authors, canonical, contrasts, coverage, crawl_output, extract, frontier,
+from threadscope.operators import (approx, authors, canonical, contrasts, coverage, crawl_output, extract, fetching, frontier,
                                    graph, lexicon, message_files, message_stats, models, similarity,
-                                   threads, topics)
+                                   task_versions, threads, topics)
 from threadscope.session import cut_lineage, new_output_dir, output_dir, prepare_session
 from threadscope.sources import plain_files, text
 from threadscope.sources.tables import read_table
@@ -306,14 +308,32 @@ def assemble_messages(spark, base_dir):
 
 
 def crawl_topic_listing(spark, base_dir, out_path: str | None = None):
-    """Writes the short-form topic rows partitioned by task (a rerun of a task replaces its
-    rows) and returns them as read back."""
-    out_path = out_path or output_dir(spark, "topic_listing", base_dir)
-    listing = extract.crawl_topic_listing(_pages(spark, base_dir))
-    text.write_table_by_partition(listing, out_path, ["platform", "task_id"])
-    return (text.read_partitioned(spark, out_path)
-            .select("platform", "task_id", "url", "pos", "board", "topic_id", "title", "creator",
-                    "n_posts"))
+    """Stores the short-form topic rows by task and returns them as read back.
+
+    Every task with a stored board page has an output, so one whose pages list no topics any more
+    loses its earlier rows."""
+    out_path = out_path or output_dir(spark, "topic_listings", base_dir)
+    pages, now = _pages(spark, base_dir), datetime.now(UTC).replace(tzinfo=None)
+    read = extract.ok_pages(pages, "board").select("platform", "task_id").distinct().withColumn("written_at", F.lit(now))
+    task_versions.store_outputs(extract.crawl_topic_listing(pages).withColumn("written_at", F.lit(now)), out_path, read)
+    return (task_versions.read_outputs(spark, out_path).where(F.col("written_at") == F.lit(now))
+            .select("platform", "task_id", "url", "pos", "board", "topic_id", "title", "creator", "n_posts"))
+
+
+def read_messages_as_of(spark, base_dir, as_of: str = "2012-02-15 00:00:00", out_path: str | None = None):
+    """Stores the crawl output in versions and returns the messages that were current at ``as_of``."""
+    out_path = out_path or new_output_dir(spark, "message_versions", base_dir)
+    task_versions.store_outputs(_posts(spark, base_dir), out_path)
+    return task_versions.read_outputs(spark, out_path, as_of).select(*canonical.POST_COLUMNS)
+
+
+def fetch_pages_with_retries(spark, base_dir, max_tries: int = 3, store: str | None = None):
+    """Fetches every planned or stored request, answered from the stored fetches, and returns one
+    page or failure for each. A run over an earlier ``store`` goes on where that one stopped."""
+    pages = _pages(spark, base_dir)
+    requests = fetching.replayed_requests(_tasks(spark, base_dir), pages, max_tries)
+    return fetching.fetch_pages(requests, fetching.replayed_fetch, store or new_output_dir(spark, "fetches", base_dir),
+                                max_tries, pause=0)
 
 
 # ---- message files, topic summaries and reports --------------------------------------------

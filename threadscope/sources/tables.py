@@ -21,3 +21,13 @@ def table_path(base_dir: str, name: str) -> str:
 def is_missing(error: AnalysisException) -> bool:
     """Whether reading failed because no table has been written yet."""
     return error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
+
+
+def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The Parquet table at ``path``, or an empty one of ``schema`` if none has been written yet."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if not is_missing(error):
+            raise
+        return spark.createDataFrame([], schema)

@@ -11,19 +11,18 @@ from __future__ import annotations
 
 import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from threadscope.sources.tables import read_or_empty
 from threadscope.streaming.sinks import upsert_sink
 
 ARRIVAL_DEDUPE_DELAY = "1 hour"
-LATENESS = "48 hours"
+LATENESS = datetime.timedelta(hours=48)
 TASK_KEYS = ["platform", "task_id"]
 STATUS_SCHEMA = ("platform string, task_id string, status string, attempt int, host string, url string, "
                  "updated_at timestamp_ntz, n_events bigint")
-COMPLETIONS_SCHEMA = ("platform string, window_start timestamp_ntz, window_end timestamp_ntz, "
-                      "n_finished bigint")
 
 
 def _start(df: DataFrame, sink, checkpoint: str, output_mode: str, trigger: dict | None) -> StreamingQuery:
@@ -78,23 +77,51 @@ def run_task_status(events: DataFrame, table_path: str, checkpoint: str,
                   checkpoint, "update", trigger)
 
 
-def task_completions(events: DataFrame, window: str = "10 minutes", lateness: str = LATENESS) -> DataFrame:
-    """Finished tasks per platform per event-time window; events later than ``lateness``
-    behind the stream's event time are dropped by the watermark."""
-    finished = (event_time(events, "logged_at", lateness)
-                .dropDuplicatesWithinWatermark(["event_id"])
-                .where(F.col("event") == "finish"))
-    return (finished.groupBy("platform", F.window("_logged_at_ts", window).alias("w"))
-            .agg(F.count(F.lit(1)).alias("n_finished"))
-            .select("platform", F.col("w.start").cast("timestamp_ntz").alias("window_start"),
-                    F.col("w.end").cast("timestamp_ntz").alias("window_end"), "n_finished"))
-
+def with_newest_before(events: DataFrame, newest: datetime.datetime | None) -> DataFrame:
+    """Adds ``newest_before``, the largest ``logged_at`` of all events received earlier.
 
-def run_task_completions(events: DataFrame, table_path: str, checkpoint: str,
-                         trigger: dict | None = None) -> StreamingQuery:
-    return _start(task_completions(events),
-                  upsert_sink(table_path, ["platform", "window_start"]),
-                  checkpoint, "update", trigger)
+    ``newest`` is that of the events before these. Events are compared within their minute of arrival; a
+    table with one row per minute carries the maximum from each minute to the next.
+    """
+    received = events.withColumn("_minute", F.date_trunc("minute", "received_at"))
+    minutes = received.groupBy("_minute").agg(F.max("logged_at").alias("_newest"))
+    earlier = Window.orderBy("_minute").rowsBetween(Window.unboundedPreceding, -1)
+    carried = minutes.select(F.col("_minute").alias("_m"), F.max("_newest").over(earlier).alias("_carried"))
+    in_minute = Window.partitionBy("_minute").orderBy("received_at", "event_id").rowsBetween(Window.unboundedPreceding, -1)
+    return (received.join(carried, F.col("_minute").eqNullSafe(F.col("_m")))
+            .withColumn("newest_before", F.greatest(F.lit(newest).cast("timestamp_ntz"), "_carried", F.max("logged_at").over(in_minute)))
+            .drop("_minute", "_m", "_carried"))
+
+
+def run_task_completions(events: DataFrame, table_path: str, checkpoint: str, trigger: dict | None = None,
+                         lateness: datetime.timedelta = LATENESS) -> StreamingQuery:
+    """Keeps the finish events that arrive in time; :func:`completions_of` counts them.
+
+    An event is late if it was logged more than ``lateness`` before the newest event received until
+    then. Spark's watermark moves once per micro-batch, so what it drops depends on how events are
+    batched. Here each event is judged by those before it, whatever the batches. A batch writes
+    its finish events and its newest time under its own number, so one that runs again replaces itself.
+    """
+    def keep_timely(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        times = read_or_empty(spark, f"{table_path}/newest", "newest timestamp_ntz, batch bigint")
+        before = times.where(F.col("batch") < batch_id).agg(F.max("newest")).first()[0]
+        limit = F.make_dt_interval(secs=F.lit(lateness.total_seconds()))
+        late = F.coalesce(F.col("logged_at") < F.col("newest_before") - limit, F.lit(False))
+        kept = with_newest_before(batch, before).where((F.col("event") == "finish") & ~late)
+        kept.select("event_id", "platform", "logged_at").write.mode("overwrite").parquet(f"{table_path}/finished/batch={batch_id}")
+        batch.agg(F.max("logged_at").cast("timestamp_ntz").alias("newest")).write.mode("overwrite").parquet(f"{table_path}/newest/batch={batch_id}")
+
+    return _start(events, keep_timely, checkpoint, "append", trigger)
+
+
+def completions_of(spark: SparkSession, table_path: str, window: str = "10 minutes") -> DataFrame:
+    """Finished tasks per platform and window of event time; an event that was delivered
+    repeatedly counts once."""
+    finished = read_or_empty(spark, f"{table_path}/finished", "event_id bigint, platform string, logged_at timestamp_ntz")
+    return (finished.dropDuplicates(["event_id"]).groupBy("platform", F.window("logged_at", window).alias("w"))
+            .agg(F.count(F.lit(1)).alias("n_finished"))
+            .select("platform", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "n_finished"))
 
 
 ALERT_SCHEMA = ("platform string, task_id string, attempt int, "
