@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pyspark.sql import functions as F
 
-from threadscope.operators import (approx, authors, canonical, contrasts, coverage, crawl_output, extract, fetching, frontier,
-                                   graph, lexicon, message_files, message_stats, models, similarity,
+from threadscope.operators import (approx, as_of, audiences, authors, canonical, contrasts, coverage, crawl_output, extract, fetching, frontier,
+                                   graph, lexicon, lookalikes, message_files, message_stats, models, similarity,
                                    task_versions, threads, topics)
 from threadscope.session import cut_lineage, new_output_dir, output_dir, prepare_session
 from threadscope.sources import plain_files, text
@@ -627,6 +627,27 @@ def restore_messages_from_text(spark, base_dir, out_path: str | None = None):
     return message_files.read_message_text(text.read_lines_by_partition(spark, out_path))
 
 
+def trace_output_to_attempts(spark, base_dir):
+    return as_of.trace_output_to_attempts(_posts(spark, base_dir), _events(spark, base_dir))
+
+
+def rolling_active_authors_per_board(spark, base_dir, days: int = 28):
+    return audiences.rolling_active_authors(_posts(spark, base_dir), days)
+
+
+def audience_from_daily_summaries(spark, base_dir, out_path: str | None = None):
+    """Stores a summary per board and day, then answers from these alone how many posts and users
+    each board had in each month."""
+    out_path = out_path or new_output_dir(spark, "daily_summaries", base_dir)
+    audiences.summarize_days(_posts(spark, base_dir), out_path)
+    month = F.trunc(F.col("day").cast("date"), "month").alias("month")
+    return audiences.audience(audiences.read_summaries(spark, out_path), month).select("platform", "board", "month", "n_posts", "n_authors_est")
+
+
+def lookalike_authors(spark, base_dir, max_edits: int = 2):
+    return lookalikes.lookalike_authors(_posts(spark, base_dir), max_edits)
+
+
 def file_thread_creators_per_board(spark, base_dir, size: int = threads.FULL_SIZE):
     """Full threads per board and their creators' posts, from the files that each manifest names."""
     prepare_session(spark)
