@@ -254,3 +254,33 @@ def test_long_texts_that_differ_late_are_not_fixed(spark):
                                    for i, end in enumerate(["one", "two", "three"])], "page_id long, url string, html string")
     found = {r["page_id"]: r["text"] for r in wrappers.extract_main_text(pages).collect()}
     assert found == {i: f"{start}{end}" for i, end in enumerate(["one", "two", "three"])}
+
+
+STORY = "<h1>Title {0}</h1><p>Story {0} begins here and goes on for a while.</p><p>It ends with {0}.</p>"
+TOLD = "Title {0}\n\nStory {0} begins here and goes on for a while.\n\nIt ends with {0}."
+
+
+@pytest.mark.parametrize("layout", [
+    '<body class="single has-sidebar comments-open"><nav>Menu</nav><article>{}</article></body>',
+    '<div id="content-sidebar-wrap"><main>{}</main><div class="sidebar">Other things</div></div>',
+    '<div class="page no-sidebar">{}</div>',
+    '<form action="/"><div class="menu">Home</div><article>{}</article></form>',
+    '<article><header class="entry-header">{}</header></article>',
+    '<article class="post">{}</article><section class="comments"><article class="comment"><p>' + "A reader says a lot. " * 20 + "</p></article></section>",
+    '<main>{}<div class="comments"><p>' + "A reader says a lot. " * 20 + "</p></div></main>",
+    '<article>{}</article><div class="related"><article>Teaser one</article><article>Teaser two</article></div>',
+])
+def test_names_never_hide_the_content(spark, layout):
+    rows = [(i, "http://h.example/", layout.format(STORY.format(i))) for i in range(3)]
+    found = wrappers.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in found} == {i: TOLD.format(i) for i in range(3)}
+
+
+def test_repeated_headings_and_copied_stories_stay(spark):
+    recipe = "<div>Our kitchen</div><h1>Dish {0}</h1><p>About dish {0}, which is good.</p><h2>Ingredients</h2><p>{0} eggs</p><h2>Method</h2><p>Boil {0} times.</p><div>Imprint</div>"
+    copied = "<h1>One story</h1><p>It is told on two pages in the same words, all of them.</p><div>Read {} times</div>"
+    rows = [(i, "http://r.example/", recipe.format(i)) for i in range(3)] + [(i, "http://c.example/", copied.format(i)) for i in (3, 4)]
+    found = {r.page_id: r.text for r in wrappers.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert [found[i] for i in range(3)] == [
+        f"Dish {i}\n\nAbout dish {i}, which is good.\n\nIngredients\n\n{i} eggs\n\nMethod\n\nBoil {i} times." for i in range(3)]
+    assert found[3] == "One story\n\nIt is told on two pages in the same words, all of them.\n\nRead 3 times"

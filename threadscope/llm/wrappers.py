@@ -7,10 +7,11 @@ neighbours fold into a repeated group. Wrappers of parts of a host align in the
 every page takes part while only small wrappers are shuffled.
 
 A page is then read along its host's wrapper. What differs between pages is content, and text
-that different pages repeat in the same place is not. Elements and names are hints: page
-furniture is left out, an ``article`` or ``main`` element in which anything differs is kept
-whole, and only where a host has no second page to compare with does such an element decide
-about the text around it.
+that different pages repeat in the same place is not, unless it is a heading amid content or
+nearly all of the page. Elements and names are hints: page furniture is left out, but never what
+lies around the content. An ``article`` or ``main`` element in which anything differs is kept whole,
+and only where a host has no second page to compare with does such an element decide about the text
+around it.
 """
 
 from __future__ import annotations
@@ -36,7 +37,12 @@ FURNITURE_NAMES = frozenset("ad ads advert adverts advertisement advertising ban
                             "cookie cookies disqus footer header masthead menu nav navbar navigation newsletter notice notices popup "
                             "promo promotion promoted related share sharing sidebar signup skip social sponsor sponsored subscribe "
                             "toolbar widget reply replies complementary contentinfo search".split())
+#: Names of what readers wrote below the content, often longer than that.
+REMARKS = frozenset("comment comments disqus replies reply".split())
 MAIN = frozenset(("article", "main"))
+HEADINGS = frozenset(("h1", "h2", "h3", "h4", "h5", "h6"))
+#: With less than this share of the text left, the pages compared are copies of each other.
+LEAST_SHARE = 0.2
 #: The first item of a wrapper, a slot once two different pages are aligned.
 PAGE = "#page"
 #: An opening tag of the first kind ends an open element of the second.
@@ -79,7 +85,7 @@ def read_page(source: str) -> tuple[list, list[str]]:
         name = (token[3] or "").lower()
         if not name:
             continue
-        names = "" if token[2] or name in INLINE and "=" not in token[4] else ".".join(sorted(
+        names = "" if token[2] or name in ("html", "body") or name in INLINE and "=" not in token[4] else ".".join(sorted(
             {w for m in NAMES.finditer(token[4]) for w in re.split(r"[^a-z]+", (m[1] or m[2] or m[3] or "").lower()) if w in FURNITURE_NAMES}))
         if name in INLINE and not names and not (token[2] and any(tag(n) == name for n in stack)):
             if name == "br":
@@ -162,18 +168,59 @@ def align(a: list, b: list) -> list:
     return fold(out + [optional(x) for x in a[i:] + b[j:]])
 
 
-def _is_furniture(label: str, in_main: bool) -> bool:
-    name, _, names = label.partition(".")
-    return bool(names) and name not in MAIN or name in FURNITURE and not (in_main and name == "header")
+def _hints(node: list) -> tuple[str, set[str]]:
+    name, *names = node[0].split(".")
+    return name, set(names)
+
+
+def _texts_in(node: list) -> list[int]:
+    return [node[1]] if node[0] == "#" else [k for inner in node[1] for k in _texts_in(inner)]
+
+
+def content_around(nodes: list, texts: list[str]) -> tuple[set[int], set[int]]:
+    """Where a page's content lies: the identities of its longest ``article`` or ``main`` element and of all
+    elements around that one, and the texts in it. On a page without one, no elements, and
+    the texts outside of furniture and remarks."""
+    best, open_texts = (-1, (), []), []
+
+    def walk(ns: list, path: tuple) -> None:
+        nonlocal best
+        for n in ns:
+            name, names = _hints(n)
+            if n[0] == "#":
+                open_texts.append(n[1])
+            elif name in MAIN and not names & REMARKS:
+                inside = _texts_in(n)
+                open_texts.extend(inside)
+                best = max(best, (sum(len(texts[k]) for k in inside), (*path, id(n)), inside), key=lambda b: b[0])
+            elif names & REMARKS or name in FURNITURE and name != "form":
+                hidden = len(open_texts)
+                walk(n[1], (*path, id(n)))
+                del open_texts[hidden:]
+            else:
+                walk(n[1], (*path, id(n)))
+
+    walk(nodes, ())
+    return set(best[1]), set(best[2] if best[1] else open_texts)
 
 
 def main_texts(nodes: list, texts: list[str], wrapper: list | None) -> list[str]:
     """The texts of a page that are content by its host's wrapper, in page order."""
-    def has_main(ns) -> bool:
-        return any(n[0] != "#" and (n[0].split(".")[0] in MAIN or has_main(n[1])) for n in ns)
-
     alone = not wrapper or wrapper[0][2] is not None  # no other page to compare with
-    only_main, fixed = has_main(nodes), set()
+    around, core = content_around(nodes, texts)
+    half = sum(len(texts[k]) for k in core) / 2
+    fixed, headings = set(), set()
+
+    def is_furniture(n: list, in_main: bool) -> bool:
+        name, names = _hints(n)
+        if id(n) in around:
+            return False
+        if in_main:
+            names.discard("header")  # an article's own
+        if names & REMARKS or name in FURNITURE and name != "form" and not (in_main and name == "header"):
+            return True
+        hinted = name == "form" or bool(names) and name not in MAIN
+        return hinted and sum(len(texts[k]) for k in _texts_in(n) if k in core) <= half
 
     def walk(ns: list, items: list | None, in_main: bool) -> list[int]:
         found, at = [], 0
@@ -184,22 +231,30 @@ def main_texts(nodes: list, texts: list[str], wrapper: list | None) -> list[str]
                 if place is not None:
                     item, at = items[place], place
             if n[0] == "#":
-                if alone and only_main and not in_main:
+                if alone and around and not in_main:
                     continue
                 if item and item[2] and not item[2][1] and item[2][0] == xxhash.xxh3_64_hexdigest(texts[n[1]]):
                     fixed.add(n[1])
                 found.append(n[1])
-            elif not _is_furniture(n[0], in_main):
-                starts_main = not in_main and n[0].split(".")[0] in MAIN
+            elif not is_furniture(n, in_main):
+                name = _hints(n)[0]
+                starts_main = not in_main and name in MAIN
                 inside = walk(n[1], item and item[2], in_main or starts_main)
                 if starts_main and not fixed.issuperset(inside):
                     fixed.difference_update(inside)
+                if name in HEADINGS:
+                    headings.update(inside)
                 found += inside
         return found
 
     content = walk(nodes, wrapper, False)
-    rest = set(content) - fixed
-    return [texts[k] for k in content if k in rest or not rest]
+    differing = [at for at, k in enumerate(content) if k not in fixed]
+    for at in reversed(range(differing[0], len(content) - 1) if differing else ()):
+        if content[at] in headings and content[at + 1] not in fixed:
+            fixed.discard(content[at])
+    kept = [texts[k] for k in content if k not in fixed]
+    everything = [texts[k] for k in content]
+    return kept if sum(map(len, kept)) > LEAST_SHARE * sum(map(len, everything)) else everything
 
 
 @lru_cache(maxsize=512)
