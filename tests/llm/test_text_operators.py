@@ -284,3 +284,35 @@ def test_repeated_headings_and_copied_stories_stay(spark):
     assert [found[i] for i in range(3)] == [
         f"Dish {i}\n\nAbout dish {i}, which is good.\n\nIngredients\n\n{i} eggs\n\nMethod\n\nBoil {i} times." for i in range(3)]
     assert found[3] == "One story\n\nIt is told on two pages in the same words, all of them.\n\nRead 3 times"
+
+
+def test_no_two_people_share_a_surrogate(spark):
+    draw = np.random.default_rng(4)
+    names = {"".join(draw.choice(list(letters)) for letters in form) for form in ("AEIOU aeiou".split()[:1] + ["bcdklnrv", "aeiou"], ["EAJL", "aeiou", "nrs", "aeo"])
+             for _ in range(500)} | set(surrogates.MALE_NAMES) | set(surrogates.FEMALE_NAMES)  # most are made up
+    people = spark.createDataFrame([(f"Mrs {name}",) for name in names if len(name) > 1], "text string")
+    for key in ("threadscope", "another"):
+        assert surrogates.replace_personal_data(people, key).select("text").distinct().count() == people.count()
+
+
+def test_more_kinds_are_replaced_whole(spark):
+    entities = [  # what stays and what is replaced; all made up
+        ("", "Contact" + "." * 70 + "john@example.org"), ("", "müller@example.de"), ("", "a" * 3000 + "@example.org"), ("number ", "123-45-6789"),
+        ("host ", "2001:db8:0:0:8a2e:370:7334:1"), ("host ", "fe80::8a2e:370"), ("key sk_live_", "abcdefghijklmnopqrstuvwx"),
+        ("key AKIA", "ABCDEFGHIJKLMNOP"), ("account GB", "82 WEST 1234 5698 7654 32"), ("account DE", "89370400440532013000")]
+    plain = "std::vector a::b at 12:30:45, see 10:20 and KEY::VALUE"
+    frame = spark.createDataFrame([*((i, f"{kept}{told} end") for i, (kept, told) in enumerate(entities)), (99, plain)], "i int, text string")
+    found = {r.i: r for r in surrogates.replace_personal_data(frame, "key").collect()}
+    assert found[99].text == plain
+    for i, (kept, told) in enumerate(entities):
+        text = found[i].text
+        assert found[i].n_entities == 1 and text.startswith(kept) and text.endswith(" end") and len(text) == len(kept + told) + 4
+        new = text[len(kept):-4]
+        assert not any(piece in new for piece in re.findall(r"\w{4,}", told.partition("@")[0]))
+
+
+@pytest.mark.parametrize("text", ["это был первый день и он не знал что делать в городе с людьми", "to jest dom i nie ma w nim nikogo na górze",
+                                  "det är en dag som alla andra och ingen vet", "αυτό είναι το σπίτι και η αυλή του"])
+def test_stop_words_of_many_languages(spark, text):
+    long = spark.createDataFrame([(" ".join(f"{text} {i}" for i in range(12)),)], "text string")
+    assert quality.judge_texts(long).first().stop_word_share > 0.1

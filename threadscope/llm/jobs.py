@@ -2,12 +2,13 @@
 
 Vocabulary files lie in the folder that the environment variable ``TOKENIZER_DIR`` names. The
 key of surrogates comes from ``spark.threadscope.surrogate.key``; whoever knows it could
-undo them.
+undo them. Without that setting each run draws a key of its own and forgets it.
 """
 
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -62,7 +63,7 @@ def linked_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def surrogate_key(spark: SparkSession) -> str:
-    return spark.conf.get(SURROGATE_KEY_CONF, "threadscope")
+    return spark.conf.get(SURROGATE_KEY_CONF, None) or secrets.token_hex(32)
 
 
 def private_documents(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -10,12 +10,20 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: The most frequent function words of English, German, French and Spanish.
+#: Frequent function words: English, German, French, Spanish; then in each line two or three
+#: further languages, among them Italian, Portuguese, Dutch, the Nordic and Slavic ones, Greek, Turkish,
+#: Arabic, Hebrew, Persian, Hindi, Indonesian and Vietnamese.
 STOP_WORDS = (
     "the", "be", "to", "of", "and", "that", "have", "with", "is", "was", "for", "in", "it", "on", "are",
     "der", "die", "das", "und", "ist", "von", "den", "mit", "des", "dem", "ein", "eine", "nicht", "zu",
     "le", "la", "les", "de", "et", "est", "un", "une", "que", "dans", "pour", "qui", "du", "en",
     "el", "los", "las", "y", "del", "por", "con", "se", "para", "su", "al",
+    "il", "di", "che", "non", "per", "sono", "da", "o", "os", "não", "em", "um", "uma", "com", "do", "het", "een", "van", "niet", "op",
+    "och", "att", "som", "på", "är", "og", "det", "er", "til", "ja", "ei", "että", "oli", "hän", "ovat",
+    "i", "w", "nie", "się", "na", "jest", "że", "a", "je", "že", "v", "és", "az", "hogy", "nem", "și", "în", "este", "să",
+    "и", "в", "не", "на", "что", "с", "он", "і", "у", "та", "що", "е", "да", "се", "και", "το", "να", "η", "του", "της", "είναι",
+    "ve", "bir", "bu", "için", "ile", "من", "في", "على", "أن", "و", "של", "את", "על", "לא", "به", "از", "که", "را",
+    "के", "है", "में", "की", "और", "yang", "dan", "dengan", "untuk", "ini", "và", "của", "là", "có", "không",
 )
 
 #: measure, smallest value, largest value (null: no bound); a text must meet every line.

@@ -1,7 +1,7 @@
 """Replacement of personal data by keyed surrogates of the same kind and form.
 
-Electronic addresses, telephone and card numbers, network addresses, secrets and titled
-personal names are found by patterns; the names that a text gives with a title are then found
+Electronic addresses, telephone, card, account and social security numbers, network addresses, secrets
+and titled personal names are found by patterns; the names that a text gives with a title are then found
 in all of that text, also where they stand alone. Each entity is replaced by a keyed permutation of its
 own characters' alphabets: digits become digits and letters become letters of the same case,
 script and sound (vowel or consonant), everything else stays. Because each alphabet is
@@ -13,6 +13,7 @@ of their gender.
 
 from __future__ import annotations
 
+from collections import Counter
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -29,10 +30,18 @@ PARTICLES = "von|van|vom|zu|zum|zur|der|den|de|du|des|del|della|di|da|la|las|los
 NAME_WORD = r"\p{Lu}(?:[\p{L}\p{M}]++|(?=['’]\p{Lu}))(?:['’-]\p{Lu}[\p{L}\p{M}]++)*+"
 TITLED = (rf"(?<![\p{{L}}\d])(?:(?:{TITLES})\.? ){{1,3}}(?:\p{{Lu}}\.[ -]?){{0,4}}(?:(?:{PARTICLES}) ){{0,3}}{NAME_WORD}"
           rf"(?: (?:\p{{Lu}}\. ){{0,3}}(?:(?:{PARTICLES}) ){{0,3}}{NAME_WORD}){{0,2}}")
-MALE_NAMES = ("Adam", "Anton", "Carlos", "Daniel", "David", "Erik", "Felix", "Hugo", "Jakob", "James", "John",
-              "Juan", "Karl", "Louis", "Martin", "Michael", "Oscar", "Paul", "Peter", "Robert", "Simon", "Thomas")
-FEMALE_NAMES = ("Alice", "Ana", "Anna", "Carla", "Clara", "Elena", "Emma", "Eva", "Helena", "Ines", "Jane",
-                "Julia", "Laura", "Lena", "Lucia", "Maria", "Marie", "Mary", "Nina", "Rosa", "Sara", "Sofia")
+MALE_NAMES = ("Adam", "Adrian", "Alberto", "Alexander", "Andreas", "Andrew", "Anthony", "Anton", "Antonio", "Benjamin", "Bernard", "Brian",
+              "Carlos", "Charles", "Christian", "Christopher", "Claude", "Daniel", "David", "Diego", "Dieter", "Edward", "Enrique", "Erik",
+              "Felix", "Fernando", "Francisco", "Frank", "Friedrich", "George", "Hans", "Heinrich", "Henri", "Hugo", "Jakob", "James",
+              "Javier", "Jean", "John", "Joseph", "Juan", "Karl", "Kevin", "Klaus", "Louis", "Lukas", "Manuel", "Marcel", "Mark", "Martin",
+              "Matthew", "Michael", "Miguel", "Nicolas", "Oscar", "Pablo", "Patrick", "Paul", "Pedro", "Peter", "Philippe", "Pierre",
+              "Richard", "Robert", "Simon", "Stefan", "Steven", "Thomas", "Tobias", "William", "Wolfgang")
+FEMALE_NAMES = ("Alice", "Amanda", "Ana", "Angela", "Anna", "Barbara", "Beatriz", "Brigitte", "Camille", "Carla", "Carmen", "Caroline",
+                "Catherine", "Charlotte", "Christine", "Clara", "Claudia", "Deborah", "Diana", "Dolores", "Dorothy", "Elena", "Elizabeth",
+                "Emily", "Emma", "Eva", "Florence", "Hannah", "Heike", "Helen", "Helena", "Ines", "Ingrid", "Isabel", "Jane", "Jennifer",
+                "Jessica", "Julia", "Karen", "Katharina", "Laura", "Lena", "Linda", "Lisa", "Lucia", "Margaret", "Maria", "Marie", "Marta",
+                "Mary", "Monika", "Nathalie", "Nina", "Olivia", "Patricia", "Petra", "Pilar", "Rachel", "Renate", "Rosa", "Ruth", "Sabine",
+                "Sandra", "Sara", "Sofia", "Sophie", "Susan", "Teresa", "Ursula", "Victoria", "Zelda")
 
 NORTH_AMERICAN = r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\)|\d{3})[ .-]\d{3}[ .-]?\d{4}"
 #: The same without the numbers of other countries that happen to be grouped alike.
@@ -40,11 +49,19 @@ NORTH_AMERICAN_ONLY = r"^(?:\+1[ .-]?)?\(?(?:[1-9]\d\d|\d{3}(?=\D{1,2}555))\)?[
 #: What stays of other telephone numbers: country code, leading zero and the digit that tells the kind of line.
 DIALLED_FIRST = (r"^(?:(?:\+|00)(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3}))?0?\d")
 
+#: How secret keys of well-known services begin.
+TOKEN_STARTS = "[spr]k_(?:live|test)_|gh[opsu]_|github_pat_|glpat-|xox[abprs]-|AKIA|AIza|eyJ"
+
 #: kind and pattern, in the order in which they are tried at each place of a text. Each starts
 #: with a cheap test of the place, as most places of a text start no entity.
 PATTERNS = {
-    "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,64}+@[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63}){1,6}",
+    "email": r"(?<![\p{L}\p{M}\d._%+-])[\p{L}\p{M}\d._%+-]++@[\p{L}\d-]{1,63}(?:\.[\p{L}\d-]{1,63}){1,6}",
+    "token": rf"(?<!\w)(?:{TOKEN_STARTS})[0-9A-Za-z_-]{{12,}}+",
     "secret": r"(?<!\w)(?=[0-9A-Fa-f]{32})(?=[0-9]{0,31}[A-Fa-f])(?=[A-Fa-f]{0,31}[0-9])[0-9A-Fa-f]{32,}+(?!\w)",
+    "address6": (r"(?<![\w:.])(?=[0-9A-Fa-f:]{0,39}\d)(?:(?:[0-9A-Fa-f]{1,4}:){7}[0-9A-Fa-f]{1,4}|"
+                 r"(?:[0-9A-Fa-f]{1,4}(?::[0-9A-Fa-f]{1,4}){0,5})?::(?:[0-9A-Fa-f]{1,4}(?::[0-9A-Fa-f]{1,4}){0,5})?)(?![\w:])"),
+    "account": r"(?<!\w)(?=[A-Z]{2}\d)[A-Z]{2}\d{2}(?: ?[0-9A-Z]{4}){2,7}(?: ?[0-9A-Z]{1,3})?(?!\w)",
+    "number": r"(?=\d)(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])",
     "address": r"(?=\d)(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\d)",
     "card": r"(?=\d)(?<![\w-])\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7}(?![\w-])",
     "phone": r"(?=[\d(+])(?<!\w)(?:" + "|".join((
@@ -68,6 +85,9 @@ ALPHABETS = ("0123456789", "aeiou", "bcdfghjklmnpqrstvwxyz", "AEIOU", "BCDFGHJKL
              "аеиоуыэюя", "бвгджзклмнпрстфхцчшщ", "АЕИОУЫЭЮЯ", "БВГДЖЗКЛМНПРСТФХЦЧШЩ")
 HEX = ("0123456789abcdef", "0123456789ABCDEF")
 ROUNDS = 4
+#: How many listed names have the same form at most, and so can follow each other in a permutation.
+MOST_ALIKE = max(Counter(tuple(next(i for i, letters in enumerate(ALPHABETS) if c in letters) for c in name)
+                         for name in MALE_NAMES + FEMALE_NAMES).values())
 
 
 def _shifted(text: Column, by: Column, key: str, alphabets) -> Column:
@@ -111,8 +131,11 @@ def _renamed(word: Column, key: str) -> Column:
         listed = F.array(*map(F.lit, names))
         return F.get(listed, (F.array_position(listed, word).cast("int") - 1 + turn) % len(names))
 
+    # a name that would become a listed one moves on until it becomes another, so no two names meet
+    unlisted = F.aggregate(F.sequence(F.lit(1), F.lit(MOST_ALIKE)), permuted(word, key),
+                           lambda name, _: F.when(name.isin(*MALE_NAMES, *FEMALE_NAMES), permuted(name, key)).otherwise(name))
     return (F.when(word.isin(*MALE_NAMES), turned(MALE_NAMES)).when(word.isin(*FEMALE_NAMES), turned(FEMALE_NAMES))
-            .otherwise(permuted(word, key)))
+            .otherwise(unlisted))
 
 
 def surrogate(entity: Column, key: str) -> Column:
@@ -123,9 +146,9 @@ def surrogate(entity: Column, key: str) -> Column:
         """The digits changed as one number and put back between the separators."""
         return let(let(digits, changed), lambda d: _fill(F.struct(entity.alias("e"), d.alias("d"))))
 
-    def secret(alphabets) -> Column:
+    def secret(alphabets, text: Column = entity) -> Column:
         """Changed in parts of 64 characters, so that the work grows only with the length."""
-        parts = F.regexp_extract_all(entity, F.lit("(.{1,64})"), F.lit(1))
+        parts = F.regexp_extract_all(text, F.lit("(.{1,64})"), F.lit(1))
         return F.array_join(F.transform(parts, lambda part: permuted(part, key, alphabets)), "")
 
     kept = F.length(F.regexp_replace(F.regexp_extract(F.regexp_replace(entity, r"[^\d+]", ""), DIALLED_FIRST, 0), r"\+", ""))
@@ -138,9 +161,14 @@ def surrogate(entity: Column, key: str) -> Column:
         word.rlike(rf"^(?:(?:{TITLES})\.?|{PARTICLES})$"), word).otherwise(_renamed(word, key))), " ")
     user, host = F.substring_index(entity, "@", 1), F.substring_index(entity, "@", -1)
     top = F.substring_index(host, ".", -1)
-    mail = F.concat(permuted(F.lower(user), key), F.lit("@"),
+    mail = F.concat(secret(ALPHABETS, F.lower(user)), F.lit("@"),
                     permuted(F.lower(F.substr(host, F.lit(1), F.length(host) - F.length(top) - 1)), key), F.lit("."), top)
+    start = F.regexp_extract(entity, rf"^(?:{TOKEN_STARTS}|[A-Z]{{2}}(?=\d))", 0)
     return (F.when(entity.contains("@"), mail)
+            .when(entity.rlike(f"^(?:{TOKEN_STARTS})") | entity.rlike(f"^{PATTERNS['account']}$"),
+                  F.concat(start, secret(ALPHABETS, F.substr(entity, F.length(start) + 1, F.length(entity)))))
+            .when(entity.contains(":"), permuted(F.lower(entity), key, HEX[:1]))
+            .when(entity.rlike(f"^{PATTERNS['number']}$"), refilled(lambda d: permuted(d, key)))
             .when(entity.rlike(r"^\d{1,3}(\.\d{1,3}){3}$"), address)
             .when(entity.rlike(r"^[0-9a-fA-F]{32,}$"), F.when(entity.rlike("[a-f]"), secret(HEX[:1])).otherwise(secret(HEX[1:])))
             .when(entity.rlike(r"^\p{L}"), person)
@@ -183,7 +211,7 @@ def replace_personal_data(docs: DataFrame, key: str, column: str = "text") -> Da
     """
     anything = "|".join(f"(?:{p})" for p in PATTERNS.values())
     text = F.col(column)
-    likely = text.rlike(rf"@|\d{{3}}|\d\.\d+\.\d|\+\d|\d\d[ /-]\d\d|[0-9A-Fa-f]{{32}}|{TITLED}")
+    likely = text.rlike(rf"@|\d{{3}}|\d\.\d+\.\d|\+\d|\d\d[ /-]\d\d|[0-9A-Fa-f]{{32}}|:[0-9A-Fa-f]{{0,4}}:|{TOKEN_STARTS}|{TITLED}")
     # the words of titled names are looked for in the whole text; they hold letters, hyphens and apostrophes only
     names = F.array_distinct(F.flatten(F.transform(F.regexp_extract_all(text, F.lit(f"({TITLED})"), F.lit(1)), lambda name: F.regexp_extract_all(
         F.regexp_replace(name, rf"^(?:(?:{TITLES})\.? )+", ""), F.lit(f"({NAME_WORD})"), F.lit(1)))))
