@@ -6,7 +6,7 @@ The SQL lives beside each operator; this module only gathers it for the tests.
 from __future__ import annotations
 
 from threadscope.operators import (as_of, audiences, authors, canonical, contrasts, coverage, crawl_output, fetching, frontier, graph, lexicon, message_files,
-                                   message_stats, task_versions, threads, topics)
+                                   message_stats, search_index, task_versions, threads, topics)
 
 ORACLE_SQL: dict[str, str] = {
     "read_manifest_files": message_files.READ_MANIFEST_FILES_SQL,
@@ -15,6 +15,7 @@ ORACLE_SQL: dict[str, str] = {
     "read_messages_as_of": task_versions.READ_MESSAGES_AS_OF_SQL,
     "trace_output_to_attempts": as_of.TRACE_OUTPUT_TO_ATTEMPTS_SQL,
     "rolling_active_authors_per_board": audiences.ROLLING_ACTIVE_AUTHORS_SQL,
+    "message_search_index": search_index.MESSAGE_SEARCH_INDEX_SQL,
     "audit_task_output": coverage.AUDIT_TASK_OUTPUT_SQL,
     "rerun_effect_per_task": coverage.RERUN_EFFECT_PER_TASK_SQL,
     "board_keywords": contrasts.BOARD_KEYWORDS_SQL,

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadscope.operators import (approx, as_of, audiences, authors, canonical, contrasts, coverage, crawl_output, extract, fetching, frontier,
-                                   graph, lexicon, lookalikes, message_files, message_stats, models, similarity,
+                                   graph, lexicon, lookalikes, message_files, message_stats, models, recrawl, search_index, similarity,
                                    task_versions, threads, topics)
 from threadscope.session import cut_lineage, new_output_dir, output_dir, prepare_session
 from threadscope.sources import plain_files, text
@@ -648,6 +648,21 @@ def lookalike_authors(spark, base_dir, max_edits: int = 2):
     return lookalikes.lookalike_authors(_posts(spark, base_dir), max_edits)
 
 
+def message_search_index(spark, base_dir, out_path: str | None = None):
+    """Writes the word index over the canonical messages and returns it as read back."""
+    out_path = out_path or output_dir(spark, "search_index", base_dir)
+    search_index.write_index(search_index.index_words(_canon(spark, base_dir)), out_path)
+    return spark.read.parquet(out_path).drop("folder")
+
+
+def plan_topic_recrawl(spark, base_dir, out_path: str | None = None):
+    """Writes the topic pages to fetch again as a work list, replacing the earlier one, and returns them."""
+    out_path = out_path or output_dir(spark, "topic_recrawl", base_dir)
+    due = cut_lineage(recrawl.plan_topic_recrawl(_pages(spark, base_dir)))
+    text.write_work_list(due, out_path, ["url", "platform"])
+    return due
+
+
 def file_thread_creators_per_board(spark, base_dir, size: int = threads.FULL_SIZE):
     """Full threads per board and their creators' posts, from the files that each manifest names."""
     prepare_session(spark)
