@@ -88,14 +88,18 @@ def _curve(spark: SparkSession, per_idx: DataFrame, n_threads_col: str, size: in
     return curve.select("idx", F.try_divide(F.coalesce(F.col("total"), F.lit(0.0)), n).alias("value"))
 
 
-def thread_pace_curve(threads: DataFrame, size: int = FULL_SIZE) -> DataFrame:
+def thread_pace_curve(threads: DataFrame, size: int = FULL_SIZE, tz: str | None = None) -> DataFrame:
     """Mean seconds since the thread's first post at each position ``post_idx``.
 
+    Post times are clock times. With ``tz``, they are read as those of that time zone, whose clocks
+    may have changed in between.
+
     With an ``is_full`` column (threads cut from files, trailing partial block kept), every
     row adds to the sums but only full threads count in ``N``, as the original study did.
     """
     spark = threads.sparkSession
-    elapsed = F.timestamp_diff("SECOND", F.col("thread_start"), F.col("posted_at"))
+    start, end = (F.convert_timezone(F.lit(tz), F.lit("UTC"), c) if tz else F.col(c) for c in ("thread_start", "posted_at"))
+    elapsed = F.timestamp_diff("SECOND", start, end)
     counted = F.col("is_full") if "is_full" in threads.columns else F.lit(True)
     per_idx = (threads.where(F.col("post_idx") < size)
                .groupBy(F.col("post_idx").alias("idx"))

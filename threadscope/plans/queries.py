@@ -134,8 +134,8 @@ def full_threads(spark, base_dir):
     return threads.full_threads(_long_topics(spark, base_dir))
 
 
-def thread_pace_curve(spark, base_dir):
-    return threads.thread_pace_curve(threads.full_thread_rows(_long_topics(spark, base_dir)))
+def thread_pace_curve(spark, base_dir, tz: str | None = None):
+    return threads.thread_pace_curve(threads.full_thread_rows(_long_topics(spark, base_dir)), tz=tz)
 
 
 def contributor_rank_curve(spark, base_dir):
