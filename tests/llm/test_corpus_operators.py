@@ -81,6 +81,8 @@ def test_mixing_reaches_its_weights(spark):
     for source in sizes:  # every tenth of the order holds the same mix
         for tenth in range(10):
             assert tenths.get((source, tenth), 0) == pytest.approx(got[source] / 10, rel=0.25)
+    met_by_key = mixing.mix_sources(docs, tokens, max_passes=3.0, sent_blocks=0)  # as with very many sources
+    assert met_by_key.exceptAll(mixed).count() == mixed.exceptAll(met_by_key).count() == 0
     even = {r.source: r["count"] for r in mixing.mix_sources(docs, tokens, entropy=1.38).groupBy("source").count().collect()}
     weights = np.array(list(even.values())) / sum(even.values())
     assert -(weights * np.log(weights)).sum() == pytest.approx(1.38, abs=0.01)

@@ -316,3 +316,19 @@ def test_more_kinds_are_replaced_whole(spark):
 def test_stop_words_of_many_languages(spark, text):
     long = spark.createDataFrame([(" ".join(f"{text} {i}" for i in range(12)),)], "text string")
     assert quality.judge_texts(long).first().stop_word_share > 0.1
+
+
+def test_wrappers_do_not_depend_on_the_order_of_pages(spark):
+    draw = random.Random(4)
+    rows = []
+    for host in range(40):  # made-up pages whose blocks differ in kind and number
+        for page in range(5):
+            blocks = [f"<{t}>{draw.choice(['Menu', 'More', f'text {host} {page} {k}'])}</{t}>"
+                      for k, t in enumerate(draw.choices(["p", "h2", "div", "ul", "section"], k=draw.randrange(2, 9)))]
+            rows.append((len(rows), f"http://h{host}.example/{page}", f"<body>{''.join(blocks)}</body>"))
+    texts = []
+    for parts in (1, 3, 8):
+        draw.shuffle(rows)
+        pages = spark.createDataFrame(rows, "page_id long, url string, html string").repartition(parts)
+        texts.append({r.page_id: r.text for r in wrappers.extract_main_text(pages).collect()})
+    assert texts[0] == texts[1] == texts[2]

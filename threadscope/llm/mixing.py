@@ -9,7 +9,9 @@ source is read once and others are repeated.
 A source's documents lie in blocks. Whole passes take all blocks, each pass in its own
 permutation; a last partial pass takes blocks in order until the source's budget is used up,
 and of the last block the matching part. Which rows are taken depends on hashes and on a
-table of blocks only, so documents are read twice and never shuffled or collected.
+table of blocks only. While that table is small it is sent to all tasks and documents aren't
+shuffled; with very many sources, documents meet it by source and fine block, so that no source
+lands in one task.
 """
 
 from __future__ import annotations
@@ -28,6 +30,8 @@ BLOCK_TOKENS = 1 << 20
 FINE_BLOCKS = 1 << 16
 MAX_PASSES = 2.0
 GRID = 16
+#: Blocks, of some hundred bytes each, that are sent to all tasks at most.
+SENT_BLOCKS = 200_000
 
 
 def token_counter(tokenizer_path: str):
@@ -74,13 +78,14 @@ def bisect_exponent(sources: DataFrame, max_passes: float | None, entropy: float
 
 
 def mix_plan(docs: DataFrame, tokens: Column, max_passes: float = MAX_PASSES, entropy: float | None = None,
-             blocks: int = BLOCKS) -> tuple[DataFrame, DataFrame]:
-    """Sources and blocks.
+             blocks: int = BLOCKS) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Sources, blocks and fine blocks.
 
     Sources: ``source_key, blocks, passes, wanted``: into how many blocks a source is cut, how
     often it is read whole, and how often in all. Blocks: ``source_key, block, part, start,
     width``: which part of a block a last pass takes, and where in that pass the block starts
-    and how much of it the whole block would fill.
+    and how much of it the whole block would fill. Fine blocks: ``source_key, fine``, those with
+    documents.
     """
     fine = cut_lineage(docs.select(_source().alias("source_key"), _fine_block().alias("fine"), tokens.alias("tokens"))
                        .groupBy("source_key", "fine").agg(F.sum("tokens").cast("double").alias("tokens")))
@@ -95,15 +100,16 @@ def mix_plan(docs: DataFrame, tokens: Column, max_passes: float = MAX_PASSES, en
         "source_key", F.col("tokens").alias("all_tokens"), wanted.alias("wanted"),
         F.least(F.pow(F.lit(2.0), F.ceil(F.log2(least))), F.lit(float(FINE_BLOCKS))).cast("int").alias("blocks"))
         .withColumn("passes", passes).withColumn("wanted", F.greatest("wanted", "passes")))
-    sizes = (fine.join(F.broadcast(sources), "source_key").withColumn("block", _block())
+    sizes = (fine.join(sources, "source_key").withColumn("block", _block())
              .groupBy("source_key", "block").agg(F.coalesce(F.sum("tokens"), F.lit(0.0)).alias("tokens"),
                                                  F.first((F.col("wanted") - F.col("passes")) * F.col("all_tokens")).alias("last")))
     order = Window.partitionBy("source_key").orderBy(_draw("last", "source_key", "block"), "block")  # one row per block
     before = F.sum("tokens").over(order) - F.col("tokens")
     part = F.least(F.greatest((F.col("last") - F.col("before")) / F.greatest("tokens", F.lit(1.0)), F.lit(0.0)), F.lit(1.0))
     last = F.greatest("last", F.lit(1e-9))
-    return sources.drop("all_tokens"), sizes.withColumn("before", before).select(
-        "source_key", "block", part.alias("part"), (F.col("before") / last).alias("start"), (F.col("tokens") / last).alias("width"))
+    parts = cut_lineage(sizes.withColumn("before", before).select(
+        "source_key", "block", part.alias("part"), (F.col("before") / last).alias("start"), (F.col("tokens") / last).alias("width")))
+    return sources.drop("all_tokens"), parts, fine.select("source_key", "fine")
 
 
 def _fine_block() -> Column:
@@ -116,7 +122,7 @@ def _block() -> Column:
 
 
 def mix_sources(docs: DataFrame, tokens: Column, max_passes: float = MAX_PASSES, entropy: float | None = None,
-                blocks: int = BLOCKS) -> DataFrame:
+                blocks: int = BLOCKS, sent_blocks: int = SENT_BLOCKS) -> DataFrame:
     """Each row of ``docs`` as often as its source's weight asks for, with ``pass_no`` and
     ``position``.
 
@@ -124,12 +130,12 @@ def mix_sources(docs: DataFrame, tokens: Column, max_passes: float = MAX_PASSES,
     so each stretch of it holds the target mix. A source's passes follow each other, and blocks
     change places from pass to pass. A source has at least ``blocks`` blocks, and more as its
     tokens grow. Sources without tokens are taken once; null sources count as one source. Input
-    columns of the two names are replaced.
+    columns of the two names are replaced. Up to ``sent_blocks`` blocks are sent to all tasks; the
+    result is the same with more.
     """
-    sources, parts = mix_plan(docs, tokens, max_passes, entropy, blocks)
-    kept = [c for c in docs.columns if c.lower() not in (
-        "pass_no", "position", "source_key", "fine", "block", "blocks", "passes", "wanted", "part", "start", "width")]
-    rows = docs.select(*kept, _source().alias("source_key"), _fine_block().alias("fine"), _draw("row", "doc_id", "text").alias("_row"))
+    sources, parts, fine = mix_plan(docs, tokens, max_passes, entropy, blocks)
+    kept = [F.col(c) for c in docs.columns if c.lower() not in ("pass_no", "position")]
+    rows = docs.select(F.struct(*kept).alias("_document"), _source().alias("source_key"), _fine_block().alias("fine"), _draw("row", "doc_id", "text").alias("_row"))
     taken = F.col("passes") + (F.col("_row") < F.col("part")).cast("int")
     # an odd factor and a shift make a permutation of the blocks for each pass
     turn = F.pmod(F.xxhash64(F.lit("turn"), "source_key", "pass_no"), F.lit(1 << 20))
@@ -137,7 +143,12 @@ def mix_sources(docs: DataFrame, tokens: Column, max_passes: float = MAX_PASSES,
     whole = (place + _draw("order", "_row", "pass_no")) / F.col("blocks")
     last = F.least(F.col("start") + F.col("_row") * F.col("width"), F.lit(1.0)) * (F.col("wanted") - F.col("passes"))
     position = F.when(F.col("pass_no") < F.col("passes"), F.col("pass_no") + whole).otherwise(F.col("passes") + last) / F.col("wanted")
-    return (rows.join(F.broadcast(sources), "source_key").withColumn("block", _block())
-            .join(F.broadcast(parts), ["source_key", "block"])
+    if parts.count() <= sent_blocks:  # each source has a block, so there are no more sources
+        planned = rows.join(F.broadcast(sources), "source_key").withColumn("block", _block()).join(
+            F.broadcast(parts), ["source_key", "block"])
+    else:
+        plan = fine.join(sources, "source_key").withColumn("block", _block()).join(parts, ["source_key", "block"])
+        planned = rows.join(plan, ["source_key", "fine"])
+    return (planned
             .withColumn("pass_no", F.explode(F.sequence(F.lit(0), taken - 1)))
-            .withColumn("position", F.least(position, F.lit(1 - 2.0 ** -40))).select(*kept, "pass_no", "position"))
+            .withColumn("position", F.least(position, F.lit(1 - 2.0 ** -40))).select("_document.*", "pass_no", "position"))

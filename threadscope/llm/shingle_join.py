@@ -3,11 +3,14 @@
 1. A document is its set of five-word shingles. Documents with equal sets form one class
    right away, however many they are. Each class gets a signature of min-hashes, which a
    number of prefix trees hold in sorted order.
-2. In every tree, classes that share a prefix are candidates. The prefix starts at full depth
-   and is shortened until a pair at the threshold meets in some tree with the target
-   probability; a more similar pair meets more surely.
-3. Candidates whose signatures agree well enough are joined into clusters: within a tree's
-   node only groups are kept, never all pairs, and a large node is split into blocks.
+2. In every tree, classes that share a prefix are candidates, those with the longest shared
+   prefixes first. Candidates whose signatures agree well enough are joined into clusters:
+   within a tree's node only groups are kept, never all pairs, and a large node is split into
+   blocks.
+3. Prefixes are then shortened, but only where that can find anything new: a shorter prefix
+   shared within one cluster alone is passed over. Shortening ends once a pair at the
+   threshold meets in some tree with the target probability; a more similar pair meets more
+   surely.
 4. The texts of each cluster come together once, in blocks, for the exact Jaccard index of all
    their pairs. Blocks return counts and groups instead of pairs.
 """
@@ -122,22 +125,23 @@ def similar_groups(signatures: np.ndarray, nodes: np.ndarray, least: float) -> n
     return low
 
 
-def candidate_edges(classes: DataFrame, threshold: float, trees: int, depth: int, recall: float,
+def candidate_edges(classes: DataFrame, threshold: float, trees: int, depth: int, size: int,
                     node_block: int) -> DataFrame:
-    """``node, low``: classes joined with the smallest one of their group in some tree node."""
-    size = prefix_depth(threshold, trees, depth, recall)
+    """``node, low``: classes joined with the smallest one of their group among those that share
+    ``size`` hashes in some tree. Prefixes shared within one ``cluster`` only are passed over."""
     prefixes = F.explode(F.transform(F.sequence(F.lit(0), F.lit(trees - 1)), lambda t: F.struct(
         t.alias("tree"), F.substr(F.col("signature"), t * depth + 1, F.lit(size)).alias("prefix"))))
-    held = classes.select("node", prefixes.alias("at")).select("node", "at.tree", "at.prefix")
+    held = classes.select("node", "cluster", prefixes.alias("at")).select("node", "cluster", "at.tree", "at.prefix")
     # trees often hold the same classes in a node; one node of each such set is enough
     shared = (held.groupBy("tree", "prefix").agg(F.count(F.lit(1)).alias("n"), F.min("node").alias("first"),
-                                                 F.bit_xor(F.xxhash64("node")).alias("members")).where("n > 1")
+                                                 F.bit_xor(F.xxhash64("node")).alias("members"),
+                                                 F.min("cluster").alias("low"), F.max("cluster").alias("high")).where("low < high")
               .groupBy("n", "first", "members").agg(F.min(F.struct("tree", "prefix")).alias("at"))
               .select("at.tree", "at.prefix", F.ceil(F.col("n") / node_block).alias("blocks")))
     block = F.pmod(F.xxhash64("node"), "blocks")
     other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
     # signatures only travel to the nodes that are compared
-    met = (held.join(shared, ["tree", "prefix"]).join(classes.select("node", "signature"), "node").withColumn("own", block).withColumn("other", other)
+    met = (held.drop("cluster").join(shared, ["tree", "prefix"]).join(classes.select("node", "signature"), "node").withColumn("own", block).withColumn("other", other)
            .groupBy("tree", "prefix", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
            .agg(F.sort_array(F.collect_list(F.struct("node", "signature"))).alias("m"))
            .select(F.col("m.node").alias("nodes"), F.col("m.signature").alias("signatures")))
@@ -156,6 +160,22 @@ def candidate_edges(classes: DataFrame, threshold: float, trees: int, depth: int
     return met.mapInPandas(group, "node long, low long").distinct()
 
 
+def candidate_clusters(classes: DataFrame, threshold: float, trees: int, depth: int, recall: float,
+                       node_block: int) -> DataFrame:
+    """``node, cluster`` of the classes that have a candidate: each pair to be verified lies in
+    one cluster with at least the probability ``recall``."""
+    known = classes.select("node", "signature", F.col("node").alias("cluster"))
+    clusters = None
+    for size in sorted({depth, prefix_depth(threshold, trees, depth, recall)}, reverse=True):
+        edges = candidate_edges(known, threshold, trees, depth, size, node_block)
+        if clusters is not None:
+            edges = edges.union(clusters)
+        clusters = cut_lineage(connected_components(edges, "node", "low").withColumnRenamed("component", "cluster"))
+        known = classes.select("node", "signature").join(clusters, "node", "left").select(
+            "node", "signature", F.coalesce("cluster", "node").alias("cluster"))
+    return clusters
+
+
 def shared_counts(left: list[np.ndarray], right: list[np.ndarray], columns: int = 8192) -> np.ndarray:
     """How many shingles each set on the left shares with each on the right."""
     def coded(sets):
@@ -214,8 +234,7 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = THRESHOLD, trees:
     classes = cut_lineage(rows.where("digest IS NOT NULL").groupBy("digest").agg(
         F.count(F.lit(1)).alias("copies"), F.min("signature").alias("signature"),
         F.min(F.struct("doc_id", "text_key")).alias("first")).withColumn("node", F.monotonically_increasing_id()))
-    edges = cut_lineage(candidate_edges(classes, threshold, trees, depth, recall, node_block))
-    clusters = connected_components(edges, "node", "low").withColumnRenamed("component", "cluster")
+    clusters = candidate_clusters(classes, threshold, trees, depth, recall, node_block)
     sizes = clusters.groupBy("cluster").agg(F.ceil(F.count(F.lit(1)) / text_block).alias("blocks"))
     members = cut_lineage(classes.join(clusters, "node").join(sizes, "cluster").select(
         "node", "copies", "cluster", "blocks", F.col("first.doc_id").alias("doc_id"), F.col("first.text_key").alias("text_key")))

@@ -3,8 +3,10 @@
 A page is read as a stream of tags and texts. The streams of one host are aligned one after
 another into a wrapper, an expression without alternatives: where two streams differ in text
 there is a slot, where one has elements that the other lacks they become optional, and equal
-neighbours fold into a repeated group. Wrappers of parts of a host align in the same way, so
-every page takes part while only small wrappers are shuffled.
+neighbours fold into a repeated group. Pages with the same outline are aligned first, which gives
+the same wrapper in any order, then outlines in an order of their own. So a wrapper depends on the
+pages of its host alone, not on how they are stored or spread over tasks, and only small
+wrappers are shuffled.
 
 A page is then read along its host's wrapper. What differs between pages is content, and text
 that different pages repeat in the same place is not, unless it is a heading amid content or
@@ -19,7 +21,7 @@ from __future__ import annotations
 import html
 import json
 import re
-from functools import lru_cache
+from functools import lru_cache, reduce
 
 import pandas as pd
 import xxhash
@@ -136,7 +138,7 @@ def merge(a: list, b: list, often: str | None = None) -> list:
         often = {(False, False): "1", (True, False): "+", (False, True): "?", (True, True): "*"}[many, less]
     if a[0] in ("#", PAGE):
         same = a[2] and b[2] and a[2][0] == b[2][0]
-        return ["#", often, [a[2][0], a[2][1] if a[2][1] == b[2][1] else ""] if same else None]
+        return [a[0], often, [a[2][0], a[2][1] if a[2][1] == b[2][1] else ""] if same else None]
     return [a[0], often, align(a[2], b[2])]
 
 
@@ -262,6 +264,11 @@ def _loaded(wrapper: str | None) -> list | None:
     return json.loads(wrapper) if wrapper else None
 
 
+def outline(items: list) -> str:
+    """The labels of a wrapper's items, without texts and how often they come."""
+    return "".join(i[0] if i[0] in ("#", PAGE) else f"<{i[0]}{outline(i[2])}>" for i in items)
+
+
 def infer_wrappers(pages: DataFrame) -> DataFrame:
     """``host, wrapper`` (JSON) from all pages ``host, html``."""
     def partial(frames):
@@ -270,26 +277,31 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
             for host, source in zip(frame["host"], frame["html"]):
                 page = xxhash.xxh3_64_hexdigest(source or "")
                 new = [[PAGE, "1", [page, page]], *generalise(*read_page(source or ""), page)]
-                held[host] = align(held[host], new) if host in held else new
+                key = host, xxhash.xxh3_64_intdigest(outline(new)) >> 1
+                held[key] = align(held[key], new) if key in held else new
                 if len(held) > 2000:
                     yield rows(held)
                     held = {}
         yield rows(held)
 
     def rows(held: dict) -> pd.DataFrame:
-        return pd.DataFrame({"host": list(held), "wrapper": [json.dumps(w) for w in held.values()]}, dtype=object)
+        hosts, outlines = zip(*held) if held else ((), ())
+        return pd.DataFrame({"host": pd.Series(hosts, dtype=object), "outline": pd.Series(outlines, dtype="int64"),
+                             "wrapper": pd.Series([json.dumps(w) for w in held.values()], dtype=object)})
 
     def joined(frame: pd.DataFrame) -> pd.DataFrame:
-        whole = None
-        for wrapper in sorted(frame["wrapper"]):
-            whole = align(whole, json.loads(wrapper)) if whole is not None else json.loads(wrapper)
-        return pd.DataFrame({"host": frame["host"].iloc[:1], "wrapper": json.dumps(whole)})
+        same: dict = {}
+        for key, wrapper in zip(frame["outline"], frame["wrapper"]):
+            new = json.loads(wrapper)
+            same[key] = align(same[key], new) if key in same else new
+        whole = reduce(align, (same[key] for key in sorted(same)))
+        return pd.DataFrame({"host": frame["host"].iloc[:1], "outline": min(same), "wrapper": json.dumps(whole)})
 
-    parts = pages.select("host", "html").mapInPandas(partial, "host string, wrapper string")
-    # a large host's parts are aligned in groups first
-    groups = parts.withColumn("part", F.pmod(F.xxhash64("wrapper"), F.lit(32))).groupBy("host", "part")
-    few = groups.applyInPandas(joined, "host string, wrapper string")
-    return few.groupBy("host").applyInPandas(joined, "host string, wrapper string")
+    schema = "host string, outline long, wrapper string"
+    parts = pages.select("host", "html").mapInPandas(partial, schema)
+    # equal outlines lie in one group, so a large host's outlines are aligned in groups first
+    groups = parts.withColumn("part", F.pmod("outline", F.lit(32))).groupBy("host", "part")
+    return groups.applyInPandas(joined, schema).groupBy("host").applyInPandas(joined, schema).drop("outline")
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -299,11 +311,11 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     joined by an empty line. Null, empty and text-free pages give an empty text. Pages without
     a host in their url share one wrapper. An input column ``text`` is replaced.
     """
-    kept = [c for c in pages.columns if c.lower() not in ("text", "host", "wrapper")]
-    hosted = pages.select(*kept, F.coalesce(F.lower(F.regexp_extract("url", r"^[a-zA-Z]+://([^/:?#]+)", 1)), F.lit("")).alias("host"))
+    kept = [F.col(c) for c in pages.columns if c.lower() != "text"]
+    hosted = pages.select(F.struct(*kept).alias("_page"), "html", F.coalesce(F.lower(F.regexp_extract("url", r"^[a-zA-Z]+://([^/:?#]+)", 1)), F.lit("")).alias("host"))
 
     @F.pandas_udf("string")
     def extracted(sources: pd.Series, wrappers: pd.Series) -> pd.Series:
         return pd.Series(["\n\n".join(main_texts(*read_page(s or ""), _loaded(w))) for s, w in zip(sources, wrappers)], dtype=object)
 
-    return hosted.join(infer_wrappers(hosted), "host", "left").select(*kept, extracted("html", "wrapper").alias("text"))
+    return hosted.join(infer_wrappers(hosted), "host", "left").select("_page.*", extracted("_page.html", "wrapper").alias("text"))
