@@ -65,6 +65,23 @@ def test_prefixes_are_as_long_as_recall_allows():
     assert 1 - (1 - 0.8 ** depth) ** 24 >= 0.9995 > 1 - (1 - 0.8 ** (depth + 1)) ** 24
 
 
+def test_crowded_prefixes_stay_long_where_recall_allows(spark):
+    spare = shingle_join.spare_trees(0.8, 24, 8, 5, 0.9995)
+    assert 0 < spare < 24
+    assert 1 - (1 - 0.8 ** 8) ** spare * (1 - 0.8 ** 5) ** (24 - spare) >= 0.9995
+    draw = np.random.default_rng(4)
+    signatures = draw.integers(0, 256, (60, 24 * 8), dtype="uint8")
+    signatures[:, :5] = signatures[:, 8:13] = 7  # all meet in the first two trees, but share no more there
+    signatures[:20] = signatures[0]  # these meet in every tree
+    classes = spark.createDataFrame([(i, bytearray(s.tobytes())) for i, s in enumerate(signatures)], "node long, signature binary")
+    places = shingle_join.tree_places(classes, 0.8, 24, 8, 0.9995, 15).toPandas()
+    length = places["prefix"].map(len)
+    assert len(places) == 60 * 24 and set(length[places["tree"] < 2]) == {8}
+    assert ((length == 8).groupby(places["node"]).sum() <= spare).all()
+    roomy = shingle_join.tree_places(classes, 0.8, 24, 8, 0.9995, 60).toPandas()
+    assert set(roomy["prefix"].map(len)) == {5}
+
+
 def test_mixing_reaches_its_weights(spark):
     sizes = {"a": 6000, "b": 1500, "c": 600, None: 900}
     rows = [(i, f"text {s} {i}", s, "x") for s, n in sizes.items() for i in range(n)]

@@ -167,6 +167,24 @@ def test_token_trees_follow_edits():
         assert got == want and tree.total == count(want)
 
 
+def test_token_trees_follow_edits_of_edits():
+    encode = token_counts.byte_encoder(BYTE_RANKS)
+    count, draw = (lambda t: len(encode(t))), random.Random(6)
+    text = " ".join(str(draw.randrange(10 ** 6)) for _ in range(3000))
+    tree = token_counts.TokenTree.of_text(text, count)
+    for new in ["", "x", " few new words", "", "", " much new text" * 300, "\n", ""] * 4:  # leaves empty, fill and grow in number
+        before, begin = tree, draw.randint(0, len(text))
+        end = min(len(text), begin + draw.choice([0, 5, 2000]))
+        text, tree, encoded = tree.edited(text, [(begin, end, new)], count)
+        width = len(tree.tokens) // 2
+        assert tree.total == count(text) and tree.chars[1] == len(text)
+        for sums in (tree.chars, tree.tokens):
+            assert (sums[1:width] == sums[2:2 * width:2] + sums[3:2 * width:2]).all()
+        assert encoded <= len(new) + 4 * token_counts.LEAF_CHARS
+        if end == begin and new == "x" and len(before.tokens) == len(tree.tokens):  # only the paths above a few leaves change
+            assert (before.chars != tree.chars).sum() <= 3 * width.bit_length()
+
+
 def test_token_counts_without_repeated_lines(docs):
     counted = token_counts.count_tokens(docs, BYTE_RANKS)
     cleaned = token_counts.apply_edits(counted, token_counts.repeated_line_edits(F.col("text")), BYTE_RANKS)

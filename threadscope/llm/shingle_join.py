@@ -3,9 +3,10 @@
 1. A document is its set of five-word shingles. Documents with equal sets form one class
    right away, however many they are. Each class gets a signature of min-hashes, which a
    number of prefix trees hold in sorted order.
-2. In every tree, classes that share a prefix are candidates. The prefix starts at full depth
-   and is shortened until a pair at the threshold meets in some tree with the target
-   probability; a more similar pair meets more surely.
+2. In every tree, classes that share a prefix are candidates. Each class starts with full
+   prefixes and shortens them tree by tree, where fewest would share them first, until it
+   meets a partner at the threshold in some tree with the target probability; a more similar
+   pair meets more surely. Prefixes that very many share thus stay long where they can.
 3. Candidates whose signatures agree well enough are joined into clusters: within a tree's
    node only groups are kept, never all pairs, and a large node is split into blocks.
 4. The texts of each cluster come together once, in blocks, for the exact Jaccard index of all
@@ -19,7 +20,7 @@ from functools import lru_cache
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from threadscope.llm.blocks import linked_groups, smallest_of_group
@@ -35,6 +36,7 @@ SIGNATURE_MARGIN = 0.16  # over four standard errors of the similarity that a si
 NODE_BLOCK = 4096
 TEXT_BLOCK = 512
 PACK_TEXTS = 1024
+SENT_NODES = 100_000  # tables of up to this many tree nodes are sent to all tasks
 
 
 class WordHashes(dict):
@@ -88,6 +90,14 @@ def prefix_depth(threshold: float, trees: int, depth: int, recall: float) -> int
     return depth
 
 
+def spare_trees(threshold: float, trees: int, depth: int, size: int, recall: float) -> int:
+    """In how many trees a class may keep prefixes of ``depth``, with those of ``size`` in the
+    others, and still meet a partner at the threshold with probability ``recall``."""
+    def missed(long: int) -> float:
+        return (1 - threshold ** depth) ** long * (1 - threshold ** size) ** (trees - long)
+    return max((long for long in range(trees + 1) if 1 - missed(long) >= recall), default=0)
+
+
 def text_key(text: F.Column) -> F.Column:
     return F.xxhash64(text, F.length(text))
 
@@ -122,13 +132,40 @@ def similar_groups(signatures: np.ndarray, nodes: np.ndarray, least: float) -> n
     return low
 
 
+def tree_places(classes: DataFrame, threshold: float, trees: int, depth: int, recall: float,
+                node_block: int) -> DataFrame:
+    """``node, tree, prefix``: the tree nodes in which each class looks for partners.
+
+    A short prefix that at most ``node_block`` classes share costs little and is always used.
+    Of its more crowded ones, a class needs only those with the fewest classes to reach the
+    target recall. Prefixes that none of their classes needs stay at full length.
+    """
+    size = prefix_depth(threshold, trees, depth, recall)
+    paths = F.explode(F.transform(F.sequence(F.lit(0), F.lit(trees - 1)), lambda t: F.struct(
+        t.alias("tree"), F.substr(F.col("signature"), t * depth + 1, F.lit(depth)).alias("path"))))
+    held = classes.select("node", paths.alias("at")).select(
+        "node", "at.tree", F.substr("at.path", F.lit(1), F.lit(size)).alias("prefix"), "at.path")
+    short = held.drop("path")
+    crowded = cut_lineage(short.groupBy("tree", "prefix").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > node_block))
+    n_crowded = crowded.count()
+    if not n_crowded:
+        return short
+
+    def sent(nodes: DataFrame) -> DataFrame:
+        return F.broadcast(nodes) if n_crowded <= SENT_NODES else nodes
+
+    most_crowded = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("n"), "tree"))
+    needed = (short.join(sent(crowded), ["tree", "prefix"]).withColumn("place", most_crowded)
+              .where(F.col("place") > spare_trees(threshold, trees, depth, size, recall)).select("tree", "prefix").distinct())
+    long = cut_lineage(crowded.join(needed, ["tree", "prefix"], "left_anti"))
+    return held.join(sent(long), ["tree", "prefix"], "left").select(
+        "node", "tree", F.when(F.col("n").isNull(), F.col("prefix")).otherwise(F.col("path")).alias("prefix"))
+
+
 def candidate_edges(classes: DataFrame, threshold: float, trees: int, depth: int, recall: float,
                     node_block: int) -> DataFrame:
     """``node, low``: classes joined with the smallest one of their group in some tree node."""
-    size = prefix_depth(threshold, trees, depth, recall)
-    prefixes = F.explode(F.transform(F.sequence(F.lit(0), F.lit(trees - 1)), lambda t: F.struct(
-        t.alias("tree"), F.substr(F.col("signature"), t * depth + 1, F.lit(size)).alias("prefix"))))
-    held = classes.select("node", prefixes.alias("at")).select("node", "at.tree", "at.prefix")
+    held = tree_places(classes, threshold, trees, depth, recall, node_block)
     # trees often hold the same classes in a node; one node of each such set is enough
     shared = (held.groupBy("tree", "prefix").agg(F.count(F.lit(1)).alias("n"), F.min("node").alias("first"),
                                                  F.bit_xor(F.xxhash64("node")).alias("members")).where("n > 1")

@@ -79,50 +79,81 @@ class TokenTree:
     def total(self) -> int:
         return int(self.tokens[1])
 
-    def leaves(self) -> tuple[list[int], list[int]]:
-        width = len(self.chars) // 2
-        used = int(np.count_nonzero(self.chars[width:]))
-        return self.chars[width:width + used].tolist(), self.tokens[width:width + used].tolist()
+    def leaf_of(self, at: int) -> tuple[int, int]:
+        """The leaf that holds character ``at`` and where it starts, by descent from the root."""
+        node, start = 1, 0
+        while 2 * node < len(self.chars):
+            node *= 2
+            if at >= start + self.chars[node]:
+                start += int(self.chars[node])
+                node += 1
+        return node - len(self.chars) // 2, start
+
+    def touched(self, edits: list[tuple[int, int, str]]) -> list[list[int]]:
+        """Runs of leaves that sorted edits touch, ends included: first leaf, one past the last,
+        and the characters where they start and stop."""
+        runs, size, width = [], int(self.chars[1]), len(self.chars) // 2
+        for begin, end, _ in edits:
+            first, start = self.leaf_of(begin - 1) if begin else (0, 0)
+            last, stop = self.leaf_of(end) if end < size else (width - 1, size)
+            stop += int(self.chars[width + last]) if end < size else 0
+            if runs and first <= runs[-1][1]:
+                runs[-1][1], runs[-1][3] = max(last + 1, runs[-1][1]), max(stop, runs[-1][3])
+            else:
+                runs.append([first, last + 1, start, stop])
+        return runs
 
     def edited(self, text: str, edits: list[tuple[int, int, str]], count) -> tuple[str, "TokenTree", int]:
         """The text after ``edits`` (start, end, new text), its tree, and how many characters
         were encoded for it.
 
         Edits refer to the text before any of them and must not overlap. A leaf is encoded
-        again if an edit touches it or either of its ends.
+        again if an edit touches it or either of its ends; then only the sums above such leaves
+        change. Where text has grown beyond the leaves it had, the tree is laid out anew from
+        its leaves, without encoding the others.
         """
         if not edits:
             return text, self, 0
-        chars, tokens = self.leaves()
-        ends = np.cumsum([0, *chars])
-        touched = np.zeros(len(chars) + 1, bool)
-        for begin, end, _ in edits:
-            touched[np.searchsorted(ends[1:], begin):np.searchsorted(ends[:-1], end, "right")] = True
-        edits, k, leaf = sorted(edits), 0, 0
-        out, new_chars, new_tokens, encoded = [], [], [], 0
-        while leaf < max(len(chars), 1):
-            last = leaf
-            while last < len(chars) and touched[last] == touched[leaf]:
-                last += 1
-            start, stop = int(ends[leaf]), int(ends[min(last, len(chars))])
-            if touched[leaf] or not chars:
-                parts, at = [], start
-                while k < len(edits) and edits[k][1] <= stop:
-                    parts += [text[at:edits[k][0]], edits[k][2]]
-                    at = edits[k][1]
-                    k += 1
-                region = "".join([*parts, text[at:stop]])
-                inner = leaf_ends(region)
-                new_chars += np.diff([0, *inner]).tolist()
-                new_tokens += [count(region[s:e]) for s, e in zip([0, *inner], inner)]
-                encoded += len(region)
-            else:
-                region = text[start:stop]
-                new_chars += chars[leaf:last]
-                new_tokens += tokens[leaf:last]
-            out.append(region)
-            leaf = max(last, leaf + 1)
-        return "".join(out), TokenTree.of_leaves(new_chars, new_tokens), encoded
+        edits, k, out, done, encoded, changes = sorted(edits), 0, [], 0, 0, []
+        for first, last, start, stop in self.touched(edits):
+            parts, at = [], start
+            while k < len(edits) and edits[k][1] <= stop:
+                parts += [text[at:edits[k][0]], edits[k][2]]
+                at = edits[k][1]
+                k += 1
+            region = "".join([*parts, text[at:stop]])
+            ends = leaf_ends(region)
+            pieces = [region[s:e] for s, e in zip([0, *ends], ends)]
+            changes.append((first, last, [len(p) for p in pieces], [count(p) for p in pieces]))
+            out += [text[done:start], region]
+            done, encoded = stop, encoded + len(region)
+        return "".join([*out, text[done:]]), self.with_leaves(changes), encoded
+
+    def with_leaves(self, changes: list[tuple[int, int, list[int], list[int]]]) -> "TokenTree":
+        """The tree with other characters and tokens in runs of leaves (first, one past the last)."""
+        width = len(self.chars) // 2
+        if any(len(chars) > last - first for first, last, chars, _ in changes):
+            heaps = []
+            for heap, new in ((self.chars, 2), (self.tokens, 3)):
+                leaves, at = [], 0
+                for change in changes:
+                    leaves += [*heap[width + at:width + change[0]], *change[new]]
+                    at = change[1]
+                heaps.append([*leaves, *heap[width + at:]])
+            used = [(c, t) for c, t in zip(*heaps) if c]
+            return TokenTree.of_leaves([c for c, _ in used], [t for _, t in used])
+        heaps = np.array(self.chars), np.array(self.tokens)
+        for heap, new in zip(heaps, (2, 3)):
+            for change in changes:
+                heap[width + change[0]:width + change[1]] = 0
+                heap[width + change[0]:width + change[0] + len(change[new])] = change[new]
+        above = np.unique(np.concatenate([np.arange(width + c[0], width + c[1]) for c in changes]) // 2)
+        while above[-1] > 0:
+            above = above[above > 0]
+            for heap in heaps:
+                heap[above] = heap[2 * above] + heap[2 * above + 1]
+            above = np.unique(above // 2)
+        return TokenTree(*heaps)
 
 
 def _counter(path: str):
