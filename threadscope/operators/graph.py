@@ -8,6 +8,8 @@ scalar per round (a convergence measure) reaches the driver.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -26,12 +28,12 @@ def reply_edges(canon: DataFrame) -> DataFrame:
             .groupBy("src", "dst").agg(F.count(F.lit(1)).cast("double").alias("w")))
 
 
-def pagerank(edges: DataFrame, damping: float = DAMPING, max_iter: int = 100,
-             tol: float = 1e-10) -> DataFrame:
+def pagerank(edges: DataFrame, damping: float = DAMPING, tol: float = 1e-10) -> DataFrame:
     """PageRank of a weighted graph ``src, dst, w``: ``node, rank`` summing to 1.
 
     Rank of nodes without out-edges is spread evenly over all nodes. Stops when the L1
-    change of a round is below ``tol`` or after ``max_iter`` rounds.
+    change of a round is below ``tol``. The first change is at most 2 and each round shrinks it
+    by ``damping`` at least, so the number of rounds that can be needed is known beforehand.
     """
     spark = edges.sparkSession
     out_w = edges.groupBy("src").agg(F.sum("w").alias("out_weight"))
@@ -46,7 +48,7 @@ def pagerank(edges: DataFrame, damping: float = DAMPING, max_iter: int = 100,
         return spark.createDataFrame([], "author string, rank double")
     ranks = cut_lineage(nodes.select("node", "has_out", F.lit(1.0 / n).alias("rank")))
     dangling = ranks.where(~F.col("has_out")).agg(F.sum("rank")).first()[0] or 0.0
-    for _ in range(max_iter):
+    for _ in range(math.ceil(math.log(tol / 2, damping)) + 1):
         base = (1.0 - damping) / n + damping * dangling / n
         contrib = (ranks.select(F.col("node").alias("src"), "rank").join(norm, "src")
                    .groupBy(F.col("dst").alias("node")).agg(F.sum(F.col("rank") * F.col("p")).alias("c")))

@@ -25,9 +25,9 @@ def posts_per_board_hour(posts: DataFrame) -> DataFrame:
     ident = F.concat_ws("\u0001", *[F.coalesce(F.col(c).cast("string"), F.lit("\u0000"))
                                     for c in POST_IDENTITY])
     timed = (posts.select("platform", "board", parse_post_time("post_date", "post_time").alias("posted_at"),
-                          F.xxhash64(ident).alias("_h1"), F.hash(ident, F.lit(7)).alias("_h2"))
+                          F.unhex(F.md5(ident)).alias("_digest"))
              .where(F.col("posted_at").isNotNull())
-             .dropDuplicates(["_h1", "_h2"]))
+             .dropDuplicates(["_digest"]))
     return (timed.groupBy("platform", "board", F.date_trunc("hour", "posted_at").cast("timestamp_ntz").alias("window_start"))
             .agg(F.count(F.lit(1)).alias("n")))
 
