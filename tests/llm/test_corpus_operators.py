@@ -104,3 +104,26 @@ def test_mixing_reaches_its_weights(spark):
     weights = np.array(list(even.values())) / sum(even.values())
     assert -(weights * np.log(weights)).sum() == pytest.approx(1.38, abs=0.01)
     assert mixing.mix_sources(docs.limit(0), tokens).count() == 0
+
+
+def test_a_vector_is_placed_once_however_many_cells_it_visits(spark):
+    draw = np.random.default_rng(4)
+    vectors = draw.normal(size=(60, 8)).astype("float32")
+    classes = spark.createDataFrame([(i, 1, v.tolist()) for i, v in enumerate(vectors)], "node long, copies long, embedding array<float>")
+    pivots = {8: vector_join.unit_rows(list(vectors[:20]))}
+    placed = vector_join.assign_cells(classes, pivots, radius=4.0).collect()
+    assert sorted(row.node for row in placed) == list(range(60))
+    assert all(list(row.cells) == list(range(20)) for row in placed)
+
+
+def test_vectors_compared_in_slices_form_the_same_groups(monkeypatch):
+    monkeypatch.setattr(vector_join, "AT_ONCE", 100)
+    draw = np.random.default_rng(5)
+    unit = vector_join.unit_rows(list(draw.normal(size=(50, 3))))
+    ids = np.arange(50)
+    linked = (unit @ unit.T >= 0.9) & ~np.eye(50, dtype=bool)
+    found = vector_join.compare_blocks(ids, unit, ids, unit, np.ones(50, "int64"), 0.9)
+    assert found.groupby("node")["links"].sum().reindex(ids, fill_value=0).tolist() == linked.sum(axis=1).tolist()
+    joined = np.zeros((50, 50), dtype=bool)
+    joined[found["node"], found["low"]] = joined[found["low"], found["node"]] = True
+    assert components(joined, list(ids)) == components(linked, list(ids))

@@ -24,7 +24,10 @@ from threadscope.session import cut_lineage
 THRESHOLD = 0.9
 MAX_PIVOTS = 512
 BLOCK = 8192  # a vector is copied once for each block it meets, so large blocks travel less
-SLICE = 1024  # residents compared at a time within a block, which bounds memory
+BLOCKS = 16  # a larger table has larger blocks rather than more, which would copy each vector more often
+BLOCK_VALUES = 1 << 21  # numbers in the vectors of a block, at most
+AT_ONCE = 1 << 22  # cosines that a task holds at a time
+ANGLES_AT_ONCE = 1 << 20  # angles to pivots that a task holds at a time
 SLACK = 1e-6
 
 
@@ -41,25 +44,62 @@ def usable(vector) -> F.Column:
     return F.coalesce(~bad & F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
+def block_size(n: int, size: int) -> int:
+    """Vectors in a block, of ``n`` vectors of ``size`` numbers: more in a large table, as far as memory allows."""
+    return max(1, min(max(BLOCK, n // BLOCKS), BLOCK_VALUES // max(size, 1)))
+
+
 def assign_cells(classes: DataFrame, pivots: dict[int, np.ndarray], radius: float) -> DataFrame:
-    """``node, copies, embedding, cell, home`` for each cell that a vector lives in or visits."""
+    """``node, copies, embedding, home, cells``: the cell that a vector lives in, and all that it lives in or visits."""
     def assign(frames):
         for frame in frames:
-            for size, part in frame.groupby(frame["embedding"].map(len)):
-                angles = np.arccos(np.clip(unit_rows(part["embedding"]) @ pivots[size].T, -1, 1))
-                nearest = angles.argmin(axis=1)
-                here = angles <= angles.min(axis=1, keepdims=True) + 2 * radius + SLACK
-                row, cell = np.nonzero(here)
-                out = part.iloc[row][["node", "copies", "embedding"]]
-                yield out.assign(cell=[f"{size}/{c}" for c in cell], home=cell == nearest[row])
+            for size, alike in frame.groupby(frame["embedding"].map(len)):
+                step = max(1, ANGLES_AT_ONCE // len(pivots[size]))
+                for start in range(0, len(alike), step):
+                    part = alike.iloc[start:start + step]
+                    angles = np.arccos(np.clip(unit_rows(part["embedding"]) @ pivots[size].T, -1, 1))
+                    nearest = angles.argmin(axis=1)
+                    here = angles <= angles.min(axis=1, keepdims=True) + 2 * radius + SLACK
+                    yield part.assign(home=nearest.astype("int32"), cells=[np.flatnonzero(row).astype("int32") for row in here])
 
     return classes.select("node", "copies", "embedding").mapInPandas(
-        assign, "node long, copies long, embedding array<float>, cell string, home boolean")
+        assign, "node long, copies long, embedding array<float>, home int, cells array<int>")
+
+
+def compare_blocks(na: np.ndarray, ua: np.ndarray, nb: np.ndarray, ub: np.ndarray, copies: np.ndarray,
+                   threshold: float) -> pd.DataFrame:
+    """``node, links, low``: the partners in ``b`` of each node of ``a``, and edges that join linked nodes.
+
+    Only a slice of ``a`` is compared at a time. ``low`` keeps, from slice to slice, a node that each one of
+    ``b`` is joined with, so that a large group gives few edges.
+    """
+    low = nb.copy()
+    found = [pd.DataFrame({"node": na[:0], "links": na[:0], "low": na[:0]})]
+    step = max(1, AT_ONCE // max(len(nb), 1))
+    for start in range(0, len(na), step):
+        ids = na[start:start + step]
+        linked = ua[start:start + step] @ ub.T >= threshold
+        linked &= ids[:, None] != nb[None, :]
+        some, met = np.flatnonzero(linked.any(axis=1)), np.flatnonzero(linked.any(axis=0))
+        if not len(some):
+            continue
+        linked, ids = linked[np.ix_(some, met)], ids[some]
+        lowest = smallest_of_group(np.concatenate(linked_groups(linked)), np.concatenate([ids, low[met]]))
+        found.append(pd.DataFrame({"node": ids, "links": linked @ copies[met], "low": lowest[:len(ids)]}))
+        joined = pd.DataFrame({"node": low[met], "links": 0, "low": lowest[len(ids):]})
+        found.append(joined[joined["node"] != joined["low"]].drop_duplicates())
+        low[met] = lowest[len(ids):]
+    return pd.concat(found)
 
 
 def join_blocks(placed: DataFrame, threshold: float, block: int = BLOCK) -> DataFrame:
-    """``node, links, low`` per resident and block compared: partners found there, and the
-    smallest node of the group that they form."""
+    """``node, links, low`` per resident and block compared: partners found there, and a smaller
+    node of the group that they form. Blocks hold ``block`` vectors, and more in crowded cells."""
+    placed = placed.select("node", "copies", "embedding", F.col("home").alias("_home"), F.explode("cells").alias("_cell")).select(
+        "node", "copies", "embedding", F.struct(F.size("embedding").alias("size"), "_cell").alias("cell"),
+        (F.col("_cell") == F.col("_home")).alias("home"))
+    most = F.greatest(F.lit(BLOCK_VALUES) / F.max(F.size("embedding")), F.lit(1))
+    block = F.least(F.greatest(F.lit(block), F.count(F.lit(1)) / BLOCKS), most)
     sizes = placed.groupBy("cell").agg(
         F.ceil(F.sum(F.col("home").cast("long")) / block).alias("homes"), F.ceil(F.count(F.lit(1)) / block).alias("alls"))
     spread = placed.join(F.broadcast(sizes), "cell").where("homes > 0")  # one row per pivot
@@ -75,17 +115,8 @@ def join_blocks(placed: DataFrame, threshold: float, block: int = BLOCK) -> Data
         a, b = frame[frame["home"]], frame[~frame["home"]]
         if a.empty or b.empty:
             return pd.DataFrame({"node": [], "links": [], "low": []})
-        na, nb = a["node"].to_numpy(), b["node"].to_numpy()
-        linked = np.empty((len(a), len(b)), bool)
-        ua, ub = unit_rows(a["embedding"]), unit_rows(b["embedding"]).T
-        for at in range(0, len(a), SLICE):
-            linked[at:at + SLICE] = ua[at:at + SLICE] @ ub >= threshold
-        linked &= na[:, None] != nb[None, :]
-        rows, cols = linked_groups(linked)
-        low = smallest_of_group(np.concatenate([rows, cols]), np.concatenate([na, nb]))
-        out = pd.DataFrame({"node": np.concatenate([na, nb]), "low": low,
-                            "links": np.concatenate([linked @ b["copies"].to_numpy(), np.zeros(len(nb), "int64")])})
-        return out[np.concatenate([rows, cols]) >= 0]
+        return compare_blocks(a["node"].to_numpy(), unit_rows(a["embedding"]), b["node"].to_numpy(),
+                              unit_rows(b["embedding"]), b["copies"].to_numpy(), threshold)
 
     return residents.unionByName(others).groupBy("cell", "hb", "ob").applyInPandas(
         compare, "node long, links long, low long")
@@ -107,7 +138,7 @@ def link_vectors(vectors: DataFrame, threshold: float = THRESHOLD, max_pivots: i
               .agg(F.count(F.lit(1)).alias("n")).collect()}
     pivots = {}
     for size, n in counts.items():
-        wanted = min(max_pivots, math.ceil(n / BLOCK))  # cells of about one block
+        wanted = min(max_pivots, math.ceil(n / block_size(n, size)))  # cells of about one block
         chosen = (classes.where(F.size("embedding") == size).select("embedding", F.xxhash64("embedding").alias("h"))
                   .orderBy("h").limit(wanted).collect())
         pivots[size] = unit_rows([r["embedding"] for r in chosen])
