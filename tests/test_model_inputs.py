@@ -9,7 +9,7 @@ import pytest
 from threadscope.operators import models
 
 
-@pytest.mark.parametrize("learn", [models.thread_growth_forecast])
+@pytest.mark.parametrize("learn", [models.thread_growth_forecast, models.author_posting_clusters])
 def test_messages_are_read_once(spark, learn):
     start = datetime.datetime(2012, 1, 1)
     rows = [(f"t{t}", i, "p", "b", f"a{(t * 7 + i) % 23}", 500 if t % 3 == 0 and i == 3 else i + 1, start + datetime.timedelta(hours=t * 5 + i))
