@@ -1,4 +1,4 @@
-"""Learned views read the messages a fixed number of times, however long the fitting takes."""
+"""Jobs that go over their input again and again prepare it once."""
 
 from __future__ import annotations
 
@@ -6,10 +6,10 @@ import datetime
 
 import pytest
 
-from threadscope.operators import models
+from threadscope.operators import graph, models
 
 
-@pytest.mark.parametrize("learn", [models.thread_growth_forecast, models.author_posting_clusters])
+@pytest.mark.parametrize("learn", [models.thread_growth_forecast, models.author_posting_clusters, graph.co_posting_author_pairs])
 def test_messages_are_read_once(spark, learn):
     start = datetime.datetime(2012, 1, 1)
     rows = [(f"t{t}", i, "p", "b", f"a{(t * 7 + i) % 23}", 500 if t % 3 == 0 and i == 3 else i + 1, start + datetime.timedelta(hours=t * 5 + i))

@@ -94,16 +94,18 @@ def co_posting_author_pairs(canon: DataFrame, min_topics: int = 2) -> DataFrame:
 
     Only authors present in at least ``min_topics`` topics can qualify, so the others are
     removed before the pairs of each topic are formed; a topic holds at most 500 posts, which
-    bounds its pairs, and pair counts are summed with a map-side partial aggregation.
+    bounds its pairs, and pair counts are summed with a map-side partial aggregation. Pairs are
+    counted by numbers that stand for the authors, as they are far more than the authors' names.
     """
-    at = author_topics(canon)
-    active = at.groupBy("author").agg(F.count(F.lit(1)).alias("k")).where(F.col("k") >= min_topics)
-    kept = at.join(active.select("author"), "author", "left_semi")
-    a = kept.select(F.col("topic_id"), F.col("author").alias("author_a"))
-    b = kept.select(F.col("topic_id"), F.col("author").alias("author_b"))
-    pairs = a.join(b, "topic_id").where(F.col("author_a") < F.col("author_b"))
-    return (pairs.groupBy("author_a", "author_b").agg(F.count(F.lit(1)).alias("n_topics"))
-            .where(F.col("n_topics") >= min_topics))
+    at = cut_lineage(author_topics(canon))
+    active = cut_lineage(at.groupBy("author").agg(F.count(F.lit(1)).alias("k")).where(F.col("k") >= min_topics)
+                         .select("author", F.monotonically_increasing_id().alias("id")))
+    kept = cut_lineage(at.join(active, "author").select("topic_id", "id"))
+    pairs = (kept.withColumnRenamed("id", "a").join(kept.withColumnRenamed("id", "b"), "topic_id").where(F.col("a") < F.col("b"))
+             .groupBy("a", "b").agg(F.count(F.lit(1)).alias("n_topics")).where(F.col("n_topics") >= min_topics))
+    named = (pairs.join(active.select(F.col("id").alias("a"), F.col("author").alias("_a")), "a")
+             .join(active.select(F.col("id").alias("b"), F.col("author").alias("_b")), "b"))
+    return named.select(F.least("_a", "_b").alias("author_a"), F.greatest("_a", "_b").alias("author_b"), "n_topics")
 
 
 # ---- results stated as DuckDB SQL, over a view named post_rows ----
