@@ -24,3 +24,11 @@ def test_messages_are_read_once(spark, learn):
 
     assert learn(posts.mapInArrow(count, posts.schema)).count() > 0
     assert read.value == len(rows)
+
+
+def test_themes_are_learned_without_carrying_the_words(spark, monkeypatch):
+    kept, keep = [], models.cut_lineage
+    monkeypatch.setattr(models, "cut_lineage", lambda df: kept.append(df.columns) or keep(df))
+    posts = spark.createDataFrame([("p", "b", f"apples and pears {i}") for i in range(20)], "platform string, board string, body string")
+    assert models.board_topic_model(posts, k=2, n_features=64, max_iter=2).count() == 2
+    assert ["features"] in kept and ["platform", "board", "words", "mix"] in kept
