@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from threadscope.operators import search_index, similarity
+from threadscope.sources import plain_files
 
 
 def plan(df) -> str:
@@ -41,3 +42,18 @@ def test_words_are_indexed_topic_by_topic(spark, at_once):
     key = str
     assert sorted(got, key=key) == sorted(((w, t, len(p), sorted(set(p))) for (w, t), p in want.items()), key=key)
     assert "Aggregate" not in plan(index)
+
+
+def test_names_of_files_are_found_in_few_jobs(spark, tmp_path):
+    lines = spark.createDataFrame([(f"f{i}", 1, "x") for i in range(40)], "file_name string, line_no long, line string")
+    plain_files.write_plain_files(lines, str(tmp_path / "files"))
+    context, setting = spark.sparkContext, "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "1b")
+    context.setJobGroup("names", "names")
+    try:
+        plain_files.read_plain_files(spark, str(tmp_path / "files"), lines.select("file_name"))
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+        spark.conf.set(setting, before)
+    assert len(context.statusTracker().getJobIdsForGroup("names")) < 20
