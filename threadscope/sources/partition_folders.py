@@ -16,6 +16,7 @@ from itertools import groupby, pairwise
 
 import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.parquet as pq
 from pyarrow import fs
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -43,8 +44,16 @@ def _write_text(out: pa.NativeFile, parts: Iterator[pa.RecordBatch]) -> None:
         out.write(b"\n")
 
 
+def _write_parquet(out: pa.NativeFile, parts: Iterator[pa.RecordBatch]) -> None:
+    first = next(parts)
+    with pq.ParquetWriter(out, first.schema, store_schema=False) as writer:
+        writer.write_batch(first)
+        for part in parts:
+            writer.write_batch(part)
+
+
 FORMATS: dict[str, tuple[str, Callable[[pa.NativeFile, Iterator[pa.RecordBatch]], None]]] = {
-    "text": ("part-00000.txt", _write_text)}
+    "text": ("part-00000.txt", _write_text), "parquet": ("part-00000.parquet", _write_parquet)}
 
 
 def _parts(batches: Iterator[pa.RecordBatch], columns: list[str]) -> Iterator[tuple[tuple, pa.RecordBatch]]:
@@ -57,7 +66,7 @@ def _parts(batches: Iterator[pa.RecordBatch], columns: list[str]) -> Iterator[tu
 
 
 def write_partitions(df: DataFrame, path: str, partition_cols: Sequence[str], kind: str) -> None:
-    """Writes ``df`` as ``text``, one file per partition value; partitions without rows in
+    """Writes ``df`` as ``text`` or ``parquet``, one file per partition value; partitions without rows in
     ``df`` stay as they are.
 
     A folder that holds files of other names, left by another writer, is replaced by Spark.
